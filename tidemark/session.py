@@ -74,3 +74,30 @@ def as_date(value: _dt.date | str) -> _dt.date:
     if isinstance(value, _dt.date):
         return value
     return _dt.date.fromisoformat(value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (once per context).
+
+    Jobs that run Python on executors (Arrow-batched pandas functions) call
+    this; it is the same mechanism as ``spark-submit --py-files``.  When the
+    package is installed on the cluster's Python already, shipping it again
+    is harmless.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_tidemark_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = os.path.join(out_dir, "tidemark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._tidemark_shipped = True
