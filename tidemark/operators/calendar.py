@@ -52,3 +52,51 @@ def freshness_by_symbol(bars: DataFrame, listed: DataFrame, as_of: _dt.date | st
     out = listed.join(last, "symbol", "left").withColumn("lag_days", F.datediff(d, F.col("last_trade_date")))
     status = F.when(F.col("lag_days") <= max_lag, F.lit("PASS")).otherwise(F.lit("FAIL"))
     return out.select("symbol", "last_trade_date", "lag_days", status.alias("status"))
+
+
+def missing_from_schedule(landed: DataFrame, listings: DataFrame, slots: DataFrame, slot: str) -> tuple[DataFrame, DataFrame]:
+    """Listed symbols that landed nothing in a scheduled slot (load, snapshot).
+
+    ``landed`` has ``(slot, symbol)`` rows, ``listings`` one row per symbol
+    with ``added_on`` / ``removed_on``, and ``slots`` the slot dates.  The
+    slot dates are few (one per day at most), so they are gathered into one
+    sorted array, evaluated once as a scalar subquery, and each listing
+    becomes a range of slot positions.  For
+    each symbol, only the holes between its landed positions are expanded,
+    so work grows with landed rows plus missing entries; no symbol is paired
+    with every slot.
+
+    Returns ``(missing, expected_landed)``: missing ``(slot, symbol)`` pairs,
+    and the landed ``(slot, symbol)`` pairs that were expected.
+    """
+    cal = slots.agg(F.sort_array(F.collect_set(slot))).scalar()
+    ranges = listings.withColumn("_cal", cal).select(
+        "symbol", "_cal",
+        (F.size(F.filter("_cal", lambda d: d < F.col("added_on"))) + 1).alias("_lo"),
+        F.size(F.filter("_cal", lambda d: F.col("removed_on").isNull() | (d < F.col("removed_on")))).alias("_hi"),
+    ).where(F.col("_lo") <= F.col("_hi"))
+    pos = landed.withColumn("_cal", cal).select(
+        "symbol", slot, F.array_position("_cal", F.col(slot)).cast("int").alias("_pos")
+    )
+    inside = pos.join(ranges.select("symbol", "_lo", "_hi"), "symbol").where(
+        (F.col("_pos") >= F.col("_lo")) & (F.col("_pos") <= F.col("_hi"))
+    )
+    expected_landed = inside.select(slot, "symbol")
+    w = Window.partitionBy("symbol").orderBy("_pos")
+    holes_between = inside.withColumn("_prev", F.lag("_pos").over(w)).where(
+        F.col("_pos") - F.col("_prev") > 1
+    ).select("symbol", (F.col("_prev") + 1).alias("_a"), (F.col("_pos") - 1).alias("_b"))
+    ends = inside.groupBy("symbol").agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
+    spans = ranges.join(ends, "symbol", "left")
+    head = spans.select(
+        "symbol", F.col("_lo").alias("_a"), F.coalesce(F.col("_first") - 1, F.col("_hi")).alias("_b")
+    )
+    tail = spans.where(F.col("_last").isNotNull()).select(
+        "symbol", (F.col("_last") + 1).alias("_a"), F.col("_hi").alias("_b")
+    )
+    holes = holes_between.unionByName(head).unionByName(tail).where(F.col("_a") <= F.col("_b"))
+    missing_pos = holes.select("symbol", F.explode(F.sequence("_a", "_b")).alias("_pos"))
+    missing = missing_pos.withColumn("_cal", cal).select(
+        F.element_at("_cal", F.col("_pos")).alias(slot), "symbol"
+    )
+    return missing, expected_landed

@@ -124,3 +124,20 @@ def bar_file_scan(bar_files: DataFrame) -> DataFrame:
         *PRICE_FIELDS,
         "volume", "ingested_at", "is_corrupt",
     )
+
+
+def body_objects(df: DataFrame, body: str = "body") -> DataFrame:
+    """Adds ``_obj``, the body as a key -> VARIANT map, NULL when it is not one object."""
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<map<string,variant>>")
+    return df.withColumn("_obj", F.when(F.size(wrapped) == 1, F.get(wrapped, 0)))
+
+
+def body_fields(df: DataFrame, body: str = "body") -> DataFrame:
+    """One row per (object, normalized key) of parsable bodies, with the value's JSON type."""
+    objs = body_objects(df.select("path", body), body).where(F.col("_obj").isNotNull())
+    entries = objs.select("path", F.explode("_obj").alias("key", "value"))
+    return entries.select(
+        "path",
+        F.replace(F.lower("key"), F.lit(" "), F.lit("_")).alias("field"),
+        variant_kind(F.col("value")).alias("kind"),
+    )
