@@ -63,7 +63,7 @@ def calendar_columns(df: DataFrame, date_col: str = "trade_date") -> DataFrame:
 
 
 def silver_bars(parsed: DataFrame, run_ts: _dt.datetime | str | None = None,
-                cluster_by_symbol: bool = True) -> DataFrame:
+                cluster_by_symbol: bool = True, keep: Column | None = None) -> DataFrame:
     """Silver daily bars from parsed raw bars (see :func:`parse_bar_bodies`).
 
     ``cluster_by_symbol`` hash-partitions valid rows by symbol before the
@@ -72,6 +72,8 @@ def silver_bars(parsed: DataFrame, run_ts: _dt.datetime | str | None = None,
     symbol are bounded by trading days, so this partitioning cannot skew.
     """
     typed = type_bars(parsed).where(valid_bar())
+    if keep is not None:
+        typed = typed.where(keep)
     if cluster_by_symbol:
         typed = typed.repartition("symbol")
     latest = keep_latest(typed, BAR_KEY, latest_first())
