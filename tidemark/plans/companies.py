@@ -94,3 +94,17 @@ def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
         F.min("daily_return").alias("min_return"),
         F.max("daily_return").alias("max_return"),
     )
+
+
+def sector_from_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted sector for companies with a business summary but no sector."""
+    from tidemark.operators import sector_model
+
+    return sector_model.predict_missing(raw_profiles(spark, root))
+
+
+def sector_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the sector-from-summary model."""
+    from tidemark.operators import sector_model
+
+    return sector_model.holdout_accuracy(raw_profiles(spark, root))
