@@ -26,8 +26,10 @@ RECON_COLUMNS = [
 ]
 
 
-def checksum_term(close: Column = F.col("close"), volume: Column = F.col("volume")) -> Column:
+def checksum_term(close: Column | None = None, volume: Column | None = None) -> Column:
     """close x volume as an exact decimal term; NULL volume contributes nothing."""
+    close = F.col("close") if close is None else close
+    volume = F.col("volume") if volume is None else volume
     return F.when(volume.isNotNull(), (close * volume).try_cast(CHECKSUM_TYPE))
 
 

@@ -50,13 +50,17 @@ def hourly_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def open_price(price: Column = F.col("price"), ts: Column = F.col("event_timestamp")) -> Column:
+def open_price(price: Column | None = None, ts: Column | None = None) -> Column:
     """Price of the earliest tick; on equal times the higher price."""
+    price = F.col("price") if price is None else price
+    ts = F.col("event_timestamp") if ts is None else ts
     return -F.min(F.struct(ts.alias("t"), (-price).alias("np")))["np"]
 
 
-def close_price(price: Column = F.col("price"), ts: Column = F.col("event_timestamp")) -> Column:
+def close_price(price: Column | None = None, ts: Column | None = None) -> Column:
     """Price of the latest tick; on equal times the higher price."""
+    price = F.col("price") if price is None else price
+    ts = F.col("event_timestamp") if ts is None else ts
     return F.max(F.struct(ts.alias("t"), price.alias("p")))["p"]
 
 
