@@ -99,9 +99,7 @@ def parse_bar_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     body in brackets makes two concatenated objects, or trailing text after
     an object, fail to parse instead of being silently cut.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<map<string,variant>>")
-    obj = F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
-    staged = df.withColumn("_obj", obj)
+    staged = body_objects(spread(df), body)
     raw = {name: _field(F.col("_obj"), name) for name in BAR_FIELDS}
     staged = staged.withColumns({f"_v_{n}": c for n, c in raw.items()})
     staged = staged.withColumns({f"_k_{n}": variant_kind(F.col(f"_v_{n}")) for n in BAR_FIELDS})
@@ -127,9 +125,29 @@ def bar_file_scan(bar_files: DataFrame) -> DataFrame:
 
 
 def body_objects(df: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``_obj``, the body as a key -> VARIANT map, NULL when it is not one object."""
+    """Adds ``_obj``, the body as a key -> VARIANT map, NULL when it is not one object.
+
+    The parsed array is its own column so the body is parsed once, not once
+    per reference.
+    """
     wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<map<string,variant>>")
-    return df.withColumn("_obj", F.when(F.size(wrapped) == 1, F.get(wrapped, 0)))
+    staged = df.withColumn("_arr", wrapped)
+    return staged.withColumn("_obj", F.when(F.size("_arr") == 1, F.get("_arr", 0))).drop("_arr")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when the input has fewer splits than cores.
+
+    Parsing JSON bodies is CPU-bound; a small input stored as one file is
+    read by one task.  A large input already has many splits and is left
+    alone, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def body_fields(df: DataFrame, body: str = "body") -> DataFrame:
