@@ -1,0 +1,107 @@
+"""Jobs against their reference SQL (DuckDB) on the sf0.01 tables, value by value."""
+
+import datetime as dt
+import math
+
+import duckdb
+import pandas as pd
+import pytest
+from pyspark.sql.types import DateType, TimestampType
+
+from tests.conftest import data_dir
+from tidemark.plans import analytics, audits, bars, companies, quality, refresh, ticks
+from tidemark.plans import reference_sql as ref
+
+TABLES = ["bar_files", "universe", "company_profiles", "ticks", "tick_messages"]
+
+CASES = {
+    "bar_file_scan": (bars.bar_file_scan, ref.BAR_FILE_SCAN_SQL, ["path"]),
+    "silver_ohlcv_build": (bars.silver_ohlcv_build, ref.SILVER_OHLCV_SQL, ["symbol", "trade_date"]),
+    "gold_daily_ohlcv": (bars.gold_daily_ohlcv, ref.GOLD_DAILY_OHLCV_SQL, ["symbol", "trade_date"]),
+    "gold_rolling_metrics": (bars.gold_rolling_metrics, ref.GOLD_ROLLING_METRICS_SQL, ["symbol", "trade_date"]),
+    "rsi_signal": (bars.rsi_signal, ref.RSI_SIGNAL_SQL, ["symbol", "trade_date"]),
+    "vwap_bars_monthly": (bars.vwap_bars_monthly, ref.VWAP_BARS_MONTHLY_SQL, ["symbol", "year", "month"]),
+    "max_drawdown": (bars.max_drawdown, ref.MAX_DRAWDOWN_SQL, ["symbol"]),
+    "dq_quarantine": (bars.dq_quarantine, ref.DQ_QUARANTINE_SQL, ["path"]),
+    "record_hash": (companies.record_hash, ref.RECORD_HASH_SQL, ["symbol", "snapshot_date", "ingested_at", "record_hash"]),
+    "company_history_scd2": (companies.company_history_scd2, ref.COMPANY_HISTORY_SCD2_SQL, ["symbol", "effective_from"]),
+    "company_dim_current": (companies.company_dim_current, ref.COMPANY_DIM_CURRENT_SQL, ["symbol"]),
+    "scd2_classify": (companies.scd2_classify, ref.SCD2_CLASSIFY_SQL, ["symbol"]),
+    "gold_portfolio_analytics": (analytics.gold_portfolio_analytics, ref.GOLD_PORTFOLIO_ANALYTICS_SQL, ["symbol", "trade_date"]),
+    "sector_exposure": (analytics.sector_exposure, ref.SECTOR_EXPOSURE_SQL, ["trade_date", "sector"]),
+    "top_movers_daily": (analytics.top_movers_daily, ref.TOP_MOVERS_DAILY_SQL, ["trade_date", "side", "rank"]),
+    "bar_gaps": (analytics.bar_gaps, ref.BAR_GAPS_SQL, ["symbol", "missing_date"]),
+    "universe_lookback": (analytics.universe_lookback, ref.UNIVERSE_LOOKBACK_SQL, ["symbol", "trade_date"]),
+    "stale_symbols": (analytics.stale_symbols, ref.STALE_SYMBOLS_SQL, ["symbol"]),
+    "bar_landing_latest": (audits.bar_landing_latest, ref.BAR_LANDING_LATEST_SQL, ["symbol", "trade_date"]),
+    "bronze_file_inventory": (audits.bronze_file_inventory, ref.BRONZE_FILE_INVENTORY_SQL, ["symbol"]),
+    "bronze_keyed_read": (audits.bronze_keyed_read, ref.BRONZE_KEYED_READ_SQL, ["path"]),
+    "bronze_duplicate_keys": (audits.bronze_duplicate_keys, ref.BRONZE_DUPLICATE_KEYS_SQL, ["symbol", "trade_date"]),
+    "bronze_completeness_profile": (audits.bronze_completeness_profile, ref.BRONZE_COMPLETENESS_PROFILE_SQL, ["column_name"]),
+    "recon_strict": (quality.recon_strict, ref.RECON_STRICT_SQL, ["symbol", "trade_date"]),
+    "bars_as_of_load": (refresh.bars_as_of_load, ref.BARS_AS_OF_LOAD_SQL, ["symbol", "trade_date"]),
+    "tick_hourly_counts": (ticks.tick_hourly_counts, ref.TICK_HOURLY_COUNTS_SQL, ["symbol", "date", "hour"]),
+    "ticks_to_minute_bars": (ticks.ticks_to_minute_bars, ref.TICKS_TO_MINUTE_BARS_SQL, ["symbol", "window_start"]),
+    "vwap_ticks_daily": (ticks.vwap_ticks_daily, ref.VWAP_TICKS_DAILY_SQL, ["symbol", "date"]),
+    "tick_spread_stats": (ticks.tick_spread_stats, ref.TICK_SPREAD_STATS_SQL, ["symbol", "hour_start"]),
+    "tick_gaps": (ticks.tick_gaps, ref.TICK_GAPS_SQL, ["symbol", "gap_start"]),
+}
+
+
+@pytest.fixture(scope="module")
+def duck():
+    root = data_dir("sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+def _value(v, kind):
+    if v is None or v is pd.NaT or v is pd.NA:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if kind == "date":
+        return pd.Timestamp(v).date().isoformat()
+    if kind == "ts":
+        t = pd.Timestamp(v)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return t.isoformat()
+    return v
+
+
+def _close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, duck, name):
+    job, sql, keys = CASES[name]
+    sdf = job(spark, data_dir("sf0.01"))
+    kinds = {f.name: ("date" if isinstance(f.dataType, DateType) else "ts" if isinstance(f.dataType, TimestampType) else "")
+             for f in sdf.schema.fields}
+    got = sdf.toPandas()
+    exp = duck.execute(sql).fetchdf()
+    assert sorted(got.columns) == sorted(exp.columns), (sorted(got.columns), sorted(exp.columns))
+    assert len(got) == len(exp), (len(got), len(exp))
+
+    def rows(pdf):
+        out = [tuple(_value(r[c], kinds[c]) for c in sdf.columns) for _, r in pdf[sdf.columns].iterrows()]
+        idx = [sdf.columns.index(k) for k in keys]
+        return sorted(out, key=lambda t: tuple((t[i] is None, str(t[i])) for i in idx))
+
+    bad = []
+    for g, e in zip(rows(got), rows(exp)):
+        for c, a, b in zip(sdf.columns, g, e):
+            if not _close(a, b):
+                bad.append((c, a, b, g[:3]))
+    assert not bad, f"{len(bad)} differences, first: {bad[:5]}"

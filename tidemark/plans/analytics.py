@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans import RUN_TS
 from tidemark.operators import calendar, correlation, portfolio
 from tidemark.plans import bars, companies
 
 AS_OF = "2026-03-02"
 
 
-def gold_portfolio_analytics(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def gold_portfolio_analytics(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Each symbol-day with rolling risk columns and the company's current attributes."""
     daily = bars.gold_daily_ohlcv(spark, root, run_ts)
     current = companies.company_dim_current(spark, root, run_ts)

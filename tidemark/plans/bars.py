@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.plans import RUN_TS
 from tidemark.operators import clean, indicators
 from tidemark.session import use_utc
 from tidemark.sources import bar_files as bf
@@ -32,17 +33,17 @@ def bar_file_scan(spark: SparkSession, root: str) -> DataFrame:
     return bf.bar_file_scan(raw_bars(spark, root))
 
 
-def silver_ohlcv_build(spark: SparkSession, root: str, run_ts: _dt.datetime | str | None = None) -> DataFrame:
+def silver_ohlcv_build(spark: SparkSession, root: str, run_ts: _dt.datetime | str | None = RUN_TS) -> DataFrame:
     """Cleaned Silver bars: typed, validated, latest valid copy per symbol and day."""
     return clean.silver_bars(parsed_bars(spark, root), run_ts)
 
 
-def gold_daily_ohlcv(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def gold_daily_ohlcv(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Silver bars with daily return, price range and typical price."""
     return indicators.daily_bars(silver_ohlcv_build(spark, root, run_ts), run_ts)
 
 
-def gold_rolling_metrics(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def gold_rolling_metrics(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Rolling volatility, average volume and RSI per symbol and day."""
     return indicators.rolling_metrics(gold_daily_ohlcv(spark, root, run_ts), run_ts)
 

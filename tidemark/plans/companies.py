@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans import RUN_TS
 from tidemark.operators import profiles as prof
 from tidemark.operators import scd2
 from tidemark.plans import bars
@@ -37,18 +38,18 @@ def record_hash(spark: SparkSession, root: str) -> DataFrame:
     return scd2.hash_profiles(raw_profiles(spark, root))
 
 
-def company_history_scd2(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def company_history_scd2(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """The full type 2 company history from every snapshot in date order."""
     return scd2.full_history(snapshots(spark, root), run_ts)
 
 
-def history_before(spark: SparkSession, root: str, snapshot_date, run_ts=None) -> DataFrame:
+def history_before(spark: SparkSession, root: str, snapshot_date, run_ts=RUN_TS) -> DataFrame:
     d = as_date(snapshot_date)
     return scd2.full_history(snapshots(spark, root).where(F.col("snapshot_date") < F.lit(d)), run_ts)
 
 
 def company_history_incremental(spark: SparkSession, root: str, snapshot_date: str = LATEST_SNAPSHOT,
-                                run_ts=None) -> DataFrame:
+                                run_ts=RUN_TS) -> DataFrame:
     """History of the earlier snapshots with one more snapshot merged in."""
     d = as_date(snapshot_date)
     before = history_before(spark, root, d, run_ts)
@@ -63,7 +64,7 @@ def scd2_classify(spark: SparkSession, root: str, snapshot_date: str = LATEST_SN
     return scd2.classify(history_before(spark, root, d), snap)
 
 
-def company_dim_current(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def company_dim_current(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Today's attributes: the open version of every company."""
     return scd2.current_versions(company_history_scd2(spark, root, run_ts))
 
@@ -78,7 +79,7 @@ def scd2_history_audit(spark: SparkSession, root: str) -> DataFrame:
     return scd2.history_audit(company_history_scd2(spark, root))
 
 
-def point_in_time_sector(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def point_in_time_sector(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Each daily bar with the company attributes valid on its trade date."""
     daily = bars.gold_daily_ohlcv(spark, root, run_ts).select("symbol", "trade_date", "close", "daily_return")
     hist = company_history_scd2(spark, root, run_ts)

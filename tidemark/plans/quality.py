@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans import RUN_TS
 from tidemark.operators import clean, quality, reconcile
 from tidemark.plans import audits, bars
 
 AS_OF = "2026-03-02"
 
 
-def dq_suite_silver(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts=None) -> DataFrame:
+def dq_suite_silver(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts=RUN_TS) -> DataFrame:
     """The seven Silver checks under one run timestamp."""
     return quality.suite(bars.silver_ohlcv_build(spark, root, run_ts), as_of, run_ts)
 
 
-def dq_gate(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts=None) -> DataFrame:
+def dq_gate(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts=RUN_TS) -> DataFrame:
     """Open only when every Silver check passes."""
     return quality.gate(dq_suite_silver(spark, root, as_of, run_ts))
 
@@ -26,7 +27,7 @@ def _raw_keys(spark: SparkSession, root: str) -> DataFrame:
     return objs.select(F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date")).distinct()
 
 
-def reconciliation_run(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def reconciliation_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Raw, Silver and Gold compared by counts and by a close x volume checksum."""
     silver = bars.silver_ohlcv_build(spark, root, run_ts)
     gold = bars.gold_daily_ohlcv(spark, root, run_ts)

@@ -1,0 +1,367 @@
+"""Reference SQL (DuckDB dialect) stating what the jobs return, for tests.
+
+Each constant is one query over the input tables registered as views under
+their names (bar_files, universe, company_profiles, ticks, tick_messages).
+They restate the job definitions independently of Spark and are compared
+with the jobs' output in the tests.  Shared steps are written once as CTE
+text and composed.
+"""
+
+RUN_TS = "TIMESTAMP '2026-03-02 18:00:00'"
+
+# Bare NaN tokens are not JSON; they are marked so they read as "no number".
+RAW_BAR_FIELDS = r"""
+bf_src AS (
+  SELECT path, body, timezone('UTC', landed_at) AS landed_at,
+         regexp_replace(body, ':(\s*)NaN', ':\1"__nan__"', 'g') AS j
+  FROM bar_files
+),
+bf_obj AS (
+  SELECT *, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS ok FROM bf_src
+),
+bf_keys AS (
+  SELECT *, CASE WHEN ok THEN json_keys(j) ELSE []::VARCHAR[] END AS ks FROM bf_obj
+),
+bf_vals AS (
+  SELECT path, body, landed_at, ok,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'date')[1] || '"') AS v_date,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'open')[1] || '"') AS v_open,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'high')[1] || '"') AS v_high,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'low')[1] || '"') AS v_low,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'close')[1] || '"') AS v_close,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'volume')[1] || '"') AS v_volume,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'symbol')[1] || '"') AS v_symbol,
+    json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = 'ingested_at')[1] || '"') AS v_ingested_at
+  FROM bf_keys
+),
+raw_bars AS (
+  SELECT path, body, landed_at,
+    CASE WHEN json_type(v_symbol) = 'VARCHAR' THEN json_extract_string(v_symbol, '$') END AS symbol,
+    CASE WHEN json_type(v_date) = 'VARCHAR' THEN json_extract_string(v_date, '$') END AS date,
+    CASE WHEN json_type(v_open) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract_string(v_open, '$') AS DOUBLE)
+         WHEN json_type(v_open) = 'VARCHAR' AND regexp_full_match(json_extract_string(v_open, '$'), '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(json_extract_string(v_open, '$')) AS DOUBLE) END AS open,
+    CASE WHEN json_type(v_high) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract_string(v_high, '$') AS DOUBLE)
+         WHEN json_type(v_high) = 'VARCHAR' AND regexp_full_match(json_extract_string(v_high, '$'), '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(json_extract_string(v_high, '$')) AS DOUBLE) END AS high,
+    CASE WHEN json_type(v_low) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract_string(v_low, '$') AS DOUBLE)
+         WHEN json_type(v_low) = 'VARCHAR' AND regexp_full_match(json_extract_string(v_low, '$'), '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(json_extract_string(v_low, '$')) AS DOUBLE) END AS low,
+    CASE WHEN json_type(v_close) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract_string(v_close, '$') AS DOUBLE)
+         WHEN json_type(v_close) = 'VARCHAR' AND regexp_full_match(json_extract_string(v_close, '$'), '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(trim(json_extract_string(v_close, '$')) AS DOUBLE) END AS close,
+    CASE WHEN json_type(v_volume) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+         THEN TRY_CAST(trunc(TRY_CAST(json_extract_string(v_volume, '$') AS DECIMAL(38, 9))) AS BIGINT) END AS volume,
+    CASE WHEN json_type(v_ingested_at) = 'VARCHAR' THEN json_extract_string(v_ingested_at, '$') END AS ingested_at,
+    NOT ok AS is_corrupt
+  FROM bf_vals
+)"""
+
+PATH_KEYS = r"""
+  TRY_CAST(regexp_extract(path, 'load=([^/]*)/([^/]*)/([^/]*)\.json$', 1) AS DATE) AS load_date,
+  nullif(regexp_extract(path, 'load=([^/]*)/([^/]*)/([^/]*)\.json$', 2), '') AS path_symbol,
+  TRY_CAST(regexp_extract(path, 'load=([^/]*)/([^/]*)/([^/]*)\.json$', 3) AS DATE) AS file_date"""
+
+TYPED_BARS = RAW_BAR_FIELDS + rf""",
+typed_bars AS (
+  SELECT path, landed_at, symbol, date, open, high, low, close, volume, is_corrupt,
+    CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS trade_date,
+    TRY_CAST(ingested_at AS TIMESTAMP) AS ingested_at, {PATH_KEYS}
+  FROM raw_bars
+)"""
+
+
+def _silver_from(source: str) -> str:
+    return f"""
+silver AS (
+  SELECT symbol, trade_date, open, high, low, close, volume, ingested_at, {RUN_TS} AS processed_at,
+         CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC NULLS LAST, path DESC) AS rn
+    FROM {source}
+    WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0
+  ) WHERE rn = 1
+)"""
+
+
+SILVER = TYPED_BARS + "," + _silver_from("typed_bars")
+
+
+def _half_up(x: str, places: int) -> str:
+    """Rounds the shortest decimal text of a double half away from zero."""
+    return f"CAST(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)), {places}) AS DOUBLE)"
+
+
+DAILY = SILVER + f""",
+daily AS (
+  SELECT symbol, trade_date, open, high, low, close, volume,
+    CASE WHEN prev <> 0 THEN (close - prev) / prev END AS daily_return,
+    high - low AS price_range,
+    {_half_up('(high + low + close) / 3', 4)} AS vwap_approx,
+    year, month, {RUN_TS} AS processed_at
+  FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev FROM silver)
+)"""
+
+ROLLING = DAILY + f""",
+rolling_parts AS (
+  SELECT symbol, trade_date, close, daily_return,
+    stddev_samp(daily_return) OVER w7 * sqrt(252) AS v7,
+    stddev_samp(daily_return) OVER w30 * sqrt(252) AS v30,
+    avg(volume) OVER w7 AS a7, avg(volume) OVER w30 AS a30,
+    avg(CASE WHEN daily_return > 0 THEN daily_return ELSE 0 END) OVER w14 AS g,
+    avg(CASE WHEN daily_return < 0 THEN -daily_return ELSE 0 END) OVER w14 AS l
+  FROM daily
+  WINDOW w7 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+         w14 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+         w30 AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+),
+rolling AS (
+  SELECT symbol, trade_date, close, daily_return,
+    {_half_up('v7', 6)} AS vol_7d, {_half_up('v30', 6)} AS vol_30d,
+    CAST({_half_up('a7', 0)} AS BIGINT) AS avg_vol_7d, CAST({_half_up('a30', 0)} AS BIGINT) AS avg_vol_30d,
+    CASE WHEN l = 0 THEN 100.0 ELSE {_half_up('100 - 100 / (1 + g / l)', 2)} END AS rsi_14,
+    {RUN_TS} AS processed_at
+  FROM rolling_parts
+)"""
+
+BAR_FILE_SCAN_SQL = "WITH " + RAW_BAR_FIELDS + """
+SELECT path, symbol, date, open, high, low, close, volume, ingested_at, is_corrupt FROM raw_bars"""
+
+SILVER_OHLCV_SQL = "WITH " + SILVER + "\nSELECT * FROM silver"
+
+GOLD_DAILY_OHLCV_SQL = "WITH " + DAILY + "\nSELECT * FROM daily"
+
+GOLD_ROLLING_METRICS_SQL = "WITH " + ROLLING + "\nSELECT * FROM rolling"
+
+RSI_SIGNAL_SQL = "WITH " + ROLLING + """
+SELECT symbol, trade_date, rsi_14,
+  CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' ELSE 'neutral' END AS signal
+FROM rolling"""
+
+VWAP_BARS_MONTHLY_SQL = "WITH " + SILVER + """
+SELECT symbol, year, month,
+  CASE WHEN sum(CASE WHEN ok THEN volume END) <> 0
+       THEN sum(CASE WHEN ok THEN (high + low + close) / 3 * volume END) / sum(CASE WHEN ok THEN volume END) END AS vwap,
+  sum(volume) AS total_volume, count(*) AS days
+FROM (SELECT *, volume IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AS ok FROM silver)
+GROUP BY symbol, year, month"""
+
+DQ_QUARANTINE_SQL = "WITH " + TYPED_BARS + """
+SELECT path, symbol, trade_date, open, high, low, close, volume, ingested_at, reasons, len(reasons) = 0 AS is_valid
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN is_corrupt THEN 'corrupt' END,
+      CASE WHEN symbol IS NULL THEN 'missing_symbol' END,
+      CASE WHEN trade_date IS NULL THEN 'bad_date' END,
+      CASE WHEN coalesce(close > 0, false) THEN NULL ELSE 'bad_close' END,
+      CASE WHEN coalesce(open <= 0 OR high <= 0 OR low <= 0, false) THEN 'non_positive_price' END,
+      CASE WHEN coalesce(high < low, false) THEN 'high_below_low' END], lambda x: x IS NOT NULL) AS reasons
+  FROM typed_bars
+)"""
+
+BRONZE_OBJECTS = rf"""
+objects AS (
+  SELECT path, body, timezone('UTC', landed_at) AS landed_at, {PATH_KEYS}
+  FROM bar_files
+)"""
+
+BRONZE_FILE_INVENTORY_SQL = "WITH " + BRONZE_OBJECTS + """
+SELECT path_symbol AS symbol, count(*) AS files, CAST(sum(octet_length(encode(body))) AS BIGINT) AS total_bytes,
+  count(DISTINCT load_date) AS loads, min(file_date) AS first_trade_date, max(file_date) AS last_trade_date,
+  min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM objects GROUP BY path_symbol"""
+
+BAR_LANDING_LATEST_SQL = "WITH " + BRONZE_OBJECTS + """
+SELECT symbol, trade_date, load_date, landed_at, body, loads FROM (
+  SELECT path_symbol AS symbol, file_date AS trade_date, load_date, landed_at, body,
+    count(*) OVER (PARTITION BY path_symbol, file_date) AS loads,
+    row_number() OVER (PARTITION BY path_symbol, file_date ORDER BY load_date DESC NULLS LAST, path DESC) AS rn
+  FROM objects WHERE path_symbol IS NOT NULL AND file_date IS NOT NULL
+) WHERE rn = 1"""
+
+BRONZE_KEYED_READ_SQL = "WITH " + BRONZE_OBJECTS + """
+SELECT path, load_date, landed_at, body,
+  coalesce(load_date = max(load_date) OVER (), false) AS is_latest
+FROM objects WHERE path_symbol = 'XQIDX' AND file_date = DATE '2025-06-02'"""
+
+BRONZE_DUPLICATE_KEYS_SQL = "WITH " + TYPED_BARS + """
+SELECT symbol, trade_date, count(*) AS copies, count(DISTINCT close) AS distinct_closes,
+  min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM typed_bars GROUP BY symbol, trade_date HAVING count(*) > 1"""
+
+BRONZE_COMPLETENESS_PROFILE_SQL = "WITH " + RAW_BAR_FIELDS + """,
+n AS (SELECT count(*) AS total_rows,
+  count(*) FILTER (WHERE symbol IS NULL) AS symbol, count(*) FILTER (WHERE date IS NULL) AS date,
+  count(*) FILTER (WHERE open IS NULL) AS open, count(*) FILTER (WHERE high IS NULL) AS high,
+  count(*) FILTER (WHERE low IS NULL) AS low, count(*) FILTER (WHERE close IS NULL) AS close,
+  count(*) FILTER (WHERE volume IS NULL) AS volume, count(*) FILTER (WHERE ingested_at IS NULL) AS ingested_at
+  FROM raw_bars)
+SELECT column_name, null_rows, total_rows, CASE WHEN total_rows > 0 THEN null_rows / total_rows END AS null_share
+FROM (UNPIVOT n ON symbol, date, open, high, low, close, volume, ingested_at INTO NAME column_name VALUE null_rows)"""
+
+RECORD_HASH_SQL = """
+SELECT symbol, snapshot_date, ingested_at,
+  md5(concat_ws('|', coalesce(shortName, ''), coalesce(sector, ''), coalesce(industry, ''),
+                coalesce(exchange, ''), coalesce(currency, ''), coalesce(country, ''))) AS record_hash
+FROM company_profiles"""
+
+COMPANY_SNAPSHOTS = """
+snaps AS (
+  SELECT * FROM (
+    SELECT symbol, shortName AS short_name, longName AS long_name, sector, industry, exchange, currency, country,
+      state, city, TRY_CAST(fullTimeEmployees AS INTEGER) AS full_time_employees, marketCap AS market_cap,
+      longBusinessSummary AS business_summary, website, TRY_CAST(snapshot_date AS DATE) AS snapshot_date,
+      md5(concat_ws('|', coalesce(shortName, ''), coalesce(sector, ''), coalesce(industry, ''),
+                    coalesce(exchange, ''), coalesce(currency, ''), coalesce(country, ''))) AS record_hash,
+      row_number() OVER (PARTITION BY symbol, snapshot_date ORDER BY TRY_CAST(ingested_at AS TIMESTAMP) DESC NULLS LAST,
+        record_hash DESC, marketCap DESC NULLS LAST) AS rn
+    FROM company_profiles WHERE TRY_CAST(snapshot_date AS DATE) IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+
+def _history_from(where: str = "") -> str:
+    return f"""
+starts AS (
+  SELECT * FROM (
+    SELECT *, lag(record_hash) OVER (PARTITION BY symbol ORDER BY snapshot_date) AS prev FROM snaps {where}
+  ) WHERE prev IS NULL OR prev <> record_hash
+),
+history AS (
+  SELECT symbol, short_name, long_name, sector, industry, exchange, currency, country, state, city,
+    full_time_employees, market_cap, business_summary, website, snapshot_date AS effective_from,
+    lead(snapshot_date) OVER (PARTITION BY symbol ORDER BY snapshot_date) AS effective_to,
+    lead(snapshot_date) OVER (PARTITION BY symbol ORDER BY snapshot_date) IS NULL AS is_current,
+    record_hash, snapshot_date, {RUN_TS} AS processed_at
+  FROM starts
+)"""
+
+
+COMPANY_HISTORY_SCD2_SQL = "WITH " + COMPANY_SNAPSHOTS + "," + _history_from() + "\nSELECT * FROM history"
+
+COMPANY_DIM_CURRENT_SQL = "WITH " + COMPANY_SNAPSHOTS + "," + _history_from() + "\nSELECT * FROM history WHERE is_current"
+
+SCD2_CLASSIFY_SQL = "WITH " + COMPANY_SNAPSHOTS + "," + _history_from("WHERE snapshot_date < DATE '2026-02-02'") + """
+SELECT s.symbol,
+  CASE WHEN h.record_hash IS NULL THEN 'new' WHEN h.record_hash <> s.record_hash THEN 'changed' ELSE 'unchanged' END AS change,
+  h.record_hash AS old_hash, s.record_hash AS new_hash
+FROM (SELECT * FROM snaps WHERE snapshot_date = DATE '2026-02-02') s
+LEFT JOIN (SELECT * FROM history WHERE is_current) h ON s.symbol = h.symbol"""
+
+GOLD_PORTFOLIO_ANALYTICS_SQL = "WITH " + ROLLING + "," + COMPANY_SNAPSHOTS + "," + _history_from() + f""",
+portfolio AS (
+  SELECT d.symbol, d.trade_date, c.sector, c.industry, d.close, d.daily_return, d.volume,
+    r.vol_30d, r.rsi_14, r.avg_vol_30d, c.market_cap, {RUN_TS} AS processed_at
+  FROM daily d
+  LEFT JOIN rolling r ON d.symbol = r.symbol AND d.trade_date = r.trade_date
+  LEFT JOIN (SELECT * FROM history WHERE is_current) c ON d.symbol = c.symbol
+)
+SELECT * FROM portfolio"""
+
+SECTOR_EXPOSURE_SQL = GOLD_PORTFOLIO_ANALYTICS_SQL.replace("\nSELECT * FROM portfolio", """
+SELECT trade_date, sector, symbols, sector_cap,
+  CASE WHEN sector_cap IS NOT NULL AND sum(sector_cap) OVER (PARTITION BY trade_date) <> 0
+       THEN sector_cap / sum(sector_cap) OVER (PARTITION BY trade_date) END AS share
+FROM (SELECT trade_date, sector, count(*) AS symbols, CAST(sum(market_cap) AS BIGINT) AS sector_cap
+      FROM portfolio GROUP BY trade_date, sector)""")
+
+UNIVERSE_LOOKBACK_SQL = "WITH " + SILVER + """
+SELECT s.symbol, s.trade_date, s.open, s.high, s.low, s.close, s.volume FROM silver s
+WHERE s.trade_date >= DATE '2026-03-02' - INTERVAL 365 DAY AND s.trade_date < DATE '2026-03-02'
+  AND s.symbol IN (SELECT symbol FROM universe WHERE added_on <= DATE '2026-03-02'
+                   AND (removed_on IS NULL OR removed_on > DATE '2026-03-02'))"""
+
+STALE_SYMBOLS_SQL = "WITH " + SILVER + """
+SELECT u.symbol, l.last_trade_date, CAST(DATE '2026-03-02' - l.last_trade_date AS INTEGER) AS lag_days,
+  CASE WHEN DATE '2026-03-02' - l.last_trade_date <= 3 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT symbol FROM universe WHERE added_on <= DATE '2026-03-02' AND (removed_on IS NULL OR removed_on > DATE '2026-03-02')) u
+LEFT JOIN (SELECT symbol, max(trade_date) AS last_trade_date FROM silver GROUP BY symbol) l ON u.symbol = l.symbol"""
+
+MAX_DRAWDOWN_SQL = "WITH " + SILVER + """,
+dd AS (
+  SELECT symbol, trade_date, close, peak, close / peak - 1 AS drawdown FROM (
+    SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+    FROM silver)
+),
+worst AS (
+  SELECT symbol, arg_min(trade_date, (drawdown, trade_date)) AS trough_date, min(drawdown) AS max_drawdown,
+    count(*) AS days, arg_max(close, trade_date) AS last_close
+  FROM dd GROUP BY symbol
+)
+SELECT w.symbol, w.max_drawdown,
+  (SELECT min(p.trade_date) FROM dd p WHERE p.symbol = w.symbol AND p.trade_date <= w.trough_date
+     AND p.close = (SELECT peak FROM dd t WHERE t.symbol = w.symbol AND t.trade_date = w.trough_date)) AS peak_date,
+  w.trough_date, w.days, w.last_close
+FROM worst w"""
+
+TOP_MOVERS_DAILY_SQL = "WITH " + DAILY + """
+SELECT trade_date, side, CAST(rank AS INTEGER) AS rank, symbol, daily_return, close FROM (
+  SELECT trade_date, 'gainer' AS side, row_number() OVER (PARTITION BY trade_date ORDER BY daily_return DESC, symbol) AS rank,
+         symbol, daily_return, close FROM daily WHERE daily_return IS NOT NULL
+  UNION ALL
+  SELECT trade_date, 'loser', row_number() OVER (PARTITION BY trade_date ORDER BY daily_return ASC, symbol),
+         symbol, daily_return, close FROM daily WHERE daily_return IS NOT NULL
+) WHERE rank <= 5"""
+
+BAR_GAPS_SQL = "WITH " + SILVER + """,
+cal AS (SELECT DISTINCT trade_date FROM silver),
+span AS (SELECT symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM silver GROUP BY symbol)
+SELECT s.symbol, c.trade_date AS missing_date
+FROM span s JOIN cal c ON c.trade_date > s.lo AND c.trade_date < s.hi
+WHERE NOT EXISTS (SELECT 1 FROM silver x WHERE x.symbol = s.symbol AND x.trade_date = c.trade_date)"""
+
+RECON_STRICT_SQL = "WITH " + DAILY + "," + BRONZE_OBJECTS + """,
+raw_keys AS (SELECT DISTINCT path_symbol AS symbol, file_date AS trade_date FROM objects)
+SELECT r.symbol, r.trade_date,
+  CASE WHEN s.symbol IS NULL THEN 'silver' ELSE 'gold' END AS missing_from
+FROM raw_keys r
+LEFT JOIN silver s ON r.symbol = s.symbol AND r.trade_date = s.trade_date
+LEFT JOIN daily g ON r.symbol = g.symbol AND r.trade_date = g.trade_date
+WHERE s.symbol IS NULL OR g.symbol IS NULL"""
+
+BARS_AS_OF_LOAD_SQL = SILVER_OHLCV_SQL.replace(
+    "FROM bar_files\n)", "FROM bar_files WHERE landed_at <= TIMESTAMPTZ '2025-06-30 23:59:59+00'\n)", 1
+)
+
+CLEAN_TICKS = """
+clean_ticks AS (
+  SELECT DISTINCT symbol, timezone('UTC', event_timestamp) AS event_timestamp, price, bid, ask, volume, exchange, trade_condition
+  FROM ticks WHERE symbol IS NOT NULL AND event_timestamp IS NOT NULL AND price > 0 AND NOT isnan(price)
+)"""
+
+TICK_HOURLY_COUNTS_SQL = """
+SELECT symbol, CAST(timezone('UTC', event_timestamp) AS DATE) AS date,
+  CAST(hour(timezone('UTC', event_timestamp)) AS INTEGER) AS hour, count(*) AS ticks
+FROM ticks GROUP BY ALL"""
+
+TICKS_TO_MINUTE_BARS_SQL = "WITH " + CLEAN_TICKS + """
+SELECT symbol, date_trunc('minute', event_timestamp) AS window_start,
+  date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE AS window_end,
+  arg_min(price, (event_timestamp, -price)) AS open, max(price) AS high, min(price) AS low,
+  arg_max(price, (event_timestamp, price)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades
+FROM clean_ticks GROUP BY symbol, date_trunc('minute', event_timestamp)"""
+
+VWAP_TICKS_DAILY_SQL = "WITH " + CLEAN_TICKS + """
+SELECT symbol, CAST(event_timestamp AS DATE) AS date,
+  CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap,
+  CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades,
+  CASE WHEN sum(volume) FILTER (WHERE trade_condition = 'REGULAR') <> 0
+       THEN sum(price * volume) FILTER (WHERE trade_condition = 'REGULAR')
+            / sum(volume) FILTER (WHERE trade_condition = 'REGULAR') END AS regular_vwap
+FROM clean_ticks GROUP BY ALL"""
+
+TICK_SPREAD_STATS_SQL = "WITH " + CLEAN_TICKS + """
+SELECT symbol, date_trunc('hour', event_timestamp) AS hour_start, count(*) AS quotes,
+  count(*) FILTER (WHERE bid > ask) AS crossed,
+  avg(ask - bid) FILTER (WHERE bid <= ask) AS mean_spread,
+  avg(CASE WHEN (ask + bid) / 2 <> 0 THEN (ask - bid) / ((ask + bid) / 2) END) FILTER (WHERE bid <= ask) AS mean_rel_spread
+FROM clean_ticks GROUP BY ALL"""
+
+TICK_GAPS_SQL = "WITH " + CLEAN_TICKS + """
+SELECT symbol, prev AS gap_start, event_timestamp AS gap_end,
+  (epoch_us(event_timestamp) - epoch_us(prev)) / 1000000.0 AS gap_seconds
+FROM (
+  SELECT symbol, event_timestamp,
+    lag(event_timestamp) OVER (PARTITION BY symbol, CAST(event_timestamp AS DATE) ORDER BY event_timestamp) AS prev
+  FROM (SELECT DISTINCT symbol, event_timestamp FROM clean_ticks WHERE trade_condition = 'REGULAR')
+) WHERE prev IS NOT NULL AND (epoch_us(event_timestamp) - epoch_us(prev)) / 1000000.0 > 300"""

@@ -22,6 +22,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans import RUN_TS
 from tidemark import schemas
 from tidemark.functions.columns import date_lit, ts_lit
 from tidemark.operators import clean, indicators, portfolio, quality, reconcile, scd2
@@ -36,7 +37,7 @@ REFRESH_LOAD = "2025-12-01"
 INCREMENTAL_LOAD = "2026-02-27"
 
 
-def bars_as_of_load(spark: SparkSession, root: str, as_of: str = AS_OF_LOAD, run_ts=None) -> DataFrame:
+def bars_as_of_load(spark: SparkSession, root: str, as_of: str = AS_OF_LOAD, run_ts=RUN_TS) -> DataFrame:
     """Silver bars as they were known at ``as_of``, rebuilt from the files landed by then."""
     raw = bars.raw_bars(spark, root).where(F.col("landed_at") <= ts_lit(as_of))
     parsed = bf.with_path_keys(bf.parse_bar_bodies(raw))
@@ -49,7 +50,7 @@ def _loaded_by(spark: SparkSession, root: str, load_date) -> DataFrame:
     return bf.parse_bar_bodies(raw)
 
 
-def silver_partition_refresh(spark: SparkSession, root: str, load_date: str = REFRESH_LOAD, run_ts=None) -> DataFrame:
+def silver_partition_refresh(spark: SparkSession, root: str, load_date: str = REFRESH_LOAD, run_ts=RUN_TS) -> DataFrame:
     """Silver rows of the year-months touched by one load, from all files landed up to it."""
     parsed = _loaded_by(spark, root, load_date)
     touched = parsed.where(F.col("load_date") == date_lit(load_date)).select(
@@ -60,7 +61,7 @@ def silver_partition_refresh(spark: SparkSession, root: str, load_date: str = RE
     return clean.silver_bars(scoped.withColumn("ingested_at", F.col("ingested_at").cast("string")), run_ts)
 
 
-def gold_incremental_refresh(spark: SparkSession, root: str, load_date: str = INCREMENTAL_LOAD, run_ts=None) -> DataFrame:
+def gold_incremental_refresh(spark: SparkSession, root: str, load_date: str = INCREMENTAL_LOAD, run_ts=RUN_TS) -> DataFrame:
     """Rolling metrics of the symbols and dates one load touched, on Silver as of that load.
 
     Only the touched symbols are rebuilt; their earlier bars are read so
@@ -83,7 +84,7 @@ def write_silver(df: DataFrame, lake: str) -> None:
     tables.overwrite_partitions(df, path, ["year", "month"])
 
 
-def refresh_silver_partitions(spark: SparkSession, root: str, lake: str, load_date: str, run_ts=None) -> DataFrame:
+def refresh_silver_partitions(spark: SparkSession, root: str, lake: str, load_date: str, run_ts=RUN_TS) -> DataFrame:
     """Overwrites only the year-month partitions of silver.ohlcv that one load touched."""
     out = silver_partition_refresh(spark, root, load_date, run_ts)
     write_silver(out, lake)
@@ -110,7 +111,7 @@ def replace_rows(spark: SparkSession, new_rows: DataFrame, path: str, partition_
 
 
 def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = None, as_of: str = "2026-03-02",
-                            run_ts=None, gate: bool = False) -> DataFrame:
+                            run_ts=RUN_TS, gate: bool = False) -> DataFrame:
     """The daily run: raw bars to Silver, profiles into history, checks, Gold and reconciliation.
 
     One clock for the whole run.  With ``gate`` on and any check failing, no
@@ -162,7 +163,7 @@ def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = N
 
 
 def refresh_gold_incremental(spark: SparkSession, root: str, lake: str, load_date: str = INCREMENTAL_LOAD,
-                             run_ts=None) -> DataFrame:
+                             run_ts=RUN_TS) -> DataFrame:
     """Replaces only the touched rows of gold.daily_ohlcv and gold.rolling_metrics."""
     parsed = _loaded_by(spark, root, load_date)
     starts = parsed.where(F.col("load_date") == date_lit(load_date)).groupBy(

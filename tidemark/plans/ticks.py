@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans import RUN_TS
 from tidemark.operators import ticks as tk
 from tidemark.plans import bars
 from tidemark.session import ship_package, use_utc
@@ -17,7 +18,7 @@ def raw_ticks(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "ticks"))
 
 
-def clean(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
+def clean(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Kept distinct ticks (batch form of the Silver tick cleaning)."""
     return tk.clean_ticks(raw_ticks(spark, root), run_ts)
 
