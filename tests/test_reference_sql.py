@@ -45,6 +45,26 @@ CASES = {
     "vwap_ticks_daily": (ticks.vwap_ticks_daily, ref.VWAP_TICKS_DAILY_SQL, ["symbol", "date"]),
     "tick_spread_stats": (ticks.tick_spread_stats, ref.TICK_SPREAD_STATS_SQL, ["symbol", "hour_start"]),
     "tick_gaps": (ticks.tick_gaps, ref.TICK_GAPS_SQL, ["symbol", "gap_start"]),
+    "dq_suite_silver": (quality.dq_suite_silver, ref.DQ_SUITE_SILVER_SQL, ["check_name"]),
+    "dq_gate": (quality.dq_gate, ref.DQ_GATE_SQL, ["gate_open"]),
+    "reconciliation_run": (quality.reconciliation_run, ref.RECONCILIATION_RUN_SQL, ["dataset"]),
+    "company_history_incremental": (companies.company_history_incremental, ref.COMPANY_HISTORY_SCD2_SQL, ["symbol", "effective_from"]),
+    "company_change_log": (companies.company_change_log, ref.COMPANY_CHANGE_LOG_SQL, ["symbol", "changed_on", "attribute"]),
+    "scd2_history_audit": (companies.scd2_history_audit, ref.SCD2_HISTORY_AUDIT_SQL, ["symbol"]),
+    "point_in_time_sector": (companies.point_in_time_sector, ref.POINT_IN_TIME_SECTOR_SQL, ["symbol", "trade_date"]),
+    "sector_daily_returns": (companies.sector_daily_returns, ref.SECTOR_DAILY_RETURNS_SQL, ["trade_date", "sector"]),
+    "sector_latest_summary": (analytics.sector_latest_summary, ref.SECTOR_LATEST_SUMMARY_SQL, ["sector"]),
+    "symbol_latest_snapshot": (analytics.symbol_latest_snapshot, ref.SYMBOL_LATEST_SNAPSHOT_SQL, ["symbol"]),
+    "ingest_run_summary": (audits.ingest_run_summary, ref.INGEST_RUN_SUMMARY_SQL, ["load_date"]),
+    "company_ingest_summary": (audits.company_ingest_summary, ref.COMPANY_INGEST_SUMMARY_SQL, ["snapshot_date"]),
+    "bar_revisions": (audits.bar_revisions, ref.BAR_REVISIONS_SQL, ["symbol", "trade_date"]),
+    "silver_partition_refresh": (refresh.silver_partition_refresh, ref.SILVER_PARTITION_REFRESH_SQL, ["symbol", "trade_date"]),
+    "tick_daily_vs_bars": (ticks.tick_daily_vs_bars, ref.TICK_DAILY_VS_BARS_SQL, ["symbol", "trade_date"]),
+    "return_correlation": (analytics.return_correlation, ref.RETURN_CORRELATION_SQL, ["symbol_a", "symbol_b"]),
+    "late_tick_report": (ticks.late_tick_report, ref.LATE_TICK_REPORT_SQL, ["symbol"]),
+    "dq_trend": (quality.dq_trend, ref.DQ_TREND_SQL, ["run_date", "check_name"]),
+    "reconciliation_trend": (quality.reconciliation_trend, ref.RECONCILIATION_TREND_SQL, ["run_date", "dataset"]),
+    "gold_incremental_refresh": (refresh.gold_incremental_refresh, ref.GOLD_INCREMENTAL_REFRESH_SQL, ["symbol", "trade_date"]),
 }
 
 
@@ -55,6 +75,7 @@ def duck():
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    con.execute(f"SET VARIABLE ticks_path = '{root}/ticks.parquet'")
     return con
 
 

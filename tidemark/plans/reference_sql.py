@@ -365,3 +365,277 @@ FROM (
     lag(event_timestamp) OVER (PARTITION BY symbol, CAST(event_timestamp AS DATE) ORDER BY event_timestamp) AS prev
   FROM (SELECT DISTINCT symbol, event_timestamp FROM clean_ticks WHERE trade_condition = 'REGULAR')
 ) WHERE prev IS NOT NULL AND (epoch_us(event_timestamp) - epoch_us(prev)) / 1000000.0 > 300"""
+
+DQ_SUITE_SILVER_SQL = "WITH " + SILVER + f""",
+agg AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE symbol IS NULL) AS n_symbol, count(*) FILTER (WHERE close IS NULL) AS n_close,
+    count(*) FILTER (WHERE trade_date IS NULL) AS n_trade_date,
+    count(*) FILTER (WHERE least(open, high, low, close) <= 0) AS n_range,
+    count(*) FILTER (WHERE high < low) AS n_hl,
+    max(trade_date) AS latest,
+    count(*) - count(DISTINCT (symbol, trade_date)) AS n_dup
+  FROM silver
+)
+SELECT check_name, 'silver.ohlcv' AS table_name, status, CAST(rows_affected AS BIGINT) AS rows_affected,
+       CAST(total AS BIGINT) AS total_rows, details, {RUN_TS} AS run_timestamp
+FROM (
+  SELECT 'completeness_silver.ohlcv_symbol' AS check_name, n_symbol AS rows_affected, CASE WHEN n_symbol = 0 THEN 'PASS' ELSE 'FAIL' END AS status, total,
+         printf('%d NULL symbol values', n_symbol) AS details FROM agg
+  UNION ALL SELECT 'completeness_silver.ohlcv_close', n_close, CASE WHEN n_close = 0 THEN 'PASS' ELSE 'FAIL' END, total,
+         printf('%d NULL close values', n_close) FROM agg
+  UNION ALL SELECT 'completeness_silver.ohlcv_trade_date', n_trade_date, CASE WHEN n_trade_date = 0 THEN 'PASS' ELSE 'FAIL' END, total,
+         printf('%d NULL trade_date values', n_trade_date) FROM agg
+  UNION ALL SELECT 'range_silver.ohlcv_positive_prices', n_range, CASE WHEN n_range = 0 THEN 'PASS' ELSE 'FAIL' END, total,
+         printf('%d rows with a price <= 0', n_range) FROM agg
+  UNION ALL SELECT 'integrity_silver.ohlcv_high_gte_low', n_hl, CASE WHEN n_hl = 0 THEN 'PASS' ELSE 'FAIL' END, total,
+         printf('%d rows with high < low', n_hl) FROM agg
+  UNION ALL SELECT 'freshness_silver.ohlcv', 0,
+     CASE WHEN latest IS NOT NULL AND DATE '2026-03-02' - latest <= 3 THEN 'PASS' ELSE 'FAIL' END, total,
+     coalesce(printf('latest trade_date %s, %d days before %s', CAST(latest AS VARCHAR), DATE '2026-03-02' - latest, '2026-03-02'), 'no rows') FROM agg
+  UNION ALL SELECT 'duplicates_silver.ohlcv_symbol_trade_date', n_dup, CASE WHEN n_dup = 0 THEN 'PASS' ELSE 'FAIL' END, total,
+         printf('%d surplus rows over distinct keys', n_dup) FROM agg
+)"""
+
+DQ_GATE_SQL = DQ_SUITE_SILVER_SQL.replace("WITH ", "WITH suite AS (WITH ", 1) + """)
+SELECT bool_and(status = 'PASS') AS gate_open,
+  coalesce(list_sort(list(check_name) FILTER (WHERE status <> 'PASS')), []::VARCHAR[]) AS failed_checks,
+  count(*) FILTER (WHERE status = 'PASS') AS passed, count(*) FILTER (WHERE status <> 'PASS') AS failed
+FROM suite"""
+
+RECONCILIATION_RUN_SQL = "WITH " + DAILY + "," + BRONZE_OBJECTS + f""",
+b AS (SELECT count(*) AS n FROM (SELECT DISTINCT path_symbol, file_date FROM objects)),
+s AS (SELECT count(*) AS n,
+        CAST(round(sum(CAST(close * volume AS DECIMAL(38, 6))) FILTER (WHERE volume IS NOT NULL), 2) AS DOUBLE) AS chk FROM silver),
+g AS (SELECT count(*) AS n,
+        CAST(round(sum(CAST(close * volume AS DECIMAL(38, 6))) FILTER (WHERE volume IS NOT NULL), 2) AS DOUBLE) AS chk FROM daily)
+SELECT 'ohlcv' AS dataset, b.n AS bronze_count, s.n AS silver_count, g.n AS gold_count,
+  CAST(NULL AS DOUBLE) AS silver_checksum, CAST(NULL AS DOUBLE) AS gold_checksum,
+  CASE WHEN s.n > 0 AND g.n > 0 AND g.n > s.n THEN 'FAIL'
+       WHEN b.n > 0 AND s.n > 0 AND (b.n - s.n) / b.n > 0.101 THEN 'WARN' ELSE 'PASS' END AS status,
+  nullif(concat_ws('; ',
+    CASE WHEN b.n > 0 AND s.n > 0 AND (b.n - s.n) / b.n > 0.101
+         THEN printf('bronze to silver loss %.2f%% over %.1f%%', (b.n - s.n) / b.n * 100, 10.1) END,
+    CASE WHEN s.n > 0 AND g.n > 0 AND g.n > s.n THEN printf('gold has %d rows, more than silver''s %d', g.n, s.n) END), '') AS issues,
+  {RUN_TS} AS run_timestamp
+FROM b, s, g
+UNION ALL
+SELECT 'ohlcv_checksum', NULL, NULL, NULL, s.chk, g.chk,
+  CASE WHEN s.chk IS NOT NULL AND g.chk IS NOT NULL AND s.chk <> 0 AND g.chk <> 0
+        AND abs(s.chk - g.chk) / greatest(abs(s.chk), 1) > 0.001 THEN 'FAIL' ELSE 'PASS' END,
+  CASE WHEN s.chk IS NOT NULL AND g.chk IS NOT NULL AND s.chk <> 0 AND g.chk <> 0
+        AND abs(s.chk - g.chk) / greatest(abs(s.chk), 1) > 0.001
+       THEN printf('checksum differs by %.4f%%', abs(s.chk - g.chk) / greatest(abs(s.chk), 1) * 100) END, {RUN_TS}
+FROM s, g"""
+
+COMPANY_CHANGE_LOG_SQL = "WITH " + COMPANY_SNAPSHOTS + "," + _history_from() + """,
+pairs AS (
+  SELECT symbol, effective_from AS changed_on,
+    short_name, sector, industry, exchange, currency, country,
+    lag(short_name) OVER w AS o_short_name, lag(sector) OVER w AS o_sector, lag(industry) OVER w AS o_industry,
+    lag(exchange) OVER w AS o_exchange, lag(currency) OVER w AS o_currency, lag(country) OVER w AS o_country,
+    lag(effective_from) OVER w AS prev_from
+  FROM history WINDOW w AS (PARTITION BY symbol ORDER BY effective_from)
+)
+SELECT symbol, changed_on, attribute, old_value, new_value FROM (
+  SELECT symbol, changed_on, 'short_name' AS attribute, o_short_name AS old_value, short_name AS new_value FROM pairs WHERE prev_from IS NOT NULL
+  UNION ALL SELECT symbol, changed_on, 'sector', o_sector, sector FROM pairs WHERE prev_from IS NOT NULL
+  UNION ALL SELECT symbol, changed_on, 'industry', o_industry, industry FROM pairs WHERE prev_from IS NOT NULL
+  UNION ALL SELECT symbol, changed_on, 'exchange', o_exchange, exchange FROM pairs WHERE prev_from IS NOT NULL
+  UNION ALL SELECT symbol, changed_on, 'currency', o_currency, currency FROM pairs WHERE prev_from IS NOT NULL
+  UNION ALL SELECT symbol, changed_on, 'country', o_country, country FROM pairs WHERE prev_from IS NOT NULL
+) WHERE old_value IS DISTINCT FROM new_value"""
+
+SCD2_HISTORY_AUDIT_SQL = "WITH " + COMPANY_SNAPSHOTS + "," + _history_from() + """,
+ordered AS (
+  SELECT *, lag(effective_to) OVER (PARTITION BY symbol ORDER BY effective_from, effective_to NULLS LAST) AS prev_to,
+         row_number() OVER (PARTITION BY symbol ORDER BY effective_from, effective_to NULLS LAST) AS n
+  FROM history
+),
+nonempty AS (SELECT * FROM history WHERE effective_to IS NULL OR effective_to > effective_from),
+ov AS (
+  SELECT a.symbol, count(*) AS overlaps FROM nonempty a JOIN nonempty b
+    ON a.symbol = b.symbol AND (a.effective_from, a.effective_to) < (b.effective_from, b.effective_to)
+   AND a.effective_from < coalesce(b.effective_to, DATE '9999-12-31') AND b.effective_from < coalesce(a.effective_to, DATE '9999-12-31')
+  GROUP BY a.symbol
+)
+SELECT o.symbol, count(*) AS versions, count(*) FILTER (WHERE is_current) AS current_versions,
+  coalesce(any_value(ov.overlaps), 0) AS overlaps,
+  count(*) FILTER (WHERE n > 1 AND effective_from IS DISTINCT FROM prev_to) AS gaps,
+  min(effective_from) AS first_from, max(effective_from) AS last_from
+FROM ordered o LEFT JOIN ov ON o.symbol = ov.symbol GROUP BY o.symbol"""
+
+POINT_IN_TIME_SECTOR_SQL = "WITH " + DAILY + "," + COMPANY_SNAPSHOTS + "," + _history_from() + """,
+pit AS (
+  SELECT d.symbol, d.trade_date, d.close, d.daily_return, h.sector, h.industry, h.short_name, h.record_hash
+  FROM daily d LEFT JOIN history h ON d.symbol = h.symbol AND h.effective_from <= d.trade_date
+   AND (h.effective_to IS NULL OR d.trade_date < h.effective_to)
+)
+SELECT * FROM pit"""
+
+SECTOR_DAILY_RETURNS_SQL = POINT_IN_TIME_SECTOR_SQL.replace("\nSELECT * FROM pit", """
+SELECT trade_date, sector, count(*) AS symbols, avg(daily_return) AS mean_return,
+  min(daily_return) AS min_return, max(daily_return) AS max_return
+FROM pit WHERE sector IS NOT NULL AND daily_return IS NOT NULL GROUP BY trade_date, sector""")
+
+SECTOR_LATEST_SUMMARY_SQL = GOLD_PORTFOLIO_ANALYTICS_SQL.replace("\nSELECT * FROM portfolio", """
+SELECT sector, count(*) AS symbols, CAST(sum(market_cap) AS BIGINT) AS total_market_cap, avg(rsi_14) AS mean_rsi_14,
+  avg(vol_30d) AS mean_vol_30d, count(*) FILTER (WHERE rsi_14 > 70) AS overbought, count(*) FILTER (WHERE rsi_14 < 30) AS oversold
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rn FROM portfolio) WHERE rn = 1
+GROUP BY sector""")
+
+SYMBOL_LATEST_SNAPSHOT_SQL = GOLD_PORTFOLIO_ANALYTICS_SQL.replace("\nSELECT * FROM portfolio", """
+SELECT symbol, trade_date, close, daily_return, vol_30d, rsi_14,
+  CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' ELSE 'neutral' END AS signal,
+  sector, CAST(DATE '2026-03-02' - trade_date AS INTEGER) AS lag_days
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) AS rn FROM portfolio
+  WHERE trade_date < DATE '2026-03-02' AND symbol IN (SELECT symbol FROM universe WHERE added_on <= DATE '2026-03-02'
+        AND (removed_on IS NULL OR removed_on > DATE '2026-03-02'))
+) WHERE rn = 1""")
+
+INGEST_RUN_SUMMARY_SQL = "WITH " + BRONZE_OBJECTS + """,
+loads AS (SELECT load_date, count(*) AS files, count(DISTINCT path_symbol) AS symbols_landed FROM objects GROUP BY load_date),
+landed AS (SELECT DISTINCT load_date, path_symbol AS symbol FROM objects WHERE path_symbol IS NOT NULL),
+expected AS (
+  SELECT l.load_date, u.symbol FROM loads l JOIN universe u
+    ON u.added_on <= l.load_date AND (u.removed_on IS NULL OR u.removed_on > l.load_date)
+)
+SELECT l.load_date, l.files, l.symbols_landed,
+  (SELECT count(*) FROM expected e WHERE e.load_date = l.load_date) AS symbols_expected,
+  coalesce((SELECT list_sort(list(e.symbol)) FROM expected e WHERE e.load_date = l.load_date
+            AND NOT EXISTS (SELECT 1 FROM landed x WHERE x.load_date = e.load_date AND x.symbol = e.symbol)), []::VARCHAR[]) AS missing_symbols,
+  (SELECT count(*) FROM expected e WHERE e.load_date = l.load_date
+     AND NOT EXISTS (SELECT 1 FROM landed x WHERE x.load_date = e.load_date AND x.symbol = e.symbol)) AS missing_count,
+  coalesce((SELECT list_sort(list(x.symbol)) FROM landed x WHERE x.load_date = l.load_date
+            AND x.symbol NOT IN (SELECT symbol FROM universe)), []::VARCHAR[]) AS unlisted_symbols
+FROM loads l"""
+
+COMPANY_INGEST_SUMMARY_SQL = """
+WITH snaps AS (
+  SELECT snapshot_date, count(*) AS n_rows, count(DISTINCT symbol) AS fetched,
+    count(DISTINCT CASE WHEN shortName IS NULL AND trailingPegRatio IS NULL THEN symbol END) AS sparse
+  FROM company_profiles GROUP BY snapshot_date
+),
+expected AS (
+  SELECT s.snapshot_date, u.symbol FROM snaps s JOIN universe u
+    ON CAST(u.added_on AS VARCHAR) <= s.snapshot_date AND (u.removed_on IS NULL OR CAST(u.removed_on AS VARCHAR) > s.snapshot_date)
+)
+SELECT s.snapshot_date,
+  (SELECT count(*) FROM expected e WHERE e.snapshot_date = s.snapshot_date) AS expected,
+  s.fetched,
+  coalesce((SELECT list_sort(list(e.symbol)) FROM expected e WHERE e.snapshot_date = s.snapshot_date
+     AND NOT EXISTS (SELECT 1 FROM company_profiles p WHERE p.snapshot_date = e.snapshot_date AND p.symbol = e.symbol)), []::VARCHAR[]) AS missing_symbols,
+  s.sparse, s.n_rows - s.fetched AS surplus_rows
+FROM snaps s"""
+
+BAR_REVISIONS_SQL = "WITH " + TYPED_BARS + """,
+valid AS (SELECT * FROM typed_bars WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0)
+SELECT symbol, trade_date, count(DISTINCT load_date) AS loads,
+  arg_min(load_date, (load_date, path)) AS first_load,
+  arg_min(close, (load_date, path)) AS first_close,
+  arg_max(close, (ingested_at IS NOT NULL, ingested_at, path)) AS final_close,
+  arg_max(close, (ingested_at IS NOT NULL, ingested_at, path)) - arg_min(close, (load_date, path)) AS close_change,
+  arg_max_null(volume, (ingested_at IS NOT NULL, ingested_at, path)) IS DISTINCT FROM arg_min_null(volume, (load_date, path)) AS volume_changed
+FROM valid GROUP BY symbol, trade_date HAVING count(DISTINCT load_date) >= 2"""
+
+SILVER_PARTITION_REFRESH_SQL = "WITH " + TYPED_BARS.replace("FROM bar_files\n)", "FROM bar_files WHERE TRY_CAST(regexp_extract(path, 'load=([^/]*)/', 1) AS DATE) <= DATE '2025-12-01'\n)", 1) + "," + _silver_from("typed_bars") + """
+SELECT * FROM silver WHERE (year, month) IN (
+  SELECT DISTINCT (year(file_date), month(file_date)) FROM typed_bars WHERE load_date = DATE '2025-12-01')"""
+
+TICK_DAILY_VS_BARS_SQL = "WITH " + SILVER + "," + CLEAN_TICKS + """,
+per_day AS (
+  SELECT symbol, CAST(event_timestamp AS DATE) AS trade_date, arg_max(price, (event_timestamp, price)) AS tick_close,
+    CAST(sum(volume) AS BIGINT) AS tick_volume
+  FROM clean_ticks WHERE trade_condition = 'REGULAR' GROUP BY ALL
+)
+SELECT p.symbol, p.trade_date, p.tick_close, s.close AS bar_close, p.tick_close - s.close AS diff,
+  (p.tick_close - s.close) / s.close AS rel_diff, p.tick_volume, s.volume AS bar_volume
+FROM per_day p JOIN silver s ON p.symbol = s.symbol AND p.trade_date = s.trade_date"""
+
+RETURN_CORRELATION_SQL = "WITH " + DAILY + """,
+r AS (SELECT symbol, trade_date, daily_return FROM daily WHERE daily_return IS NOT NULL
+      AND symbol IN (SELECT symbol FROM universe))
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS overlap,
+  CASE WHEN stddev_samp(a.daily_return) > 0 AND stddev_samp(b.daily_return) > 0
+       THEN corr(a.daily_return, b.daily_return) END AS corr
+FROM r a JOIN r b ON a.trade_date = b.trade_date AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol HAVING count(*) >= 60"""
+
+LATE_TICK_REPORT_SQL = """
+WITH t AS (
+  SELECT filename AS seq, file_row_number AS pos, symbol, timezone('UTC', event_timestamp) AS ev
+  FROM read_parquet(getvariable('ticks_path'), filename = true, file_row_number = true)
+),
+p AS (SELECT *, max(ev) OVER (PARTITION BY seq ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS progress FROM t),
+late AS (SELECT symbol, ev, (epoch_us(progress) - epoch_us(ev)) / 1000000.0 AS behind FROM p WHERE progress IS NOT NULL)
+SELECT symbol, count(*) AS late_rows, max(behind) AS max_lateness_seconds, min(ev) AS first_late_event
+FROM late WHERE behind > 600 GROUP BY symbol"""
+
+REPLAYED_SILVER = TYPED_BARS + """,
+runs AS (
+  SELECT max(load_date) AS run_date FROM typed_bars WHERE load_date IS NOT NULL GROUP BY date_trunc('month', load_date)
+),
+run_silver AS (
+  SELECT * FROM (
+    SELECT r.run_date, t.*, row_number() OVER (PARTITION BY r.run_date, t.symbol, t.trade_date
+                                            ORDER BY t.ingested_at DESC NULLS LAST, t.path DESC) AS rn
+    FROM runs r JOIN typed_bars t ON t.load_date <= r.run_date
+    WHERE t.symbol IS NOT NULL AND t.trade_date IS NOT NULL AND t.close > 0
+  ) WHERE rn = 1
+)"""
+
+DQ_TREND_SQL = "WITH " + REPLAYED_SILVER + """,
+agg AS (
+  SELECT r.run_date, count(s.symbol) AS total,
+    count(*) FILTER (WHERE s.symbol IS NOT NULL AND least(s.open, s.high, s.low, s.close) <= 0) AS n_range,
+    count(*) FILTER (WHERE s.high < s.low) AS n_hl, max(s.trade_date) AS latest
+  FROM runs r LEFT JOIN run_silver s ON r.run_date = s.run_date GROUP BY r.run_date
+),
+checks AS (
+  SELECT run_date, 'completeness_silver.ohlcv_symbol' AS check_name, 0 AS rows_affected, 'PASS' AS status, total FROM agg
+  UNION ALL SELECT run_date, 'completeness_silver.ohlcv_close', 0, 'PASS', total FROM agg
+  UNION ALL SELECT run_date, 'completeness_silver.ohlcv_trade_date', 0, 'PASS', total FROM agg
+  UNION ALL SELECT run_date, 'range_silver.ohlcv_positive_prices', n_range, CASE WHEN n_range = 0 THEN 'PASS' ELSE 'FAIL' END, total FROM agg
+  UNION ALL SELECT run_date, 'integrity_silver.ohlcv_high_gte_low', n_hl, CASE WHEN n_hl = 0 THEN 'PASS' ELSE 'FAIL' END, total FROM agg
+  UNION ALL SELECT run_date, 'freshness_silver.ohlcv', 0,
+    CASE WHEN latest IS NOT NULL AND run_date - latest <= 3 THEN 'PASS' ELSE 'FAIL' END, total FROM agg
+  UNION ALL SELECT run_date, 'duplicates_silver.ohlcv_symbol_trade_date', 0, 'PASS', total FROM agg
+)
+SELECT run_date, check_name, status, CAST(rows_affected AS BIGINT) AS rows_affected, CAST(total AS BIGINT) AS total_rows,
+  CAST(lag(rows_affected) OVER w AS BIGINT) AS prev_rows_affected,
+  avg(CASE WHEN status = 'PASS' THEN 1.0 ELSE 0.0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pass_rate
+FROM checks WINDOW w AS (PARTITION BY check_name ORDER BY run_date)"""
+
+RECONCILIATION_TREND_SQL = "WITH " + REPLAYED_SILVER + """,
+bronze AS (
+  SELECT r.run_date, count(DISTINCT (t.path_symbol, t.file_date)) AS n
+  FROM runs r JOIN typed_bars t ON t.load_date <= r.run_date GROUP BY r.run_date
+),
+silver_n AS (
+  SELECT r.run_date, count(s.symbol) AS n,
+    CAST(round(sum(CAST(s.close * s.volume AS DECIMAL(38, 6))) FILTER (WHERE s.volume IS NOT NULL), 2) AS DOUBLE) AS chk
+  FROM runs r LEFT JOIN run_silver s ON r.run_date = s.run_date GROUP BY r.run_date
+),
+res AS (
+  SELECT b.run_date, 'ohlcv' AS dataset,
+    CASE WHEN s.n > 0 AND s.n > s.n THEN 'FAIL'
+         WHEN b.n > 0 AND s.n > 0 AND (b.n - s.n) / b.n > 0.101 THEN 'WARN' ELSE 'PASS' END AS status,
+    b.n AS bronze_count, s.n AS silver_count, s.n AS gold_count,
+    CAST(NULL AS DOUBLE) AS silver_checksum, CAST(NULL AS DOUBLE) AS gold_checksum
+  FROM bronze b JOIN silver_n s ON b.run_date = s.run_date
+  UNION ALL
+  SELECT run_date, 'ohlcv_checksum', 'PASS', NULL, NULL, NULL, chk, chk FROM silver_n
+)
+SELECT run_date, dataset, status, bronze_count, silver_count, gold_count, silver_checksum, gold_checksum,
+  lag(status) OVER w AS prev_status,
+  avg(CASE WHEN status = 'PASS' THEN 1.0 ELSE 0.0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pass_rate
+FROM res WINDOW w AS (PARTITION BY dataset ORDER BY run_date)"""
+
+GOLD_INCREMENTAL_REFRESH_SQL = "WITH " + TYPED_BARS.replace(
+    "FROM bar_files\n)", "FROM bar_files WHERE TRY_CAST(regexp_extract(path, 'load=([^/]*)/', 1) AS DATE) <= DATE '2026-02-27'\n)", 1
+) + ",\n" + (
+    _silver_from("typed_bars") + ROLLING.split(_silver_from("typed_bars"), 1)[1]
+) + """,
+starts AS (SELECT path_symbol AS symbol, min(file_date) AS d0 FROM typed_bars WHERE load_date = DATE '2026-02-27' GROUP BY path_symbol)
+SELECT r.* FROM rolling r JOIN starts s ON r.symbol = s.symbol WHERE r.trade_date >= s.d0"""
