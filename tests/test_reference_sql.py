@@ -1,7 +1,7 @@
 """Jobs against their reference SQL (DuckDB) on the sf0.01 tables, value by value."""
 
-import datetime as dt
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -68,9 +68,10 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def duck():
-    root = data_dir("sf0.01")
+SCALES = ["sf0.01", "odd"]
+
+
+def _duck(root):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
@@ -79,6 +80,14 @@ def duck():
     return con
 
 
+@pytest.fixture(scope="module", params=SCALES)
+def scale(request):
+    root = data_dir(request.param)
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} is missing")
+    return root, _duck(root)
+
+
 def _value(v, kind):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
@@ -105,9 +114,10 @@ def _close(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, duck, name):
+def test_job_matches_reference_sql(spark, scale, name):
+    root, duck = scale
     job, sql, keys = CASES[name]
-    sdf = job(spark, data_dir("sf0.01"))
+    sdf = job(spark, root)
     kinds = {f.name: ("date" if isinstance(f.dataType, DateType) else "ts" if isinstance(f.dataType, TimestampType) else "")
              for f in sdf.schema.fields}
     got = sdf.toPandas()
