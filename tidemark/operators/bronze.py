@@ -175,9 +175,10 @@ def schema_report(objects: DataFrame, fields: DataFrame) -> DataFrame:
     """Bodies against the expected bar schema: missing, extra, mistyped and null fields.
 
     ``objects`` has ``path`` and ``is_corrupt`` per landed object; ``fields``
-    one row per (path, field, kind) of parsable bodies.  Counting per field
-    aggregates map-side, so a field present in every body does not gather
-    its rows in one task.
+    one row per (path, field) of parsable bodies with ``is_null`` and
+    ``kinds`` (see :func:`body_fields`).  Counting per field aggregates
+    map-side, so a field present in every body does not gather its rows in
+    one task.
     """
     spark = objects.sparkSession
     expected = spark.createDataFrame(EXPECTED_FIELDS, "field string, expected string")
@@ -185,13 +186,9 @@ def schema_report(objects: DataFrame, fields: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_corrupt")).alias("parsable"),
         F.count_if(F.col("is_corrupt")).alias("corrupt"),
     )
-    per_field = fields.groupBy("field", "path").agg(
-        F.max((F.col("kind") == "null").cast("int")).alias("is_null"),
-        F.collect_set("kind").alias("kinds"),
-    )
-    stats = per_field.join(F.broadcast(expected), "field", "left").groupBy("field").agg(
+    stats = fields.join(F.broadcast(expected), "field", "left").groupBy("field").agg(
         F.count(F.lit(1)).alias("present_rows"),
-        F.sum("is_null").alias("null_rows"),
+        F.count_if("is_null").alias("null_rows"),
         F.count_if(
             F.col("expected").isNotNull()
             & F.exists("kinds", lambda k: (k != F.col("expected")) & (k != "null"))

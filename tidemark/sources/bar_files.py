@@ -151,11 +151,30 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def body_fields(df: DataFrame, body: str = "body") -> DataFrame:
-    """One row per (object, normalized key) of parsable bodies, with the value's JSON type."""
+    """One row per (object, normalized key) of parsable bodies, with its value types.
+
+    Keys that fold to the same name within one body become one row, with
+    ``is_null`` (any value is JSON null) and ``kinds`` (the JSON types of its
+    non-null values).  The folding is done inside each row, so counting per
+    field later needs no shuffle by object.
+    """
     objs = body_objects(df.select("path", body), body).where(F.col("_obj").isNotNull())
-    entries = objs.select("path", F.explode("_obj").alias("key", "value"))
-    return entries.select(
-        "path",
-        F.replace(F.lower("key"), F.lit(" "), F.lit("_")).alias("field"),
-        variant_kind(F.col("value")).alias("kind"),
+    entries = F.transform(
+        F.map_entries("_obj"),
+        lambda e: F.struct(
+            F.replace(F.lower(e["key"]), F.lit(" "), F.lit("_")).alias("field"),
+            variant_kind(e["value"]).alias("kind"),
+        ),
+    )
+    staged = objs.select("path", entries.alias("_e"))
+    fields = F.transform(
+        F.array_distinct(F.transform("_e", lambda x: x["field"])),
+        lambda f: F.struct(
+            f.alias("field"),
+            F.exists("_e", lambda x: (x["field"] == f) & (x["kind"] == "null")).alias("is_null"),
+            F.array_distinct(F.transform(
+                F.filter("_e", lambda x: (x["field"] == f) & (x["kind"] != "null")), lambda x: x["kind"]
+            )).alias("kinds"),
+        ),
     )
+    return staged.select("path", F.inline(fields))
