@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +41,17 @@ def top_movers_daily(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return portfolio.top_movers(bars.gold_daily_ohlcv(spark, root), k)
 
 
-def return_correlation(spark: SparkSession, root: str, min_overlap: int = 60) -> DataFrame:
-    """Return correlation for every pair of watch-list symbols over shared dates."""
+def return_correlation(spark: SparkSession, root: str, min_overlap: int = 60, block_size: int = 512) -> DataFrame:
+    """Return correlation for every pair of watch-list symbols over shared dates.
+
+    The number of symbol blocks comes from the size of the watch list (a
+    small table), so the return pipeline runs once.
+    """
     daily = bars.gold_daily_ohlcv(spark, root)
     listed = bars.universe(spark, root).select("symbol").distinct()
+    blocks = max(1, math.ceil(listed.count() / block_size))
     returns = daily.join(listed, "symbol", "left_semi").select("symbol", "trade_date", "daily_return")
-    return correlation.return_correlation(returns, min_overlap)
+    return correlation.return_correlation(returns, min_overlap, blocks=blocks)
 
 
 def bar_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -101,3 +101,28 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     sc._tidemark_shipped = True
+
+
+def scale_settings(executors: int, cores_per_executor: int, input_bytes: int) -> dict[str, str]:
+    """Suggested session settings for a cluster run over ``input_bytes`` of input.
+
+    Shuffle partitions start at about 200 MB of input each (adaptive
+    execution coalesces small ones and splits skewed ones at run time);
+    scan splits stay at 256 MB; broadcasts are decided at run time from
+    measured sizes, capped at 64 MB.
+    """
+    slots = executors * cores_per_executor
+    partitions = max(slots * 2, input_bytes // (200 << 20))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
