@@ -63,13 +63,19 @@ def calendar_columns(df: DataFrame, date_col: str = "trade_date") -> DataFrame:
 
 
 def silver_bars(parsed: DataFrame, run_ts: _dt.datetime | str | None = None,
-                cluster_by_symbol: bool = True, keep: Column | None = None) -> DataFrame:
+                cluster_by_symbol: bool = False, keep: Column | None = None) -> DataFrame:
     """Silver daily bars from parsed raw bars (see :func:`parse_bar_bodies`).
 
-    ``cluster_by_symbol`` hash-partitions valid rows by symbol before the
-    deduplication, which satisfies both the per-bar deduplication and the
-    per-symbol windows of the Gold tables with a single shuffle.  Rows per
-    symbol are bounded by trading days, so this partitioning cannot skew.
+    By default the latest-copy deduplication is planned as a top-1 per key
+    with a partial step before the shuffle: each task keeps one copy per
+    key before anything moves, so even a key landed millions of times never
+    gathers its copies in one task.  The Gold windows then shuffle the
+    deduplicated rows by symbol.
+
+    ``cluster_by_symbol`` instead hash-partitions valid rows by symbol once,
+    which serves both the deduplication and the Gold windows with a single
+    shuffle; use it only when copies per key are known to be few.
+    ``keep`` restricts typed valid rows (by key columns) before deduplication.
     """
     typed = type_bars(parsed).where(valid_bar())
     if keep is not None:

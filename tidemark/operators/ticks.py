@@ -137,17 +137,18 @@ def _seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def silences(ticks: DataFrame, gap_seconds: float = 300.0) -> DataFrame:
+def silences(ticks: DataFrame, gap_seconds: float = 300.0, slice_unit: str = "minute") -> DataFrame:
     """Intervals longer than ``gap_seconds`` between consecutive trades of a symbol on one date.
 
-    Distinct trade times are ordered within (symbol, hour) slices; the first
-    trade of a slice is compared with the last trade of the previous
-    non-empty slice of the same symbol and date.  Gaps across dates are not
-    reported.
+    Distinct trade times are ordered within (symbol, ``slice_unit``) slices;
+    the first trade of a slice is compared with the last trade of the
+    previous non-empty slice of the same symbol and date.  A hot symbol is
+    thus spread over many small slices, and only one row per slice is
+    ordered per symbol and date.  Gaps across dates are not reported.
     """
     times = ticks.select("symbol", "event_timestamp").distinct().withColumns({
         "date": F.to_date("event_timestamp"),
-        "slice": F.date_trunc("hour", "event_timestamp"),
+        "slice": F.date_trunc(slice_unit, "event_timestamp"),
     })
     w = Window.partitionBy("symbol", "slice").orderBy("event_timestamp")
     inner = times.withColumn("gap_start", F.lag("event_timestamp").over(w)).select(
