@@ -1,10 +1,11 @@
 """Storage of the company history: each new history written once, then published.
 
 A history is never rewritten in place.  Each merge writes the complete new
-history to a fresh version folder (one write job), and only then replaces a
-small pointer file naming the published version.  Readers follow the
-pointer, so they see either the old or the new history, never a mix, and a
-merge can read the published history while writing the next one.
+history to a fresh version folder (one write job); only then is a marker
+file added under ``_published/`` naming that version.  Markers are named so
+that the newest sorts last, and readers follow the newest marker, so they
+see either the old or the new history, never a mix.  Nothing is deleted:
+older versions stay until a retention job outside this library removes them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_published"
+MARKERS = "_published"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,26 +25,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:
-    fs, p = _fs(spark, f"{root}/{POINTER}")
+    """The version folder named by the newest marker, or None before the first publish."""
+    fs, p = _fs(spark, f"{root}/{MARKERS}")
     if not fs.exists(p):
         return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine()
-    finally:
-        stream.close()
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
+    names = [n for n in names if n.startswith("version=")]
+    return names[-1] if names else None
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame | None:
     """The published history, or None before the first publish."""
+    from tidemark.schemas import COMPANY_DIM
+
     version = published_version(spark, root)
     if version is None:
         return None
-    from tidemark.schemas import COMPANY_DIM
-
     cols = [f.name for f in COMPANY_DIM.fields]
     return spark.read.schema(COMPANY_DIM).parquet(f"{root}/{version}").select(*cols)
 
@@ -53,14 +50,6 @@ def publish_history(spark: SparkSession, history: DataFrame, root: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"version={stamp}-{uuid.uuid4().hex[:8]}"
     history.write.mode("errorifexists").partitionBy("is_current").parquet(f"{root}/{version}")
-    fs, p = _fs(spark, f"{root}/{POINTER}")
-    tmp_fs, tmp = _fs(spark, f"{root}/{POINTER}.{uuid.uuid4().hex[:8]}")
-    out = tmp_fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    fs, marker = _fs(spark, f"{root}/{MARKERS}/{version}")
+    fs.create(marker, False).close()
     return version
