@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL (DuckDB) on the sf0.01 tables, value by value."""
+"""Jobs against SQL statements of their results (DuckDB), value by value."""
 
 import math
 import os
@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, TimestampType
 
 from tests.conftest import data_dir
 from tidemark.plans import analytics, audits, bars, companies, quality, refresh, ticks
-from tidemark.plans import reference_sql as ref
+from tidemark.plans import expected_sql as ref
 
 TABLES = ["bar_files", "universe", "company_profiles", "ticks", "tick_messages"]
 
@@ -114,7 +114,7 @@ def _close(a, b):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, scale, name):
+def test_job_matches_expected_sql(spark, scale, name):
     root, duck = scale
     job, sql, keys = CASES[name]
     sdf = job(spark, root)

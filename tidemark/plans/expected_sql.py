@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, for tests.
+"""SQL (DuckDB dialect) stating what the jobs return, for tests.
 
 Each constant is one query over the input tables registered as views under
 their names (bar_files, universe, company_profiles, ticks, tick_messages).

@@ -127,8 +127,8 @@ def bar_file_scan(bar_files: DataFrame) -> DataFrame:
 def body_objects(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``_obj``, the body as a key -> VARIANT map, NULL when it is not one object.
 
-    The parsed array is its own column so the body is parsed once, not once
-    per reference.
+    The parsed array is its own column so each body is parsed once, however
+    many expressions read it.
     """
     wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<map<string,variant>>")
     staged = df.withColumn("_arr", wrapped)
