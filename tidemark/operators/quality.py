@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit, ts_lit
@@ -199,3 +200,38 @@ def with_trend(results: DataFrame, by: str, value: str, prev_name: str) -> DataF
     passed = F.sum((F.col("status") == "PASS").cast("int")).over(wr)
     runs = F.count(F.lit(1)).over(wr)
     return results.withColumns({prev_name: F.lag(value).over(w), "pass_rate": passed / runs})
+
+
+def schema_conformance(df: DataFrame, expected: StructType) -> DataFrame:
+    """A DataFrame against an expected schema: missing, extra and mistyped columns, NULLs in required ones.
+
+    Column presence and types come from the two schemas; NULLs in the
+    expected non-nullable columns, and values that do not convert to the
+    expected type, are counted in one aggregation over the data.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    spark = df.sparkSession
+    checks, aggs = [], []
+    for f in expected.fields:
+        t = actual.get(f.name)
+        status = "missing" if t is None else ("ok" if t == f.dataType else "mistyped")
+        checks.append((f.name, f.dataType.simpleString(), t.simpleString() if t is not None else None, status,
+                       not f.nullable))
+        if t is not None:
+            c = F.col(f"`{f.name}`")
+            aggs.append(F.count_if(c.isNull()).alias(f"n_{f.name}"))
+            aggs.append(F.count_if(c.isNotNull() & c.try_cast(f.dataType).isNull()).alias(f"b_{f.name}"))
+    for name, t in actual.items():
+        if name not in expected.fieldNames():
+            checks.append((name, None, t.simpleString(), "extra", False))
+    cols = "field string, expected_type string, actual_type string, status string, required boolean"
+    report = spark.createDataFrame(checks, cols)
+    if not aggs:
+        return report.withColumns({"null_rows": F.lit(None).cast("bigint"), "unconvertible_rows": F.lit(None).cast("bigint")})
+    counts = df.agg(*aggs)
+    stacked = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("field"), F.col(f"n_{f.name}").alias("null_rows"),
+                 F.col(f"b_{f.name}").alias("unconvertible_rows"))
+        for f in expected.fields if f.name in actual
+    ])))
+    return report.join(stacked, "field", "left")
