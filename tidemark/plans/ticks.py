@@ -10,6 +10,7 @@ from tidemark.operators import ticks as tk
 from tidemark.plans import bars
 from tidemark.session import ship_package, use_utc
 from tidemark.sources import avro
+from tidemark.sources.bar_files import spread
 from tidemark.sources.tables import table_path
 
 
@@ -77,7 +78,7 @@ def tick_daily_vs_bars(spark: SparkSession, root: str) -> DataFrame:
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Topic records with the decoded tick, ``decode_ok`` and the decode error."""
     ship_package(messages.sparkSession)
-    d = messages.withColumn("_t", avro.decode(F.col("payload")))
+    d = spread(messages).withColumn("_t", avro.decode(F.col("payload")))
     ok = F.col("_t.error").isNull()
     return d.select(
         "topic_partition", "msg_offset", "published_at",
@@ -108,7 +109,7 @@ def publishable(ticks: DataFrame) -> DataFrame:
 def publish_payloads(ticks: DataFrame) -> DataFrame:
     """Avro records keyed by symbol, ready for the tick topic."""
     ship_package(ticks.sparkSession)
-    t = publishable(ticks)
+    t = spread(publishable(ticks))
     return t.select(
         F.col("symbol").alias("msg_key"),
         avro.encode(*[F.col(c) for c in tk.TICK_COLUMNS]).alias("payload"),
