@@ -60,16 +60,19 @@ def ingest_run_summary(objects: DataFrame, universe: DataFrame) -> DataFrame:
     """Per load: files landed, expected watch-list symbols missing, unlisted symbols landed.
 
     One symbol's missing file does not affect the others: each load is
-    summarised from the files it has.  Missing symbols are found by
-    :func:`missing_from_schedule`, without pairing every symbol with every load.
+    summarised from the files it has.  Everything is derived from one
+    aggregate of files per (load, symbol), so the raw zone is scanned once;
+    missing symbols are found by :func:`missing_from_schedule`, without
+    pairing every symbol with every load.
     """
-    per_load = objects.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_distinct("path_symbol").alias("symbols_landed"),
-    )
-    landed = objects.select("load_date", F.col("path_symbol").alias("symbol")).where(
-        F.col("symbol").isNotNull() & F.col("load_date").isNotNull()
-    ).distinct()
+    pairs = objects.where(F.col("load_date").isNotNull()).groupBy(
+        "load_date", F.col("path_symbol").alias("symbol")
+    ).agg(F.count(F.lit(1)).alias("_files"))
+    per_load = pairs.groupBy("load_date").agg(
+        F.sum("_files").cast("bigint").alias("files"),
+        F.count("symbol").alias("symbols_landed"),
+    )
+    landed = pairs.where(F.col("symbol").isNotNull()).select("load_date", "symbol")
     listed = universe.select("symbol", "added_on", "removed_on")
     missing, expected_landed = missing_from_schedule(landed, listed, per_load.select("load_date"), "load_date")
     unlisted = landed.join(listed.select("symbol"), "symbol", "left_anti")
@@ -217,15 +220,19 @@ def profile_ingest_summary(profiles: DataFrame, universe: DataFrame) -> DataFram
     """Per snapshot: expected companies not fetched, sparse and surplus profiles.
 
     Snapshot dates are compared as text, so listing dates are turned into
-    ISO text for the comparison.
+    ISO text for the comparison.  Everything is derived from one aggregate
+    of profile rows per (snapshot, symbol).
     """
     sparse = F.col("shortName").isNull() & F.col("trailingPegRatio").isNull()
-    per_snap = profiles.groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("symbol").alias("fetched"),
-        F.count_distinct(F.when(sparse, F.col("symbol"))).alias("sparse"),
+    pairs = profiles.groupBy("snapshot_date", "symbol").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(sparse.cast("int")).alias("_sparse")
+    )
+    per_snap = pairs.groupBy("snapshot_date").agg(
+        F.sum("_rows").cast("bigint").alias("_rows"),
+        F.count("symbol").alias("fetched"),
+        F.count(F.when(F.col("_sparse") == 1, F.col("symbol"))).alias("sparse"),
     )
-    landed = profiles.select("snapshot_date", "symbol").distinct()
+    landed = pairs.where(F.col("symbol").isNotNull()).select("snapshot_date", "symbol")
     listed = universe.select(
         "symbol", F.col("added_on").cast("string").alias("added_on"), F.col("removed_on").cast("string").alias("removed_on")
     )

@@ -23,19 +23,25 @@ def market_calendar(bars: DataFrame) -> DataFrame:
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """Trading days missing from each symbol between its first and last bar.
 
-    Each bar is numbered by its trading day; a jump of more than one between
-    consecutive bars of a symbol expands to exactly the missing day numbers,
-    which map back to dates.  Work is proportional to bars plus gaps; no
-    range join of symbols against the calendar is needed.
+    The market calendar (one entry per trading day) is gathered once into a
+    sorted array, evaluated as a scalar subquery.  Each symbol's traded days
+    are gathered into a set, bounded by the calendar's length, and the
+    calendar days strictly between its first and last bar that are not in
+    the set are the missing ones.  Work per symbol is linear in the calendar
+    span; no range join of symbols against the calendar is needed.
     """
-    cal = market_calendar(bars)
-    numbered = bars.select("symbol", "trade_date").distinct().join(cal, "trade_date")
-    w = Window.partitionBy("symbol").orderBy("day_no")
-    jumps = numbered.withColumn("_prev", F.lag("day_no").over(w)).where(F.col("day_no") - F.col("_prev") > 1)
-    missing = jumps.select(
-        "symbol", F.explode(F.sequence(F.col("_prev") + 1, F.col("day_no") - 1)).alias("day_no")
-    )
-    return missing.join(cal, "day_no").select("symbol", F.col("trade_date").alias("missing_date"))
+    keys = bars.select("symbol", "trade_date")
+    cal = keys.agg(F.sort_array(F.collect_set("trade_date"))).scalar()
+    per_symbol = keys.groupBy("symbol").agg(
+        F.collect_set("trade_date").alias("_days"),
+        F.min("trade_date").alias("_first"),
+        F.max("trade_date").alias("_last"),
+    ).withColumn("_cal", cal)
+    lo = F.array_position("_cal", F.col("_first")).cast("int")
+    hi = F.array_position("_cal", F.col("_last")).cast("int")
+    between = F.slice("_cal", lo + 1, F.greatest(hi - lo - 1, F.lit(0)))
+    missing = per_symbol.select("symbol", F.explode(F.array_except(between, "_days")).alias("missing_date"))
+    return missing
 
 
 def lookback(bars: DataFrame, listed: DataFrame, as_of: _dt.date | str, days: int = 365) -> DataFrame:
@@ -58,45 +64,27 @@ def missing_from_schedule(landed: DataFrame, listings: DataFrame, slots: DataFra
     """Listed symbols that landed nothing in a scheduled slot (load, snapshot).
 
     ``landed`` has ``(slot, symbol)`` rows, ``listings`` one row per symbol
-    with ``added_on`` / ``removed_on``, and ``slots`` the slot dates.  The
-    slot dates are few (one per day at most), so they are gathered into one
-    sorted array, evaluated once as a scalar subquery, and each listing
-    becomes a range of slot positions.  For
-    each symbol, only the holes between its landed positions are expanded,
-    so work grows with landed rows plus missing entries; no symbol is paired
-    with every slot.
+    with ``added_on`` / ``removed_on``, and ``slots`` the slot values.  The
+    slots are few (one per day at most), so they are gathered into one
+    sorted array, evaluated once as a scalar subquery.  Each listing becomes
+    the range of slots it covers; each symbol's landed slots are gathered
+    into a set (bounded by the number of slots), and the listed slots not in
+    the set are the missing ones.  No symbol is paired with every slot by a
+    join.
 
     Returns ``(missing, expected_landed)``: missing ``(slot, symbol)`` pairs,
     and the landed ``(slot, symbol)`` pairs that were expected.
     """
     cal = slots.agg(F.sort_array(F.collect_set(slot))).scalar()
-    ranges = listings.withColumn("_cal", cal).select(
+    per_symbol = landed.groupBy("symbol").agg(F.collect_set(slot).alias("_landed"))
+    listed = listings.withColumn("_cal", cal).select(
         "symbol", "_cal",
-        (F.size(F.filter("_cal", lambda d: d < F.col("added_on"))) + 1).alias("_lo"),
-        F.size(F.filter("_cal", lambda d: F.col("removed_on").isNull() | (d < F.col("removed_on")))).alias("_hi"),
-    ).where(F.col("_lo") <= F.col("_hi"))
-    pos = landed.withColumn("_cal", cal).select(
-        "symbol", slot, F.array_position("_cal", F.col(slot)).cast("int").alias("_pos")
-    )
-    inside = pos.join(ranges.select("symbol", "_lo", "_hi"), "symbol").where(
-        (F.col("_pos") >= F.col("_lo")) & (F.col("_pos") <= F.col("_hi"))
-    )
-    expected_landed = inside.select(slot, "symbol")
-    w = Window.partitionBy("symbol").orderBy("_pos")
-    holes_between = inside.withColumn("_prev", F.lag("_pos").over(w)).where(
-        F.col("_pos") - F.col("_prev") > 1
-    ).select("symbol", (F.col("_prev") + 1).alias("_a"), (F.col("_pos") - 1).alias("_b"))
-    ends = inside.groupBy("symbol").agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
-    spans = ranges.join(ends, "symbol", "left")
-    head = spans.select(
-        "symbol", F.col("_lo").alias("_a"), F.coalesce(F.col("_first") - 1, F.col("_hi")).alias("_b")
-    )
-    tail = spans.where(F.col("_last").isNotNull()).select(
-        "symbol", (F.col("_last") + 1).alias("_a"), F.col("_hi").alias("_b")
+        F.filter("_cal", lambda d: (d >= F.col("added_on")) & (F.col("removed_on").isNull() | (d < F.col("removed_on")))).alias("_expected"),
     )
-    holes = holes_between.unionByName(head).unionByName(tail).where(F.col("_a") <= F.col("_b"))
-    missing_pos = holes.select("symbol", F.explode(F.sequence("_a", "_b")).alias("_pos"))
-    missing = missing_pos.withColumn("_cal", cal).select(
-        F.element_at("_cal", F.col("_pos")).alias(slot), "symbol"
+    j = listed.join(per_symbol, "symbol", "left").select(
+        "symbol", "_expected",
+        F.coalesce("_landed", F.filter("_expected", lambda d: F.lit(False))).alias("_landed"),
     )
+    missing = j.select(F.explode(F.array_except("_expected", "_landed")).alias(slot), "symbol")
+    expected_landed = j.select(F.explode(F.array_intersect("_expected", "_landed")).alias(slot), "symbol")
     return missing, expected_landed

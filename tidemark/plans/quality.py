@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import RUN_TS
-from tidemark.operators import clean, quality, reconcile
+from tidemark.operators import clean, indicators, quality, reconcile
 from tidemark.plans import audits, bars
 
 AS_OF = "2026-03-02"
@@ -30,14 +30,14 @@ def _raw_keys(spark: SparkSession, root: str) -> DataFrame:
 def reconciliation_run(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     """Raw, Silver and Gold compared by counts and by a close x volume checksum."""
     silver = bars.silver_ohlcv_build(spark, root, run_ts)
-    gold = bars.gold_daily_ohlcv(spark, root, run_ts)
+    gold = indicators.daily_bars(silver, run_ts)
     return reconcile.reconcile(_raw_keys(spark, root), silver, gold, run_ts)
 
 
 def recon_strict(spark: SparkSession, root: str) -> DataFrame:
     """Every raw bar key lost before Silver or Gold."""
     silver = bars.silver_ohlcv_build(spark, root)
-    gold = bars.gold_daily_ohlcv(spark, root)
+    gold = indicators.daily_bars(silver)
     return reconcile.strict_missing(_raw_keys(spark, root), silver, gold)
 
 
