@@ -77,3 +77,32 @@ def test_quarantine_store_and_profile_landing(spark, scratch):
     landing.land_profiles(latest, root)
     back = rows_of(landing.read_landed_profiles(spark, root, latest.schema), ["symbol"])
     assert [(r["symbol"], r["marketCap"]) for r in back] == [("A", 9), ("B", 1000)]
+
+
+def test_publish_ticks_to_files_and_count_rejects(spark, scratch):
+    from tidemark.plans.ticks import decoded_messages, publish_payloads, rejected_count
+
+    ticks = spark.createDataFrame(
+        [("AAA", dt.datetime(2024, 1, 15, 14, 30), 100.0, 99.5, 100.5, 300, "NYSE", "REGULAR"),
+         ("BBB", dt.datetime(2024, 1, 15, 14, 31), 1.0, 1.0, 2.0, None, "IEX", "REGULAR"),
+         ("CCC", dt.datetime(2024, 1, 15, 14, 32), 1.0, 1.0, 2.0, 5, "IEX", "regular")],
+        "symbol string, event_timestamp timestamp, price double, bid double, ask double, volume bigint, "
+        "exchange string, trade_condition string",
+    )
+    assert rejected_count(ticks).first()["rejected"] == 2
+    target = os.path.join(scratch, "topic")
+    landing.publish_ticks(publish_payloads(ticks), target)
+    records = spark.read.parquet(target).selectExpr(
+        "0 as topic_partition", "cast(0 as bigint) as msg_offset", "payload", "timestamp'2024-01-15 14:30:00' as published_at")
+    decoded = rows_of(decoded_messages(records))
+    assert [(r["symbol"], r["volume"], r["decode_ok"]) for r in decoded] == [("AAA", 300, True)]
+
+
+def test_scale_settings_size_partitions():
+    from tidemark.session import scale_settings
+
+    conf = scale_settings(executors=1000, cores_per_executor=4, input_bytes=100 << 40)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (200 << 20)
+    assert conf["spark.sql.adaptive.enabled"] == "true" and conf["spark.sql.session.timeZone"] == "UTC"
+    small = scale_settings(executors=2, cores_per_executor=4, input_bytes=1 << 20)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16

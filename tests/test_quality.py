@@ -85,3 +85,10 @@ def test_checksum_mismatch_fails(spark):
     g = _silver(spark, [("A", d, 1.0, 1.0, 1.0, 100.2, 10)])
     out = {r["dataset"]: r for r in rows_of(reconcile.reconcile(None, s, g))}
     assert out["ohlcv_checksum"]["status"] == "FAIL" and "checksum" in out["ohlcv_checksum"]["issues"]
+
+
+def test_tally_counts_statuses(spark):
+    d = dt.date(2024, 1, 10)
+    silver = _silver(spark, [("A", d, 0.0, 2.0, 3.0, 1.5, 10)])
+    t = rows_of(quality.tally(quality.suite(silver, "2024-01-10")))[0]
+    assert (t["passed"], t["failed"]) == (5, 2)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit
 from tidemark.operators.calendar import missing_from_schedule
-from tidemark.operators.clean import latest_first, valid_bar
 
 PARSED_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "ingested_at"]
 
@@ -157,12 +156,6 @@ def revisions(valid_rows: DataFrame) -> DataFrame:
     )
 
 
-def valid_with_load(typed: DataFrame) -> DataFrame:
-    return typed.where(valid_bar())
-
-
-def silver_order():
-    return latest_first()
 
 
 # The expected raw bar fields and their JSON types; symbol, date and close are required.

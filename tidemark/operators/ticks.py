@@ -85,12 +85,6 @@ def to_bars(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     )
 
 
-def _vwap(qual: Column) -> Column:
-    ok = qual & F.col("volume").isNotNull()
-    pv = F.sum(F.when(ok, F.col("price") * F.col("volume")))
-    v = F.sum(F.when(ok, F.col("volume")))
-    return F.when(v != 0, pv / v)
-
 
 def daily_vwap_parts(ticks: DataFrame) -> DataFrame:
     """Additive parts of the daily VWAP, so partial results can be merged."""

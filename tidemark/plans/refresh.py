@@ -17,8 +17,6 @@ failed run is repaired by running it again on the same input.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from tidemark import schemas
 from tidemark.functions.columns import date_lit, ts_lit
 from tidemark.operators import clean, indicators, portfolio, quality, reconcile, scd2
 from tidemark.plans import audits, bars, companies
-from tidemark.session import as_date, new_run_folder, run_clock, use_utc, work_root
+from tidemark.session import new_run_folder, run_clock, use_utc
 from tidemark.sources import bar_files as bf
 from tidemark.sources import tables
 from tidemark.sources.scd2_store import publish_history, read_history

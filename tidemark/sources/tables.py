@@ -47,12 +47,6 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
     w.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
-
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replaces only the partitions present in ``df``; others stay as they were.
