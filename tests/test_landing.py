@@ -39,6 +39,9 @@ def test_landing_replaces_only_landed_keys(spark, scratch):
         ("2024-01-15", "2024-01-15"), ("2024-01-16", "2024-01-17"), ("2024-01-17", "2024-01-17")]
     assert once == again
     assert once[2]["body"] == '{"date": "2024-01-17", "close": 3'
+    key = landing.read_landed_key(spark, root, "AAA", "2024-01-16")
+    assert [str(r["load_date"]) for r in key.collect()] == ["2024-01-17"]
+    assert "PartitionFilters: [isnotnull(symbol" in key._jdf.queryExecution().executedPlan().toString()
     dirs = sorted(os.listdir(os.path.join(root, "symbol=AAA")))
     assert dirs == ["trade_date=2024-01-15", "trade_date=2024-01-16", "trade_date=2024-01-17"]
 
@@ -59,6 +62,9 @@ def test_read_raw_json_files(spark, scratch):
     assert all(not r["is_corrupt"] for r in got.values())
     inv = rows_of(bronze.file_inventory(bf.with_path_keys(landing_objects)))
     assert inv[0]["files"] == 2 and inv[0]["loads"] == 2
+    listed = rows_of(landing.inventory_from_listing(landing.raw_file_listing(spark, base)))
+    assert listed[0]["files"] == 2 and listed[0]["total_bytes"] == inv[0]["total_bytes"]
+    assert str(listed[0]["first_trade_date"]) == "2024-01-15" and listed[0]["loads"] == 2
 
 
 def test_quarantine_store_and_profile_landing(spark, scratch):

@@ -149,3 +149,45 @@ def publish_ticks(records: DataFrame, target: str, topic: str | None = None, ser
         )
         return
     records.write.mode("append").parquet(target)
+
+
+def read_landed_key(spark: SparkSession, root: str, symbol: str, trade_date: _dt.date | str) -> DataFrame:
+    """The landed record of one symbol and trade day; partition pruning reads one folder."""
+    d = F.lit(str(trade_date)).cast("date")
+    return read_landed_bars(spark, root).where((F.col("symbol") == F.lit(symbol)) & (F.col("trade_date") == d))
+
+
+def raw_file_listing(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+    """Raw files under ``root`` as (path, length, landed_at) from file metadata only.
+
+    The binary file source leaves file contents unread when only metadata
+    columns are selected, so listing a large zone costs a directory walk.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .select("path", "length", "modificationTime")
+    )
+    return files.select(
+        F.regexp_extract("path", r"(bronze/.*)$", 1).alias("path"),
+        F.col("length").alias("length"),
+        F.col("modificationTime").alias("landed_at"),
+    )
+
+
+def inventory_from_listing(listing: DataFrame) -> DataFrame:
+    """Per symbol folder: files, bytes, loads and the spans of trade dates and landings."""
+    from tidemark.sources.bar_files import with_path_keys
+
+    keyed = with_path_keys(listing)
+    return keyed.groupBy(F.col("path_symbol").alias("symbol")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").cast("bigint").alias("total_bytes"),
+        F.count_distinct("load_date").alias("loads"),
+        F.min("file_date").alias("first_trade_date"),
+        F.max("file_date").alias("last_trade_date"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
