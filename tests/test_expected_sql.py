@@ -62,6 +62,7 @@ CASES = {
     "tick_daily_vs_bars": (ticks.tick_daily_vs_bars, ref.TICK_DAILY_VS_BARS_SQL, ["symbol", "trade_date"]),
     "return_correlation": (analytics.return_correlation, ref.RETURN_CORRELATION_SQL, ["symbol_a", "symbol_b"]),
     "late_tick_report": (ticks.late_tick_report, ref.LATE_TICK_REPORT_SQL, ["symbol"]),
+    "rolling_beta": (analytics.rolling_beta, ref.ROLLING_BETA_SQL, ["symbol", "trade_date"]),
     "dq_trend": (quality.dq_trend, ref.DQ_TREND_SQL, ["run_date", "check_name"]),
     "reconciliation_trend": (quality.reconciliation_trend, ref.RECONCILIATION_TREND_SQL, ["run_date", "dataset"]),
     "gold_incremental_refresh": (refresh.gold_incremental_refresh, ref.GOLD_INCREMENTAL_REFRESH_SQL, ["symbol", "trade_date"]),

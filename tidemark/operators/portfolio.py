@@ -110,3 +110,29 @@ def top_movers(daily: DataFrame, k: int = 5) -> DataFrame:
         )
     out = sides[0].unionByName(sides[1])
     return out.select("trade_date", "side", "rank", "symbol", "daily_return", "close")
+
+
+def rolling_beta(daily: DataFrame, benchmark: str = "XQIDX", rows: int = 60) -> DataFrame:
+    """Beta and correlation of each symbol's daily returns against a benchmark symbol.
+
+    Over each symbol's trailing ``rows`` bars, only dates on which both the
+    symbol and the benchmark have a return count: beta = covariance /
+    benchmark variance, both sample statistics; NULL with fewer than two
+    such dates or a constant benchmark.  The benchmark series has one row per
+    trading day, so joining it by date never grows with the number of
+    symbols (adaptive execution broadcasts it once measured small).
+    """
+    idx = daily.where(F.col("symbol") == F.lit(benchmark)).select(
+        "trade_date", F.col("daily_return").alias("_rm")
+    )
+    j = daily.select("symbol", "trade_date", F.col("daily_return").alias("_r")).join(idx, "trade_date", "left")
+    both = F.col("_r").isNotNull() & F.col("_rm").isNotNull()
+    x, m = F.when(both, F.col("_r")), F.when(both, F.col("_rm"))
+    w = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(1 - rows, 0)
+    cov = F.covar_samp(x, m).over(w)
+    var_m = F.var_samp(m).over(w)
+    var_x = F.var_samp(x).over(w)
+    pairs = F.count(m).over(w)
+    beta = F.when((pairs >= 2) & (var_m > 0), cov / var_m)
+    corr = F.when((pairs >= 2) & (var_m > 0) & (var_x > 0), cov / F.sqrt(var_m * var_x))
+    return j.select("symbol", "trade_date", pairs.alias("pairs"), beta.alias("beta"), corr.alias("corr"))

@@ -69,3 +69,8 @@ def stale_symbols(spark: SparkSession, root: str, as_of: str = AS_OF, max_lag: i
     """Freshness per listed symbol: latest bar date, lag and PASS / FAIL."""
     listed = portfolio.listed_on(bars.universe(spark, root), as_of)
     return calendar.freshness_by_symbol(bars.silver_ohlcv_build(spark, root), listed, as_of, max_lag)
+
+
+def rolling_beta(spark: SparkSession, root: str, benchmark: str = "XQIDX", rows: int = 60) -> DataFrame:
+    """60-bar beta and correlation of each symbol's daily returns against the index-like benchmark."""
+    return portfolio.rolling_beta(bars.gold_daily_ohlcv(spark, root), benchmark, rows)

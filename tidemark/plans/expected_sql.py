@@ -639,3 +639,20 @@ GOLD_INCREMENTAL_REFRESH_SQL = "WITH " + TYPED_BARS.replace(
 ) + """,
 starts AS (SELECT path_symbol AS symbol, min(file_date) AS d0 FROM typed_bars WHERE load_date = DATE '2026-02-27' GROUP BY path_symbol)
 SELECT r.* FROM rolling r JOIN starts s ON r.symbol = s.symbol WHERE r.trade_date >= s.d0"""
+
+ROLLING_BETA_SQL = "WITH " + DAILY + """,
+j AS (
+  SELECT d.symbol, d.trade_date,
+    CASE WHEN d.daily_return IS NOT NULL AND i.daily_return IS NOT NULL THEN d.daily_return END AS x,
+    CASE WHEN d.daily_return IS NOT NULL AND i.daily_return IS NOT NULL THEN i.daily_return END AS m
+  FROM daily d LEFT JOIN (SELECT trade_date, daily_return FROM daily WHERE symbol = 'XQIDX') i ON d.trade_date = i.trade_date
+),
+s AS (
+  SELECT symbol, trade_date, count(m) OVER w AS pairs, covar_samp(x, m) OVER w AS cov,
+    var_samp(m) OVER w AS vm, var_samp(x) OVER w AS vx
+  FROM j WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, trade_date, pairs,
+  CASE WHEN pairs >= 2 AND vm > 0 THEN cov / vm END AS beta,
+  CASE WHEN pairs >= 2 AND vm > 0 AND vx > 0 THEN cov / sqrt(vm * vx) END AS corr
+FROM s"""
