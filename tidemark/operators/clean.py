@@ -77,12 +77,19 @@ def silver_bars(parsed: DataFrame, run_ts: _dt.datetime | str | None = None,
     shuffle; use it only when copies per key are known to be few.
     ``keep`` restricts typed valid rows (by key columns) before deduplication.
     """
-    typed = type_bars(parsed).where(valid_bar())
+    typed = type_bars(parsed)
     if keep is not None:
         typed = typed.where(keep)
+    return silver_from_typed(typed, run_ts, cluster_by_symbol)
+
+
+def silver_from_typed(typed: DataFrame, run_ts: _dt.datetime | str | None = None,
+                      cluster_by_symbol: bool = False) -> DataFrame:
+    """Silver bars from typed raw bars (see :func:`type_bars`): validate, then keep the latest copy."""
+    valid = typed.where(valid_bar())
     if cluster_by_symbol:
-        typed = typed.repartition("symbol")
-    latest = keep_latest(typed, BAR_KEY, latest_first())
+        valid = valid.repartition("symbol")
+    latest = keep_latest(valid, BAR_KEY, latest_first())
     out = calendar_columns(latest.withColumn("processed_at", ts_lit(run_ts)))
     return out.select(*SILVER_COLUMNS)
 

@@ -56,7 +56,7 @@ def silver_partition_refresh(spark: SparkSession, root: str, load_date: str = RE
     ).where(F.col("_y").isNotNull()).distinct()
     typed = clean.type_bars(parsed).withColumns({"_y": F.year("trade_date"), "_m": F.month("trade_date")})
     scoped = typed.join(touched, ["_y", "_m"], "left_semi").drop("_y", "_m")
-    return clean.silver_bars(scoped.withColumn("ingested_at", F.col("ingested_at").cast("string")), run_ts)
+    return clean.silver_from_typed(scoped, run_ts)
 
 
 def gold_incremental_refresh(spark: SparkSession, root: str, load_date: str = INCREMENTAL_LOAD, run_ts=RUN_TS) -> DataFrame:
