@@ -136,3 +136,23 @@ def rolling_beta(daily: DataFrame, benchmark: str = "XQIDX", rows: int = 60) ->
     beta = F.when((pairs >= 2) & (var_m > 0), cov / var_m)
     corr = F.when((pairs >= 2) & (var_m > 0) & (var_x > 0), cov / F.sqrt(var_m * var_x))
     return j.select("symbol", "trade_date", pairs.alias("pairs"), beta.alias("beta"), corr.alias("corr"))
+
+
+def sector_rotation(exposure: DataFrame) -> DataFrame:
+    """Each sector's mean daily market-cap share per month and its change from the previous month.
+
+    ``exposure`` is the output of :func:`sector_exposure`.  Days on which a
+    sector has no share (no market cap) do not count toward its mean; the
+    previous month is the sector's previous month with a mean, so a sector
+    that vanishes for a month is compared with its last month present.
+    """
+    monthly = exposure.groupBy(
+        F.year("trade_date").alias("year"), F.month("trade_date").alias("month"), "sector"
+    ).agg(F.avg("share").alias("mean_share"), F.count("share").alias("days"))
+    monthly = monthly.where(F.col("mean_share").isNotNull())
+    w = Window.partitionBy("sector").orderBy("year", "month")
+    prev = F.lag("mean_share").over(w)
+    return monthly.select(
+        "year", "month", "sector", "days", "mean_share", prev.alias("prev_mean_share"),
+        (F.col("mean_share") - prev).alias("share_change"),
+    )

@@ -74,3 +74,8 @@ def stale_symbols(spark: SparkSession, root: str, as_of: str = AS_OF, max_lag: i
 def rolling_beta(spark: SparkSession, root: str, benchmark: str = "XQIDX", rows: int = 60) -> DataFrame:
     """60-bar beta and correlation of each symbol's daily returns against the index-like benchmark."""
     return portfolio.rolling_beta(bars.gold_daily_ohlcv(spark, root), benchmark, rows)
+
+
+def sector_rotation_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change of each sector's mean share of market cap."""
+    return portfolio.sector_rotation(sector_exposure(spark, root))

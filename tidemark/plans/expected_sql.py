@@ -656,3 +656,14 @@ SELECT symbol, trade_date, pairs,
   CASE WHEN pairs >= 2 AND vm > 0 THEN cov / vm END AS beta,
   CASE WHEN pairs >= 2 AND vm > 0 AND vx > 0 THEN cov / sqrt(vm * vx) END AS corr
 FROM s"""
+
+SECTOR_ROTATION_MONTHLY_SQL = SECTOR_EXPOSURE_SQL.replace("WITH ", "WITH exposure AS (WITH ", 1) + """),
+monthly AS (
+  SELECT CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month, sector,
+    count(share) AS days, avg(share) AS mean_share
+  FROM exposure GROUP BY ALL HAVING avg(share) IS NOT NULL
+)
+SELECT year, month, sector, days, mean_share,
+  lag(mean_share) OVER (PARTITION BY sector ORDER BY year, month) AS prev_mean_share,
+  mean_share - lag(mean_share) OVER (PARTITION BY sector ORDER BY year, month) AS share_change
+FROM monthly"""
