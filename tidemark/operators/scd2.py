@@ -206,7 +206,9 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, fact_date: str,
                cols: list[str], valid_from: str = "effective_from", valid_to: str = "effective_to") -> DataFrame:
     """Attaches to each fact the version valid on its date, or NULLs.
 
-    Versions and facts of one key are merged into a single date order
+    The versions of one key must not overlap (as in any type 2 history; see
+    :func:`history_audit`); gaps and empty intervals are allowed.  Versions
+    and facts of one key are merged into a single date order
     (versions first on equal dates, empty intervals before the interval that
     replaces them) and each fact takes the last version seen, then drops it
     when its date reaches the version's end.  Work is linear in rows; no
