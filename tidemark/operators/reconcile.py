@@ -35,15 +35,6 @@ def rounded_checksum(total: Column) -> Column:
     return F.round(total, 2).cast("double")
 
 
-def layer_stats(df: DataFrame | None, with_checksum: bool = True) -> DataFrame | None:
-    if df is None:
-        return None
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if with_checksum:
-        aggs.append(rounded_checksum(F.sum(checksum_term())).alias("checksum"))
-    return df.agg(*aggs)
-
-
 def count_status(b: Column, s: Column, g: Column) -> tuple[Column, Column]:
     warn = (b > 0) & (s > 0) & ((b - s) / b > WARN_LOSS)
     fail = (s > 0) & (g > 0) & (g > s)
@@ -67,18 +58,38 @@ def checksum_status(sc: Column, gc: Column) -> tuple[Column, Column]:
 
 def reconcile(bronze_keys: DataFrame | None, silver: DataFrame | None, gold: DataFrame | None,
               run_ts=None) -> DataFrame:
-    """Two verdict rows, 'ohlcv' (counts) and 'ohlcv_checksum'; a missing layer counts -1."""
-    spark = next(d for d in (bronze_keys, silver, gold) if d is not None).sparkSession
-    minus_one = spark.range(1).select(F.lit(-1).cast("bigint").alias("n"), F.lit(None).cast("double").alias("checksum"))
-    b = bronze_keys.agg(F.count(F.lit(1)).alias("n")).withColumn("checksum", F.lit(None).cast("double")) if bronze_keys is not None else minus_one
-    s = layer_stats(silver) if silver is not None else minus_one
-    g = layer_stats(gold) if gold is not None else minus_one
-    stats = b.select(F.struct(F.col("n").alias("n")).alias("b")).withColumns({
-        "s": s.select(F.struct("n", "checksum")).scalar(),
-        "g": g.select(F.struct("n", "checksum")).scalar(),
-    })
-    bc, sc, gc = F.col("b.n"), F.col("s.n"), F.col("g.n")
-    cs, cg = F.col("s.checksum"), F.col("g.checksum")
+    """Two verdict rows, 'ohlcv' (counts) and 'ohlcv_checksum'; a missing layer counts -1.
+
+    The layers' counts and checksums come from one aggregation over a
+    tagged union of the layers, so layers derived from the same Silver plan
+    share its shuffle instead of recomputing it.
+    """
+    parts = []
+    if bronze_keys is not None:
+        parts.append(bronze_keys.select(F.lit("b").alias("_layer"), F.lit(None).cast(CHECKSUM_TYPE).alias("_chk")))
+    if silver is not None:
+        parts.append(silver.select(F.lit("s").alias("_layer"), checksum_term().alias("_chk")))
+    if gold is not None:
+        parts.append(gold.select(F.lit("g").alias("_layer"), checksum_term().alias("_chk")))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+
+    def n(tag, present):
+        return F.count_if(F.col("_layer") == tag) if present else F.lit(-1).cast("bigint")
+
+    def chk(tag, present):
+        if not present:
+            return F.lit(None).cast("double")
+        return rounded_checksum(F.sum(F.when(F.col("_layer") == tag, F.col("_chk"))))
+
+    stats = tagged.agg(
+        n("b", bronze_keys is not None).alias("bn"), n("s", silver is not None).alias("sn"),
+        n("g", gold is not None).alias("gn"),
+        chk("s", silver is not None).alias("sc"), chk("g", gold is not None).alias("gc"),
+    )
+    bc, sc, gc = F.col("bn"), F.col("sn"), F.col("gn")
+    cs, cg = F.col("sc"), F.col("gc")
     st1, is1 = count_status(bc, sc, gc)
     st2, is2 = checksum_status(cs, cg)
     null_l, null_d = F.lit(None).cast("bigint"), F.lit(None).cast("double")
