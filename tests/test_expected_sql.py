@@ -63,6 +63,7 @@ CASES = {
     "return_correlation": (analytics.return_correlation, ref.RETURN_CORRELATION_SQL, ["symbol_a", "symbol_b"]),
     "late_tick_report": (ticks.late_tick_report, ref.LATE_TICK_REPORT_SQL, ["symbol"]),
     "rolling_beta": (analytics.rolling_beta, ref.ROLLING_BETA_SQL, ["symbol", "trade_date"]),
+    "company_profile_landing": (companies.company_profile_landing, ref.COMPANY_PROFILE_LANDING_SQL, ["symbol"]),
     "sector_rotation_monthly": (analytics.sector_rotation_monthly, ref.SECTOR_ROTATION_MONTHLY_SQL, ["year", "month", "sector"]),
     "dq_trend": (quality.dq_trend, ref.DQ_TREND_SQL, ["run_date", "check_name"]),
     "reconciliation_trend": (quality.reconciliation_trend, ref.RECONCILIATION_TREND_SQL, ["run_date", "dataset"]),

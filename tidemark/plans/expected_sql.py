@@ -667,3 +667,13 @@ SELECT year, month, sector, days, mean_share,
   lag(mean_share) OVER (PARTITION BY sector ORDER BY year, month) AS prev_mean_share,
   mean_share - lag(mean_share) OVER (PARTITION BY sector ORDER BY year, month) AS share_change
 FROM monthly"""
+
+COMPANY_PROFILE_LANDING_SQL = """
+SELECT symbol, shortName, longName, sector, industry, exchange, currency, country, state, city,
+  fullTimeEmployees, marketCap, longBusinessSummary, website, ipoYear, snapshot_date, ingested_at,
+  shortName IS NULL AND trailingPegRatio IS NULL AS is_sparse
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY TRY_CAST(ingested_at AS TIMESTAMP) DESC NULLS LAST,
+                                ingested_at DESC NULLS LAST, snapshot_date DESC NULLS LAST) AS rn
+  FROM company_profiles
+) WHERE rn = 1"""
