@@ -74,7 +74,7 @@ def land_bars(objects: DataFrame, root: str) -> None:
 
     latest = landing_latest(objects).drop("loads")
     (
-        latest.repartition("symbol", "trade_date")
+        latest.hint("rebalance", "symbol", "trade_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol", "trade_date")
@@ -90,7 +90,7 @@ def read_landed_bars(spark: SparkSession, root: str) -> DataFrame:
 def land_profiles(latest_profiles: DataFrame, root: str) -> None:
     """Lands one profile per symbol as JSON Lines under ``symbol=...``, replacing the previous one."""
     (
-        latest_profiles.repartition("symbol")
+        latest_profiles.hint("rebalance", "symbol")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol")

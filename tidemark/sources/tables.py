@@ -51,11 +51,13 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replaces only the partitions present in ``df``; others stay as they were.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by few tasks instead of every task writing a small file into it.
+    Rows are rebalanced by the partition columns first, so each partition is
+    written by few tasks instead of every task writing a small file into it;
+    adaptive execution splits a partition that is too large for one task and
+    merges small ones, so a big month never funnels into a single writer.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -65,7 +67,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def overwrite_all(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replaces the whole table, so no stale partition survives."""
-    w = (df.repartition(*partition_by) if partition_by else df).write.mode("overwrite")
+    w = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     w = w.option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
