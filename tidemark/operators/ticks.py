@@ -4,8 +4,9 @@ Tick volume is skewed: a few index-like symbols carry a large share of all
 ticks.  Aggregations here are plain ``groupBy`` aggregates, which combine
 map-side before the shuffle, so a hot symbol sends one partial row per task
 rather than its raw ticks.  Operators that need ticks in time order work on
-(symbol, hour) slices and stitch slice boundaries together, so no task ever
-holds one symbol's whole history.
+small slices (a symbol's minute, or a fixed run of arrival positions) and
+stitch slice boundaries together, so no task ever holds one symbol's whole
+history.
 """
 
 from __future__ import annotations
