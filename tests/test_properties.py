@@ -151,3 +151,41 @@ def test_as_of_join_matches_brute_force(spark, steps, open_last, facts):
         valid = [name for _s, f, t_, name in rows if f <= d and (t_ is None or d < t_)]
         assert len(valid) <= 1
         assert got[i] == (valid[0] if valid else None), (d, rows)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(loads=st.lists(
+    st.tuples(
+        st.integers(0, 80),                      # load day offset
+        st.sampled_from(["AAA", "BBB"]),
+        st.integers(0, 80),                      # trade day offset
+        st.sampled_from([5.0, 6.0, -1.0, 0.5]),  # close (negative is invalid)
+        st.sampled_from([1.0, 9.0]),             # low (9 > high for high_below_low)
+        st.integers(0, 3),                       # hours after the load (ingestion time)
+    ),
+    min_size=1, max_size=25,
+))
+def test_monthly_replay_matches_rerunning_each_month(spark, loads):
+    """Made-up loads over three months; the replay equals running the suite on each month's data."""
+    from pyspark.sql import functions as F
+
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for i, (ld, sym, td, close, low, h) in enumerate(loads):
+        load = base + dt.timedelta(days=ld)
+        trade = base + dt.timedelta(days=min(td, ld))
+        body = bar_body(sym, trade.isoformat(), close, 2.0, 8.0, low, 10, f"{load.isoformat()}T1{h}:00:00")
+        rows.append((f"bronze/ohlcv/load={load}/{sym}/{trade}.json", body, f"{load}T18:0{i % 10}:00"))
+    rows = list({r[0]: r for r in rows}.values())
+    objs = bf.with_path_keys(bar_objects(spark, rows))
+    typed = clean.type_bars(bf.parse_bar_bodies(objs))
+    runs = quality.monthly_runs(objs.select("load_date"))
+    segments = quality.winners_by_run(typed.where(clean.valid_bar()))
+    got = {(r["run_date"], r["check_name"]): (r["status"], r["rows_affected"], r["total_rows"])
+           for r in quality.replayed_suite(segments, runs).collect()}
+    for run in runs.collect():
+        known = typed.where(F.col("load_date") <= F.lit(run["run_date"]))
+        silver = clean.silver_from_typed(known)
+        for r in quality.suite(silver, run["run_date"]).collect():
+            assert got[(run["run_date"], r["check_name"])] == (r["status"], r["rows_affected"], r["total_rows"]), (
+                run["run_date"], r["check_name"])
