@@ -189,3 +189,40 @@ def test_monthly_replay_matches_rerunning_each_month(spark, loads):
         for r in quality.suite(silver, run["run_date"]).collect():
             assert got[(run["run_date"], r["check_name"])] == (r["status"], r["rows_affected"], r["total_rows"]), (
                 run["run_date"], r["check_name"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(loads=st.lists(
+    st.tuples(st.integers(0, 70), st.sampled_from(["AAA", "BBB", "CCC"]), st.integers(0, 70),
+              st.sampled_from([5.0, 7.5, -1.0]), st.sampled_from([10, 20, None]), st.integers(0, 3)),
+    min_size=1, max_size=25,
+))
+def test_reconciliation_replay_matches_rerunning_each_month(spark, loads):
+    """Made-up loads; replayed counts and checksums equal a reconciliation run on each month's data."""
+    from pyspark.sql import functions as F
+
+    from tidemark.operators import reconcile
+
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for i, (ld, sym, td, close, vol, h) in enumerate(loads):
+        load = base + dt.timedelta(days=ld)
+        trade = base + dt.timedelta(days=min(td, ld))
+        body = bar_body(sym, trade.isoformat(), close, volume=vol, ingested_at=f"{load.isoformat()}T1{h}:00:00")
+        rows.append((f"bronze/ohlcv/load={load}/{sym}/{trade}.json", body, f"{load}T18:0{i % 10}:00"))
+    rows = list({r[0]: r for r in rows}.values())
+    objs = bf.with_path_keys(bar_objects(spark, rows))
+    typed = clean.type_bars(bf.parse_bar_bodies(objs))
+    runs = quality.monthly_runs(objs.select("load_date"))
+    segments = quality.winners_by_run(typed.where(clean.valid_bar()))
+    firsts = objs.groupBy(F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date")).agg(
+        F.min(F.trunc("load_date", "MM")).alias("first_month"))
+    got = {(r["run_date"], r["dataset"]): r for r in reconcile.replayed_reconciliation(firsts, segments, runs).collect()}
+    for run in runs.collect():
+        known = objs.where(F.col("load_date") <= F.lit(run["run_date"]))
+        keys = known.select(F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date")).distinct()
+        silver = clean.silver_from_typed(typed.where(F.col("load_date") <= F.lit(run["run_date"])))
+        for r in reconcile.reconcile(keys, silver, indicators.daily_bars(silver)).collect():
+            g = got[(run["run_date"], r["dataset"])]
+            for c in ("status", "bronze_count", "silver_count", "gold_count", "silver_checksum", "gold_checksum"):
+                assert g[c] == r[c], (run["run_date"], r["dataset"], c, g[c], r[c])
