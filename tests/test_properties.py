@@ -226,3 +226,40 @@ def test_reconciliation_replay_matches_rerunning_each_month(spark, loads):
             g = got[(run["run_date"], r["dataset"])]
             for c in ("status", "bronze_count", "silver_count", "gold_count", "silver_checksum", "gold_checksum"):
                 assert g[c] == r[c], (run["run_date"], r["dataset"], c, g[c], r[c])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    bars_in=st.lists(st.tuples(st.sampled_from(["AAA", "BBB"]), st.integers(1, 4), st.sampled_from([1.0, 2.0, -1.0]),
+                               st.one_of(st.none(), st.integers(0, 2))), min_size=1, max_size=14),
+    cuts=st.lists(st.integers(0, 14), max_size=3),
+    replay=st.booleans(),
+)
+def test_upsert_batches_equal_one_build(spark, bars_in, cuts, replay):
+    """Made-up bars merged batch by batch (in arrival order, some batches replayed) equal one Silver build."""
+    import tempfile
+
+    from tidemark.streaming.bars import read_silver, upsert_batch
+
+    rows = []
+    for i, (sym, day, close, h) in enumerate(bars_in):
+        d = f"2024-02-0{day}"
+        ing = None if h is None else f"2024-02-0{day}T1{h}:00:00"
+        rows.append((f"bronze/ohlcv/load=2024-02-0{day}/{sym}/{d}.json#{i}", bar_body(sym, d, close, ingested_at=ing),
+                     f"2024-02-09T00:00:{i:02d}"))
+    table = tempfile.mkdtemp(prefix="upsert-") + "/silver"
+    bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
+    for a, b in zip(bounds, bounds[1:]):
+        batch = bar_objects(spark, rows[a:b])
+        upsert_batch(batch, table)
+        if replay:
+            upsert_batch(batch, table)
+    expected = clean.silver_bars(bf.parse_bar_bodies(bar_objects(spark, rows))).drop("processed_at")
+    from tidemark.sources.tables import table_exists
+
+    if not table_exists(spark, table):
+        assert expected.count() == 0
+        return
+    got = read_silver(spark, table).drop("processed_at")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
