@@ -140,10 +140,12 @@ def replayed_reconciliation(raw_first_months: DataFrame, segments: DataFrame, ru
     s = replay_measures(segments, runs, {
         "silver": F.lit(1).cast("bigint"),
         "chk": F.coalesce(checksum_term(), F.lit(0).cast(CHECKSUM_TYPE)),
+        "chk_rows": F.col("volume").isNotNull().cast("bigint"),
     })
     t = b.join(s.drop("run_date"), "run_month")
     bc, sc, gc = F.col("bronze"), F.col("silver"), F.col("silver")
-    cs = rounded_checksum(F.col("chk"))
+    # A sum over no rows with a volume is NULL, as in a direct run.
+    cs = F.when(F.col("chk_rows") > 0, rounded_checksum(F.col("chk")))
     st1, _ = count_status(bc, sc, gc)
     st2, _ = checksum_status(cs, cs)
     null_l, null_d = F.lit(None).cast("bigint"), F.lit(None).cast("double")
