@@ -28,26 +28,27 @@ from tidemark.session import ship_package
 #: How texts are cut into words before BPE.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words of more bytes keep one state per position instead of one per step.
+#: Words of more bytes keep one state per position instead of one per step; at most 256.
 LONG_WORD = 64
 #: Words, and tokens to decode, handed to DuckDB at once.
 WORDS_AT_ONCE, TOKENS_AT_ONCE = 100_000, 1_000_000
 
 #: Each step contracts one pair of every word that still has one, and repeats the word's other rows.
+#: A row knows the token after it, and positions stay dense, so that a step needs no sorting.
 ENCODE = """
-WITH RECURSIVE parts(step, word, pos, token) AS (
-    SELECT 0, word, pos, token FROM bytes
+WITH RECURSIVE parts(step, word, pos, token, next_token) AS (
+    SELECT 0, word, pos, token, next_token FROM bytes
     UNION ALL (
-        WITH neighbours AS (
-            SELECT *, lead(token) OVER later AS next_token, lead(pos) OVER later AS next_pos
-            FROM parts WINDOW later AS (PARTITION BY word ORDER BY pos)),
-        best AS (
-            SELECT word, arg_min({'pos': pos, 'next_pos': next_pos, 'token': merged}, {'rank': merged, 'pos': pos}) AS pair
-            FROM neighbours JOIN merges ON token = left_token AND next_token = right_token GROUP BY word)
-        SELECT step + 1, word, pos, CASE WHEN pos = pair.pos THEN pair.token ELSE token END
-        FROM parts JOIN best USING (word) WHERE pos <> pair.next_pos))
-SELECT word, list(token ORDER BY pos) AS tokens
-FROM parts WHERE (word, step) IN (SELECT (word, max(step)) FROM parts GROUP BY word) GROUP BY word
+        WITH best AS (
+            SELECT word, min(merged * 256::BIGINT + pos) AS pair
+            FROM parts JOIN merges ON token = left_token AND next_token = right_token GROUP BY word),
+        chosen AS (SELECT word, (pair % 256)::INT AS place, (pair // 256)::INT AS merged FROM best)
+        SELECT step + 1, word, CASE WHEN pos > place THEN pos - 1 ELSE pos END,
+               CASE WHEN pos = place + 1 THEN merged ELSE token END,
+               CASE WHEN pos = place - 1 THEN merged ELSE next_token END
+        FROM parts JOIN chosen USING (word) WHERE pos <> place)),
+last AS (SELECT word, max(step) AS step FROM parts GROUP BY word)
+SELECT word, token FROM parts JOIN last USING (word, step) ORDER BY word, pos
 """
 
 #: For long words: rows are replaced in place (-1: contracted away), and a step contracts every
@@ -68,7 +69,7 @@ WITH RECURSIVE parts(word, pos, token) USING KEY (word, pos) AS (
         runs AS (SELECT *, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run FROM best),
         chosen AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY place) % 2 = 1)
         SELECT word, pos, merged FROM chosen UNION ALL SELECT word, next_pos, -1 FROM chosen))
-SELECT word, list(token ORDER BY pos) AS tokens FROM parts WHERE token >= 0 GROUP BY word
+SELECT word, token FROM parts WHERE token >= 0 ORDER BY word, pos
 """
 
 #: Bytes travel as the characters of the same code, since DuckDB aggregates strings.
@@ -115,17 +116,20 @@ class BytePairs:
             lengths = np.array([len(words[i]) for i in chosen])
             starts = np.cumsum(lengths) - lengths
             joined = np.frombuffer(b"".join(words[i] for i in chosen), np.uint8)
+            tokens = self._single[joined]
+            next_tokens = np.append(tokens[1:], np.int32(-1))
+            next_tokens[starts + lengths - 1] = -1
             found = self._run(query, "bytes", pa.table({
                 "word": np.repeat(np.arange(len(chosen), dtype=np.int32), lengths),
                 "pos": (np.arange(len(joined)) - np.repeat(starts, lengths)).astype(np.int32),
-                "token": self._single[joined]}))
-            tokens = found["tokens"].combine_chunks()
-            ids, edges = tokens.flatten().to_numpy().astype("<i4").tobytes(), np.concatenate([[0], np.cumsum(tokens.value_lengths().to_numpy())]) * 4
-            for word, start, end in zip(found["word"].to_pylist(), edges.tolist(), edges[1:].tolist()):
-                out[chosen[word]] = ids[start:end]
+                "token": tokens, "next_token": next_tokens}))
+            ids = found["token"].to_numpy().astype("<i4").tobytes()
+            ends = 4 * np.cumsum(np.bincount(found["word"].to_numpy(), minlength=len(chosen)))
+            for i, start, end in zip(chosen, [0, *ends.tolist()], ends.tolist()):
+                out[i] = ids[start:end]
         return out
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
+    def _encode_chunks(self, chunks: list[str], joinable: bool) -> Iterator[bytes]:
         split = [self._pattern.findall(c) for c in chunks]
         words = {w: i for i, w in enumerate(dict.fromkeys(w for s in split for w in s))}
         ids = self.encode_words([w.encode() for w in words])

@@ -12,8 +12,8 @@ import re
 from collections.abc import Callable, Iterable
 from itertools import chain
 
-#: Chunks kept per Python worker, about 100 MB.  Beyond them the worker starts anew.
-KEPT_CHUNKS = 500_000
+#: Chunks kept per Python worker, about 150 MB.  Beyond them the worker starts anew.
+KEPT_CHUNKS = 700_000
 #: Characters split at once; a longer text is split alone.
 CHARACTERS_AT_ONCE = 2_000_000
 
@@ -37,11 +37,12 @@ def split_chunks(text: str) -> list[str]:
 class ChunkEncoder:
     """Turns texts into the joined encodings of their chunks.
 
-    ``encode`` takes different chunks, with their leading space, and returns
-    the bytes of each one's ids.
+    ``encode`` takes different chunks and returns the bytes of each one's ids.
+    Its second argument tells whether the chunks, joined to one text, would
+    keep their ids: true for those with a leading space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], kept: int = KEPT_CHUNKS):
+    def __init__(self, encode: Callable[[list[str], bool], Iterable[bytes]], kept: int = KEPT_CHUNKS):
         self._encode, self._kept = encode, kept
         self._first: dict[str, bytes] = {}  # chunks that begin a text
         self._later: dict[str, bytes] = {}  # chunks after a space
@@ -65,7 +66,6 @@ class ChunkEncoder:
         for s in split:
             later.update(s[1:])
         later = list(later - self._later.keys())
-        ids = iter(self._encode(first + [" " + c for c in later]))
-        self._first.update(zip(first, ids))
-        self._later.update(zip(later, ids))
+        self._first.update(zip(first, self._encode(first, False)))
+        self._later.update(zip(later, self._encode([" " + c for c in later], True)))
         return [b"".join(chain((self._first[s[0]],), map(self._later.__getitem__, s[1:]))) for s in split]

@@ -9,8 +9,8 @@ range of ids touches few of them.
 from __future__ import annotations
 
 import json
+import os
 import zlib
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,11 +32,24 @@ ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(64 << 20), "orc.row
 
 @lru_cache(maxsize=2)
 def _encoder(definition: bytes) -> ChunkEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True  # a special token's name in a text is plain text
 
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    # A byte-level vocabulary writes each byte as one character.
+    lengths[list(vocabulary.values())] = [len(t) for t in vocabulary]
+
+    def encode(chunks: list[str], joinable: bool) -> list[bytes]:
+        """Joinable chunks are encoded as one text; their ends are where the tokens' bytes add up to theirs."""
+        if not joinable:
+            return [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(chunks)], add_special_tokens=False)[0].ids, "<i4")
+        chunk_ends = np.cumsum([len(c.encode()) for c in chunks])
+        ends = (4 * np.searchsorted(np.cumsum(lengths[ids]), chunk_ends, "right")).tolist()
+        joined = ids.tobytes()
+        return [joined[start:end] for start, end in zip([0, *ends], ends)]
 
     return ChunkEncoder(encode)
 
