@@ -112,9 +112,13 @@ def store_quarantine(checked: DataFrame, path: str) -> DataFrame:
     return checked.where(F.col("is_valid"))
 
 
-def kafka_tick_source(spark: SparkSession, servers: str, topic: str, max_offsets: int | None = None) -> DataFrame:
+def kafka_tick_source(spark: SparkSession, servers: str, topic: str, max_offsets: int | None = None,
+                      fail_on_data_loss: bool = True) -> DataFrame:
     """The tick topic as a stream from the earliest offset, in the topic-record shape.
 
+    Offsets that the broker no longer has stop the stream, unless
+    ``fail_on_data_loss`` is off, which skips them.
+
     Needs Spark's Kafka connector on the classpath.  The result has the
     columns the topic-landing job reads: topic_partition, msg_offset,
     msg_key, payload, published_at.
@@ -124,7 +128,7 @@ def kafka_tick_source(spark: SparkSession, servers: str, topic: str, max_offsets
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets:
         r = r.option("maxOffsetsPerTrigger", max_offsets)

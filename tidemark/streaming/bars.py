@@ -12,7 +12,7 @@ from tidemark.functions.columns import ts_lit
 from tidemark.operators import clean
 from tidemark.session import use_utc
 from tidemark.sources import bar_files as bf
-from tidemark.streaming.common import file_stream, merge_partitions, run_to_end
+from tidemark.streaming.common import file_stream, run_to_end, write_batch
 
 UPSERT_COLUMNS = [*clean.SILVER_COLUMNS, "source_path"]
 
@@ -22,12 +22,13 @@ def _winners(df: DataFrame) -> DataFrame:
     return clean.keep_latest(df, clean.BAR_KEY, order)
 
 
-def upsert_batch(batch: DataFrame, path: str) -> None:
-    """Parses, validates and merges one micro-batch of raw bar objects into Silver.
+def upsert_batch(batch: DataFrame, path: str, batch_id) -> None:
+    """Parses and validates one micro-batch of raw bar objects and adds its bars to Silver.
 
-    A bar replaces the stored row of its key only when it wins under
-    Silver's order (later ingestion, NULL last, then greater path), so late
-    files update older dates and replays change nothing.
+    Each batch keeps its best row per bar; :func:`read_silver` picks the
+    winner of all batches under Silver's order (later ingestion, NULL last,
+    then greater path), so late files update older dates and replays change
+    nothing.
     """
     clock = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     parsed = bf.parse_bar_bodies(batch.select("path", "body"))
@@ -35,13 +36,7 @@ def upsert_batch(batch: DataFrame, path: str) -> None:
     rows = clean.calendar_columns(typed).withColumns({
         "processed_at": ts_lit(clock), "source_path": F.col("path"),
     }).select(*UPSERT_COLUMNS)
-    rows = _winners(rows).persist()
-    try:
-        if rows.isEmpty():
-            return
-        merge_partitions(rows, path, ["year", "month"], _winners)
-    finally:
-        rows.unpersist()
+    write_batch(_winners(rows), path, batch_id, ["year", "month"])
 
 
 def run_silver_upsert(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None,
@@ -50,7 +45,7 @@ def run_silver_upsert(spark: SparkSession, source: str, table: str, checkpoint:
     use_utc(spark)
     stream = file_stream(spark, source, schemas.BAR_OBJECT, glob, max_files)
     q = (
-        stream.writeStream.foreachBatch(lambda df, _id: upsert_batch(df, table))
+        stream.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(df, table, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -60,4 +55,5 @@ def run_silver_upsert(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*clean.SILVER_COLUMNS)
+    """The current Silver bars: the winning row of every bar."""
+    return _winners(spark.read.parquet(table).select(*UPSERT_COLUMNS)).select(*clean.SILVER_COLUMNS)
