@@ -31,7 +31,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Words of more bytes keep one state per position instead of one per step; at most 256.
 LONG_WORD = 64
 #: Words, and tokens to decode, handed to DuckDB at once.
-WORDS_AT_ONCE, TOKENS_AT_ONCE = 100_000, 1_000_000
+WORDS_AT_ONCE, TOKENS_AT_ONCE = 50_000, 500_000
+#: Texts whose ids are held at once.
+TEXTS_AT_ONCE = 500
 
 #: Each step contracts one pair of every word that still has one, and repeats the word's other rows.
 #: A row knows the token after it, and positions stay dense, so that a step needs no sorting.
@@ -87,7 +89,7 @@ class BytePairs:
         self._single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         merges = np.array([(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                            if t[:i] in ranks and t[i:] in ranks], np.int32).reshape(-1, 3)
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self._load("merges", pa.table({"left_token": merges[:, 0], "right_token": merges[:, 1], "merged": merges[:, 2]}))
         self._load("vocabulary", pa.table({"token": pa.array(ranks.values(), pa.int32()),
                                            "characters": [t.decode("latin-1") for t in ranks]}))
@@ -219,6 +221,9 @@ def round_trip(docs: DataFrame, rank_file: str, text_column: str = "text", *, ke
     @arrow_udf(StructType(fields))
     def digests(texts: pa.Array) -> pa.Array:
         coder = byte_pairs(shared.value)
+        return pa.concat_arrays([some(texts.slice(at, TEXTS_AT_ONCE), coder) for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
+
+    def some(texts: pa.Array, coder: BytePairs) -> pa.Array:
         ids = _encoded(texts, coder)
         columns = [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
                    pa.array([hashlib.sha256(t).hexdigest() for t in coder.decode(ids)], pa.string())]

@@ -12,10 +12,10 @@ import re
 from collections.abc import Callable, Iterable
 from itertools import chain
 
-#: Chunks kept per Python worker, about 150 MB.  Beyond them the worker starts anew.
-KEPT_CHUNKS = 700_000
+#: Chunks kept per Python worker, about 60 MB.  Beyond them the worker starts anew.
+KEPT_CHUNKS = 300_000
 #: Characters split at once; a longer text is split alone.
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
