@@ -40,8 +40,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 MEASURES = {
     "symbol_share": ("n_symbols", "word_chars", 0.05),
     "capital_share": ("n_capitals", "word_chars", 0.3),
-    "duplicate_line_share": ("n_dup_lines", "n_lines", 0.3),
-    "repeated_share": ("n_repeat_words", "n_words", 0.2),
+    "duplicate_line_share": ("n_dup_lines", "n_lines", 0.5),
+    "repeated_share": ("n_repeat_words", "n_words", MAX_REPEATED / 100),
     "stutter_share": ("n_stutters", "n_words", 0.2),
 }
 
