@@ -1,9 +1,14 @@
 """Table-writing jobs: the daily run, its gate, and partial refreshes."""
 
 import os
+import shutil
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.plans import bars, refresh
+from tidemark.plans import analytics, bars, refresh
+from tidemark.sources import tables
 
 TABLES = ["silver/ohlcv", "gold/daily_ohlcv", "gold/rolling_metrics", "gold/portfolio_analytics"]
 
@@ -66,3 +71,38 @@ def test_incremental_gold_refresh_replaces_only_touched_rows(spark, scratch):
             assert r["rsi_14"] == before[k]["rsi_14"]
         else:
             assert r == before[k]
+
+
+def test_a_stopped_replacement_is_finished_later(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "t")
+    rows = spark.createDataFrame([("0700", 1), ("0700", 2), ("0005", 3)], "symbol string, n int")
+    tables.overwrite_partitions(rows, table, ["symbol"])
+
+    def stop_after_removal(df, path, partition_by):
+        shutil.rmtree(os.path.join(path, "symbol=0700"))  # made by this test
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "overwrite_partitions", stop_after_removal)
+        with pytest.raises(KeyboardInterrupt):
+            tables.replace_partitions(spark.read.schema(rows.schema).parquet(table).where("symbol = '0700'"), table, ["symbol"])
+    read = spark.read.schema(rows.schema)
+    assert read.parquet(table).count() == 1
+    for _ in range(2):
+        tables.finish_replacements(spark, table, ["symbol"])
+        assert sorted(map(tuple, read.parquet(table).select("symbol", "n").collect())) == [("0005", 3), ("0700", 1), ("0700", 2)]
+
+
+def test_daily_run_keeps_numeric_tickers_and_empty_sectors(spark, scratch):
+    root = data_dir("sf0.001")
+    copy = os.path.join(scratch, "tables")
+    symbols = {s: f"0{100 + i}" for i, s in enumerate(sorted(r.symbol for r in spark.read.parquet(f"{root}/universe.parquet").collect()))}
+    mapping = spark.createDataFrame(list(symbols.items()), "old string, new string").hint("broadcast")
+    profiles = spark.read.parquet(f"{root}/company_profiles.parquet").join(mapping, F.col("symbol") == F.col("old"))
+    profiles.withColumns({"symbol": F.col("new"), "sector": F.when(F.col("sector") == "Technology", "").otherwise(F.col("sector"))}).drop("old", "new").write.parquet(f"{copy}/company_profiles.parquet")
+    bodies = spark.read.parquet(f"{root}/bar_files.parquet").withColumn("s", F.split("path", "/")[3]).join(mapping, F.col("s") == F.col("old"))
+    bodies.select(F.replace("path", "old", "new").alias("path"), F.replace("body", "old", "new").alias("body"), "landed_at").write.parquet(f"{copy}/bar_files.parquet")
+    stored = refresh.medallion_daily_refresh(spark, copy)
+    direct = analytics.gold_portfolio_analytics(spark, copy)
+    assert dict(stored.dtypes)["symbol"] == "string" and stored.count() == direct.count() > 0
+    assert stored.drop("processed_at").exceptAll(direct.drop("processed_at")).isEmpty()

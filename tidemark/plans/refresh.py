@@ -8,7 +8,7 @@ The daily run writes the lake's tables below a lake folder:
     silver/dq_results         partitioned by table_name (append)
     gold/daily_ohlcv          partitioned by symbol, year (dynamic overwrite)
     gold/rolling_metrics      partitioned by symbol (dynamic overwrite)
-    gold/portfolio_analytics  partitioned by sector (full overwrite)
+    gold/portfolio_analytics  partitioned by sector_key, the sector (full overwrite)
     gold/reconciliation_summary  (append)
 
 Plain Parquet has no transactions: a partition overwrite is not atomic, so a
@@ -93,19 +93,16 @@ def replace_rows(spark: SparkSession, new_rows: DataFrame, path: str, partition_
                  starts: DataFrame) -> None:
     """Replaces the rows of touched symbols from their start date on; earlier rows stay.
 
-    The touched partitions are rebuilt from the kept stored rows plus the
-    new rows, staged in a fresh folder below the work root (a table cannot be
-    overwritten while it is being read), then swapped in by dynamic
-    partition overwrite.
+    The touched partitions are rebuilt from the kept stored rows plus the new
+    rows, and swapped in; a swap that stopped half-way is finished first.
     """
     if tables.table_exists(spark, path):
-        old = spark.read.parquet(path).join(starts, "symbol").where(F.col("trade_date") < F.col("_d0")).drop("_d0")
+        tables.finish_replacements(spark, path, partition_by)
+        old = spark.read.schema(new_rows.schema).parquet(path).join(starts, "symbol").where(F.col("trade_date") < F.col("_d0")).drop("_d0")
         merged = old.unionByName(new_rows.select(*old.columns))
     else:
         merged = new_rows
-    stage = new_run_folder(spark, "stage")
-    merged.write.mode("overwrite").parquet(stage)
-    tables.overwrite_partitions(spark.read.parquet(stage), path, partition_by)
+    tables.replace_partitions(merged, path, partition_by)
 
 
 def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = None, as_of: str = "2026-03-02",
@@ -123,7 +120,7 @@ def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = N
 
     silver = bars.silver_ohlcv_build(spark, root, clock)
     write_silver(silver, lake)
-    stored_silver = spark.read.parquet(silver_path)
+    stored_silver = spark.read.schema(schemas.SILVER_OHLCV).parquet(silver_path)
 
     dim_root = f"{lake}/silver/company_dim"
     history = companies.company_history_scd2(spark, root, clock)
@@ -146,18 +143,19 @@ def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = N
 
     daily = indicators.daily_bars(stored_silver, clock)
     tables.overwrite_partitions(daily, f"{lake}/gold/daily_ohlcv", ["symbol", "year"])
-    stored_daily = spark.read.parquet(f"{lake}/gold/daily_ohlcv")
+    stored_daily = spark.read.schema(schemas.GOLD_DAILY_OHLCV).parquet(f"{lake}/gold/daily_ohlcv")
     rolling = indicators.rolling_metrics(stored_daily, clock)
     tables.overwrite_partitions(rolling, f"{lake}/gold/rolling_metrics", ["symbol"])
     pf = portfolio.portfolio(stored_daily, current, clock)
-    tables.overwrite_all(pf, f"{lake}/gold/portfolio_analytics", ["sector"])
+    # Folder names can't tell an empty sector from none, so the sector is a stored column too.
+    tables.overwrite_all(pf.withColumn("sector_key", F.col("sector")), f"{lake}/gold/portfolio_analytics", ["sector_key"])
 
     raw_keys = audits.objects(spark, root).select(
         F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date")
     ).distinct()
     recon = reconcile.reconcile(raw_keys, stored_silver, stored_daily, clock)
     tables.append(recon, f"{lake}/gold/reconciliation_summary")
-    return spark.read.parquet(f"{lake}/gold/portfolio_analytics").select(*portfolio.PORTFOLIO_COLUMNS)
+    return spark.read.schema(schemas.GOLD_PORTFOLIO).parquet(f"{lake}/gold/portfolio_analytics").select(*portfolio.PORTFOLIO_COLUMNS)
 
 
 def refresh_gold_incremental(spark: SparkSession, root: str, lake: str, load_date: str = INCREMENTAL_LOAD,

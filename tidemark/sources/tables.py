@@ -13,6 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.session import new_run_folder
+
+# Inside a table's folder; readers skip names with an underscore.
+REPLACEMENTS = "_replacements"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -71,6 +76,46 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def _note(spark: SparkSession, path: str, text: str = "") -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replaces the partitions present in ``df``, which may read the table itself; safe to stop at any time.
+
+    The rows are first written to a fresh folder, and the table notes it.
+    Only then are partitions swapped.  If that stops half-way, with old files
+    gone and new ones missing, :func:`finish_replacements` swaps them again.
+    """
+    spark = df.sparkSession
+    stage = new_run_folder(spark, "stage")
+    df.write.parquet(stage)
+    note = f"{path}/{REPLACEMENTS}/{stage.rsplit('/', 1)[-1]}"
+    _note(spark, f"{note}.staged", stage)
+    overwrite_partitions(spark.read.schema(df.schema).parquet(stage), path, partition_by)
+    _note(spark, f"{note}.done")
+
+
+def finish_replacements(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Finishes replacements of a table that were stopped, oldest first.  Call it before reading the table to change it."""
+    folder = f"{path}/{REPLACEMENTS}"
+    if not table_exists(spark, folder):
+        return
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    names = sorted((f.getModificationTime(), f.getPath().getName()) for f in files)
+    done = {name.removesuffix(".done") for _, name in names if name.endswith(".done")}
+    for _, name in names:
+        note = name.removesuffix(".staged")
+        if name.endswith(".staged") and note not in done:
+            stage = spark.read.text(f"{folder}/{name}").first()[0]
+            overwrite_partitions(spark.read.parquet(stage), path, partition_by)
+            _note(spark, f"{folder}/{note}.done")
+
+
 def overwrite_all(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replaces the whole table, so no stale partition survives."""
     w = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
