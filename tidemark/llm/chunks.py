@@ -12,10 +12,6 @@ import re
 from collections.abc import Callable, Iterable
 from itertools import chain
 
-#: Chunks kept per Python worker, about 60 MB.  Beyond them the worker starts anew.
-KEPT_CHUNKS = 300_000
-#: Characters split at once; a longer text is split alone.
-CHARACTERS_AT_ONCE = 1_000_000
 
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -39,18 +35,20 @@ class ChunkEncoder:
 
     ``encode`` takes different chunks and returns the bytes of each one's ids.
     Its second argument tells whether the chunks, joined to one text, would
-    keep their ids: true for those with a leading space.
+    keep their ids: true for those with a leading space.  Beyond ``kept``
+    chunks, 200 bytes each, the encoder starts anew.  Texts are split in lots
+    of ``at_once`` characters, a longer one alone.
     """
 
-    def __init__(self, encode: Callable[[list[str], bool], Iterable[bytes]], kept: int = KEPT_CHUNKS):
-        self._encode, self._kept = encode, kept
+    def __init__(self, encode: Callable[[list[str], bool], Iterable[bytes]], kept: int = 300_000, at_once: int = 1_000_000):
+        self._encode, self._kept, self._at_once = encode, kept, at_once
         self._first: dict[str, bytes] = {}  # chunks that begin a text
         self._later: dict[str, bytes] = {}  # chunks after a space
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         out, at, size = [], 0, 0
         for i, text in enumerate(texts):
-            if size + len(text) > CHARACTERS_AT_ONCE and i > at:
+            if size + len(text) > self._at_once and i > at:
                 out += self._some(texts[at:i])
                 at, size = i, 0
             size += len(text)
@@ -61,11 +59,9 @@ class ChunkEncoder:
             self._first.clear()
             self._later.clear()
         split = [split_chunks(t) for t in texts]
-        first = list({s[0] for s in split} - self._first.keys())
-        later = set()
-        for s in split:
-            later.update(s[1:])
-        later = list(later - self._later.keys())
+        starts = [s.pop(0) for s in split]
+        first = list(set(starts) - self._first.keys())
+        later = list(set().union(*split) - self._later.keys())
         self._first.update(zip(first, self._encode(first, False)))
         self._later.update(zip(later, self._encode([" " + c for c in later], True)))
-        return [b"".join(chain((self._first[s[0]],), map(self._later.__getitem__, s[1:]))) for s in split]
+        return [b"".join(chain((self._first[start],), map(self._later.__getitem__, s))) for start, s in zip(starts, split)]

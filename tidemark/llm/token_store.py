@@ -51,7 +51,7 @@ def _encoder(definition: bytes) -> ChunkEncoder:
         joined = ids.tobytes()
         return [joined[start:end] for start, end in zip([0, *ends], ends)]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, kept=900_000)
 
 
 def token_ids(spark: SparkSession, text_column: str, tokenizer_file: str, end_id: int | None) -> Column:
