@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql.types import DateType, TimestampType
 
 from tests.conftest import data_dir
-from tidemark.plans import analytics, audits, bars, companies, quality, refresh, ticks
+from tidemark.plans import analytics, audits, bars, companies, ingest, quality, refresh, ticks
 from tidemark.plans import expected_sql as ref
 
-TABLES = ["bar_files", "universe", "company_profiles", "ticks", "tick_messages"]
+TABLES = ["bar_files", "unadjusted_bar_files", "universe", "company_profiles", "ticks", "tick_messages"]
 
 CASES = {
     "bar_file_scan": (bars.bar_file_scan, ref.BAR_FILE_SCAN_SQL, ["path"]),
@@ -68,6 +68,13 @@ CASES = {
     "dq_trend": (quality.dq_trend, ref.DQ_TREND_SQL, ["run_date", "check_name"]),
     "reconciliation_trend": (quality.reconciliation_trend, ref.RECONCILIATION_TREND_SQL, ["run_date", "dataset"]),
     "gold_incremental_refresh": (refresh.gold_incremental_refresh, ref.GOLD_INCREMENTAL_REFRESH_SQL, ["symbol", "trade_date"]),
+    "bar_corporate_actions": (bars.bar_corporate_actions, ref.BAR_CORPORATE_ACTIONS_SQL, ["symbol", "trade_date"]),
+    "adjusted_bar_history": (bars.adjusted_bar_history, ref.ADJUSTED_BAR_HISTORY_SQL, ["symbol", "trade_date"]),
+    "rsi_signal_backtest": (bars.rsi_signal_backtest, ref.RSI_SIGNAL_BACKTEST_SQL, ["symbol", "entry_date"]),
+    "gold_version_diff": (refresh.gold_version_diff, ref.GOLD_VERSION_DIFF_SQL, ["symbol", "trade_date"]),
+    "tick_publish_rejects": (ticks.tick_publish_rejects, ref.TICK_PUBLISH_REJECTS_SQL, ["date", "reason"]),
+    "daily_run_report": (quality.daily_run_report, ref.DAILY_RUN_REPORT_SQL, ["run_timestamp"]),
+    "watchlist_ingest_run": (ingest.watchlist_ingest_run, ref.WATCHLIST_INGEST_RUN_SQL, ["symbol"]),
 }
 
 

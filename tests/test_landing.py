@@ -86,7 +86,8 @@ def test_quarantine_store_and_profile_landing(spark, scratch):
 
 
 def test_publish_ticks_to_files_and_count_rejects(spark, scratch):
-    from tidemark.plans.ticks import decoded_messages, publish_payloads, rejected_count
+    from tidemark.operators import ticks as ticks_ops
+    from tidemark.plans.ticks import decoded_messages, publish_payloads
 
     ticks = spark.createDataFrame(
         [("AAA", dt.datetime(2024, 1, 15, 14, 30), 100.0, 99.5, 100.5, 300, "NYSE", "REGULAR"),
@@ -95,7 +96,8 @@ def test_publish_ticks_to_files_and_count_rejects(spark, scratch):
         "symbol string, event_timestamp timestamp, price double, bid double, ask double, volume bigint, "
         "exchange string, trade_condition string",
     )
-    assert rejected_count(ticks).first()["rejected"] == 2
+    rejects = rows_of(ticks_ops.publish_rejects(ticks), ["reason"])
+    assert [(r["reason"], r["ticks"], r["day_rejected"]) for r in rejects] == [("null_volume", 1, 2), ("unknown_trade_condition", 1, 2)]
     target = os.path.join(scratch, "topic")
     landing.publish_ticks(publish_payloads(ticks), target)
     records = spark.read.parquet(target).selectExpr(

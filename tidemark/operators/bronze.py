@@ -13,8 +13,8 @@ from tidemark.operators.calendar import missing_from_schedule
 PARSED_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "ingested_at"]
 
 
-def landing_latest(objects: DataFrame) -> DataFrame:
-    """One object per (symbol, trade day) from its paths: the latest load wins.
+def latest_objects(objects: DataFrame) -> DataFrame:
+    """One object per (symbol, trade day) from its paths, the latest load's, with the number of its ``loads``.
 
     ``objects`` carries ``path_symbol``, ``file_date`` and ``load_date``
     (see :func:`with_path_keys`).  Deterministic whatever the order in which
@@ -26,7 +26,12 @@ def landing_latest(objects: DataFrame) -> DataFrame:
         "loads": F.count(F.lit(1)).over(w),
         "_rn": F.row_number().over(w.orderBy(F.col("load_date").desc_nulls_last(), F.col("path").desc())),
     }).where("_rn = 1")
-    return ranked.select(
+    return ranked.drop("_rn")
+
+
+def landing_latest(objects: DataFrame) -> DataFrame:
+    """The landed zone: :func:`latest_objects` under their symbol and trade day."""
+    return latest_objects(objects).select(
         F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date"),
         "load_date", "landed_at", "body", "loads",
     )

@@ -58,6 +58,16 @@ def keep_latest(df: DataFrame, keys: list[str], order: list[Column]) -> DataFram
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def latest_valid_copy(known: Column | None = None) -> Column:
+    """Aggregate: the valid copy of a bar that :func:`latest_first` puts first, among rows where ``known`` holds.
+
+    Unlike :func:`keep_latest` it is one column of a ``groupBy``, so several
+    versions of a bar come from one pass over its copies.
+    """
+    ok = valid_bar() if known is None else valid_bar() & known
+    return F.max(F.when(ok, F.struct("ingested_at", "path", "open", "high", "low", "close", "volume")))
+
+
 def calendar_columns(df: DataFrame, date_col: str = "trade_date") -> DataFrame:
     return df.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
 
@@ -94,13 +104,12 @@ def silver_from_typed(typed: DataFrame, run_ts: _dt.datetime | str | None = None
     return out.select(*SILVER_COLUMNS)
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
-    """Every raw bar with the list of rules it breaks; valid rows have none.
+def broken_rules() -> Column:
+    """The rules that a typed raw bar breaks, in order; an empty array for a valid one.
 
-    Reasons, in order: corrupt, missing_symbol, bad_date, bad_close,
+    Reasons: corrupt, missing_symbol, bad_date, bad_close,
     non_positive_price, high_below_low.  Duplicates are not a reason.
     """
-    t = type_bars(parsed)
     rules = [
         ("corrupt", F.col("is_corrupt")),
         ("missing_symbol", F.col("symbol").isNull()),
@@ -109,8 +118,12 @@ def quarantine(parsed: DataFrame) -> DataFrame:
         ("non_positive_price", F.coalesce((F.col("open") <= 0) | (F.col("high") <= 0) | (F.col("low") <= 0), F.lit(False))),
         ("high_below_low", F.coalesce(F.col("high") < F.col("low"), F.lit(False))),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-    return t.select(
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+
+
+def quarantine(parsed: DataFrame) -> DataFrame:
+    """Every raw bar with the list of rules it breaks (see :func:`broken_rules`) and a validity flag."""
+    return type_bars(parsed).select(
         "path", "symbol", "trade_date", "open", "high", "low", "close", "volume", "ingested_at",
-        reasons.alias("reasons"),
+        broken_rules().alias("reasons"),
     ).withColumn("is_valid", F.size("reasons") == 0)

@@ -43,6 +43,36 @@ def clean_ticks(ticks: DataFrame, run_ts: _dt.datetime | str | None = None) -> D
     return kept.withColumn("processed_at", ts_lit(run_ts))
 
 
+def can_publish() -> Column:
+    """Whether a landed tick fits the topic's record: no NULL column and a known trade condition."""
+    ok = F.col("trade_condition").isin(*TRADE_CONDITIONS)
+    for c in TICK_COLUMNS:
+        ok = ok & F.col(c).isNotNull()
+    return F.coalesce(ok, F.lit(False))
+
+
+def publish_rejects(ticks: DataFrame) -> DataFrame:
+    """Per UTC date and reason, the landed ticks that :func:`can_publish` turns down.
+
+    A tick with several reasons counts under each, and once in
+    ``day_rejected``.  Ticks are first counted per date and set of reasons,
+    so only a few rows per date are shuffled.
+    """
+    condition = F.col("trade_condition")
+    optional = ["price", "bid", "ask", "volume", "exchange", "trade_condition"]
+    reasons = F.filter(F.array(
+        *[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in optional],
+        F.when(~condition.isin(*TRADE_CONDITIONS), F.lit("unknown_trade_condition")),
+    ), lambda r: r.isNotNull())
+    sets = ticks.where(~can_publish()).groupBy(F.to_date("event_timestamp").alias("date"), reasons.alias("reasons")).count()
+    day = F.sum("count").over(Window.partitionBy("date"))
+    return (
+        sets.withColumn("day_rejected", day)
+        .select("date", "day_rejected", "count", F.explode("reasons").alias("reason"))
+        .groupBy("date", "reason").agg(F.sum("count").alias("ticks"), F.first("day_rejected").alias("day_rejected"))
+    )
+
+
 def hourly_counts(ticks: DataFrame) -> DataFrame:
     """Ticks per symbol, UTC date and hour, every row counted."""
     ts = F.col("event_timestamp")

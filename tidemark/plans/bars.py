@@ -8,14 +8,16 @@ parameters, and returns a DataFrame.  Nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import RUN_TS
-from tidemark.operators import clean, indicators
+from tidemark.operators import adjust, backtest, clean, indicators
 from tidemark.session import use_utc
 from tidemark.sources import bar_files as bf
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, table_path
 
 
 def raw_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -73,5 +75,29 @@ def dq_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return clean.quarantine(parsed_bars(spark, root))
 
 
+def rsi_signal_backtest(spark: SparkSession, root: str, high: float = 70, low: float = 30) -> DataFrame:
+    """Every trade of buying oversold and selling overbought, with its return."""
+    rolling = gold_rolling_metrics(spark, root)
+    label = indicators.rsi_label(F.col("rsi_14"), high, low)
+    return backtest.signal_trades(rolling.select("symbol", "trade_date", "close", label.alias("signal")))
+
+
+def _with_actions(spark: SparkSession, root: str, *names: str) -> DataFrame:
+    """Typed raw bars of the named tables, with their dividends and splits."""
+    use_utc(spark)
+    raw = reduce(DataFrame.unionByName, [bf.read_bar_table(spark, table_path(root, n)) for n in names])
+    return clean.type_bars(bf.parse_bar_bodies(raw, more_numbers=adjust.ACTION_FIELDS))
+
+
+def bar_corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Dividends and splits per symbol and date, from adjusted and as-traded bars alike."""
+    return adjust.corporate_actions(_with_actions(spark, root, "bar_files", "unadjusted_bar_files"))
+
+
+def adjusted_bar_history(spark: SparkSession, root: str) -> DataFrame:
+    """As-traded bars adjusted for the splits and dividends after them."""
+    return adjust.adjusted_history(_with_actions(spark, root, "unadjusted_bar_files"))
+
+
 def universe(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "universe")

@@ -107,3 +107,10 @@ def sector_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import sector_model
 
     return sector_model.holdout_accuracy(raw_profiles(spark, root))
+
+
+def sector_label_review(spark: SparkSession, root: str) -> DataFrame:
+    """Companies' recorded sectors against those their business summaries speak for."""
+    from tidemark.operators import sector_review
+
+    return sector_review.review_labels(read_table(spark, root, "company_directory"))

@@ -677,3 +677,153 @@ FROM (
                                 ingested_at DESC NULLS LAST, snapshot_date DESC NULLS LAST) AS rn
   FROM company_profiles
 ) WHERE rn = 1"""
+
+
+def _action_value(field: str) -> str:
+    v = f"""json_extract(j, '$."' || list_filter(ks, lambda k: replace(lower(k), ' ', '_') = '{field}')[1] || '"')"""
+    return f"""CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+           OR regexp_full_match(json_extract_string({v}, '$'), '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+         THEN TRY_CAST(trim(json_extract_string({v}, '$')) AS DOUBLE) END AS {field}"""
+
+
+def _with_actions(source: str) -> str:
+    """Typed raw bars of ``source`` with their dividends and splits, and the actions found in them."""
+    typed = (
+        TYPED_BARS.replace("FROM bar_files\n)", f"FROM {source}\n)")
+        .replace("SELECT path, body, landed_at, ok,", f"SELECT path, body, landed_at, ok,\n    {_action_value('dividends')},\n    {_action_value('stock_splits')},")
+        .replace("NOT ok AS is_corrupt", "dividends, stock_splits, NOT ok AS is_corrupt")
+        .replace("volume, is_corrupt,", "volume, dividends, stock_splits, is_corrupt,")
+    )
+
+    def latest(field: str) -> str:
+        return f"""
+{field}_latest AS (
+  SELECT symbol, trade_date, {field} FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY ingested_at DESC NULLS LAST, path DESC) AS rn
+    FROM typed_bars WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND {field} >= 0 AND isfinite({field})
+  ) WHERE rn = 1
+)"""
+
+    return typed + "," + latest("dividends") + "," + latest("stock_splits") + """,
+actions AS (
+  SELECT symbol, trade_date, CASE WHEN dividends > 0 THEN dividends END AS dividend,
+         CASE WHEN stock_splits NOT IN (0, 1) THEN stock_splits END AS split_ratio
+  FROM dividends_latest FULL JOIN stock_splits_latest USING (symbol, trade_date)
+  WHERE dividends > 0 OR stock_splits NOT IN (0, 1)
+)"""
+
+
+BAR_CORPORATE_ACTIONS_SQL = "WITH " + _with_actions(
+    "(SELECT * FROM bar_files UNION ALL BY NAME SELECT * FROM unadjusted_bar_files)") + "\nSELECT * FROM actions"
+
+ADJUSTED_BAR_HISTORY_SQL = "WITH " + _with_actions("unadjusted_bar_files") + "," + _silver_from("typed_bars") + """,
+factors AS (
+  SELECT a.symbol, a.trade_date AS action_date, coalesce(a.split_ratio, 1) AS split,
+    CASE WHEN a.dividend < b.close THEN 1 - a.dividend / b.close ELSE 1 END / coalesce(a.split_ratio, 1) AS price
+  FROM actions a ASOF LEFT JOIN silver b ON a.symbol = b.symbol AND a.trade_date > b.trade_date
+),
+adjusted AS (
+  SELECT s.symbol, s.trade_date, s.close AS traded_close, s.open, s.high, s.low, s.volume,
+    coalesce(product(f.price), 1) AS p, coalesce(product(f.split), 1) AS v
+  FROM silver s LEFT JOIN factors f ON f.symbol = s.symbol AND f.action_date > s.trade_date
+  GROUP BY ALL
+)
+SELECT symbol, trade_date, open * p AS open, high * p AS high, low * p AS low, traded_close * p AS close,
+  volume * v AS volume, traded_close,
+  traded_close * p / lag(traded_close * p) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS daily_return
+FROM adjusted"""
+
+TICK_PUBLISH_REJECTS_SQL = """
+WITH rejected AS (
+  SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS date, list_filter([
+    CASE WHEN price IS NULL THEN 'null_price' END, CASE WHEN bid IS NULL THEN 'null_bid' END,
+    CASE WHEN ask IS NULL THEN 'null_ask' END, CASE WHEN volume IS NULL THEN 'null_volume' END,
+    CASE WHEN exchange IS NULL THEN 'null_exchange' END, CASE WHEN trade_condition IS NULL THEN 'null_trade_condition' END,
+    CASE WHEN trade_condition NOT IN ('REGULAR', 'EXTENDED_HOURS', 'AFTER_HOURS', 'PRE_MARKET') THEN 'unknown_trade_condition' END
+  ], lambda r: r IS NOT NULL) AS reasons
+  FROM ticks
+),
+days AS (SELECT date, count(*) AS day_rejected FROM rejected WHERE len(reasons) > 0 GROUP BY date)
+SELECT date, reason, count(*) AS ticks, any_value(day_rejected) AS day_rejected
+FROM (SELECT date, unnest(reasons) AS reason FROM rejected) JOIN days USING (date)
+GROUP BY date, reason"""
+
+# Follows each symbol row by row, carrying whether a trade is open.
+RSI_SIGNAL_BACKTEST_SQL = "WITH RECURSIVE " + ROLLING + """,
+signals AS MATERIALIZED (
+  SELECT symbol, trade_date, close, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS n,
+    CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold' ELSE 'neutral' END AS signal
+  FROM rolling
+),
+followed AS (
+  SELECT symbol, n, trade_date, close, signal, signal = 'oversold' AS held, CAST(signal = 'oversold' AS INTEGER) AS trade, false AS sold
+  FROM signals WHERE n = 15
+  UNION ALL
+  SELECT s.symbol, s.n, s.trade_date, s.close, s.signal,
+    CASE WHEN f.held AND NOT f.sold THEN true ELSE s.signal = 'oversold' END,
+    f.trade + CASE WHEN (f.held AND NOT f.sold) OR s.signal <> 'oversold' THEN 0 ELSE 1 END,
+    f.held AND NOT f.sold AND s.signal = 'overbought'
+  FROM followed f JOIN signals s ON s.symbol = f.symbol AND s.n = f.n + 1
+)
+SELECT symbol, min(trade_date) AS entry_date, arg_min(close, n) AS entry_close, max(trade_date) AS exit_date,
+  arg_max(close, n) AS exit_close, count(*) - 1 AS bars_held, arg_max(close, n) / arg_min(close, n) - 1 AS trade_return,
+  min(close) / arg_min(close, n) - 1 AS worst_return, NOT bool_or(sold) AS is_open
+FROM followed WHERE held GROUP BY symbol, trade"""
+
+
+def _gold_at(time: str) -> str:
+    source = f"(SELECT * FROM bar_files WHERE timezone('UTC', landed_at) <= TIMESTAMP '{time}')"
+    return "(WITH " + DAILY.replace("FROM bar_files\n)", f"FROM {source}\n)") + "\nSELECT * FROM daily)"
+
+
+GOLD_VERSION_DIFF_SQL = f"""
+WITH old AS {_gold_at('2026-02-20 23:59:59')}, new AS {_gold_at('2026-02-27 23:59:59')},
+compared AS (
+  SELECT n.symbol, n.trade_date, o.symbol IS NULL AS added, o.close AS old_close, n.close AS new_close,
+    o.daily_return AS old_return, n.daily_return AS new_return,
+    list_filter([
+      CASE WHEN o.open IS DISTINCT FROM n.open THEN 'open' END, CASE WHEN o.high IS DISTINCT FROM n.high THEN 'high' END,
+      CASE WHEN o.low IS DISTINCT FROM n.low THEN 'low' END, CASE WHEN o.close IS DISTINCT FROM n.close THEN 'close' END,
+      CASE WHEN o.volume IS DISTINCT FROM n.volume THEN 'volume' END,
+      CASE WHEN o.daily_return IS DISTINCT FROM n.daily_return THEN 'daily_return' END
+    ], lambda c: c IS NOT NULL) AS differing
+  FROM new n LEFT JOIN old o ON o.symbol = n.symbol AND o.trade_date = n.trade_date
+)
+SELECT symbol, trade_date, CASE WHEN added THEN 'added' ELSE 'revised' END AS change,
+  CASE WHEN added THEN []::VARCHAR[] ELSE differing END AS changed_columns, old_close, new_close, old_return, new_return
+FROM compared WHERE added OR len(differing) > 0"""
+
+DAILY_RUN_REPORT_SQL = f"""
+WITH checks AS ({DQ_SUITE_SILVER_SQL}), recon AS ({RECONCILIATION_RUN_SQL}),
+checked AS ({DQ_QUARANTINE_SQL}), lost AS ({RECON_STRICT_SQL}),
+counts AS (SELECT * FROM recon WHERE dataset = 'ohlcv')
+SELECT {RUN_TS} AS run_timestamp, bronze_count, silver_count, gold_count,
+  (SELECT count(*) FROM checked WHERE NOT is_valid) AS quarantined, (SELECT count(*) FROM lost) AS lost_keys,
+  (SELECT count(*) FROM checks WHERE status = 'PASS') AS checks_passed,
+  (SELECT count(*) FROM checks WHERE status <> 'PASS') AS checks_failed,
+  (SELECT coalesce(list(check_name ORDER BY check_name), []) FROM checks WHERE status <> 'PASS') AS failed_checks,
+  (SELECT CASE WHEN bool_or(status = 'FAIL') THEN 'FAIL' WHEN bool_or(status = 'WARN') THEN 'WARN' ELSE 'PASS' END FROM recon) AS recon_status,
+  CASE WHEN bronze_count > 0 AND bronze_count = silver_count AND silver_count = gold_count THEN 'PASS' ELSE 'FAIL' END AS strict_status
+FROM counts"""
+
+WATCHLIST_INGEST_RUN_SQL = f"""
+WITH checked AS ({DQ_QUARANTINE_SQL}),
+profiles AS ({COMPANY_PROFILE_LANDING_SQL.replace("FROM company_profiles", "FROM (SELECT * FROM company_profiles WHERE snapshot_date <= '2026-03-02')")}),
+landed AS (
+  SELECT * FROM (
+    SELECT path, path_symbol, file_date, row_number() OVER (PARTITION BY path_symbol, file_date ORDER BY load_date DESC, path DESC) AS rn
+    FROM (SELECT path, {PATH_KEYS} FROM bar_files) WHERE load_date <= DATE '2026-03-02'
+  ) WHERE rn = 1 AND file_date >= DATE '2026-03-02' - 365 AND file_date < DATE '2026-03-02'
+),
+bars AS (
+  SELECT path_symbol AS symbol, count(*) AS n, min(file_date) AS first_date, max(file_date) AS last_date,
+    count(*) FILTER (WHERE path IN (SELECT path FROM checked WHERE NOT is_valid)) AS bad
+  FROM landed GROUP BY path_symbol
+)
+SELECT u.symbol,
+  CASE WHEN b.symbol IS NOT NULL AND p.symbol IS NOT NULL THEN 'complete'
+       WHEN b.symbol IS NULL AND p.symbol IS NULL THEN 'failed' ELSE 'partial' END AS status,
+  coalesce(b.n, 0) AS bars_landed, b.first_date, b.last_date, coalesce(b.bad, 0) AS bars_quarantined,
+  TRY_CAST(p.ingested_at AS TIMESTAMP) AS profile_ingested_at
+FROM universe u LEFT JOIN bars b ON b.symbol = u.symbol LEFT JOIN profiles p ON p.symbol = u.symbol
+WHERE u.added_on <= DATE '2026-03-02' AND (u.removed_on IS NULL OR u.removed_on > DATE '2026-03-02')"""

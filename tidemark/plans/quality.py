@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import RUN_TS
-from tidemark.operators import clean, indicators, quality, reconcile
+from tidemark.operators import clean, indicators, quality, reconcile, run_report
 from tidemark.plans import audits, bars
+from tidemark.session import new_run_folder
 
 AS_OF = "2026-03-02"
 
@@ -41,6 +42,26 @@ def recon_strict(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.strict_missing(_raw_keys(spark, root), silver, gold)
 
 
+def daily_run_report(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts=RUN_TS) -> DataFrame:
+    """One row on a run over all raw bars: counts, losses, checks and verdicts.
+
+    Silver and Gold are written once to a run folder and counted from there.
+    """
+    run = new_run_folder(spark, "run-report")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
+    silver = stored(bars.silver_ohlcv_build(spark, root, run_ts), "silver")
+    gold = stored(indicators.daily_bars(silver, run_ts), "gold")
+    keys = _raw_keys(spark, root)
+    return run_report.run_report(
+        quality.suite(silver, as_of, run_ts), reconcile.reconcile(keys, silver, gold, run_ts),
+        bars.dq_quarantine(spark, root), reconcile.strict_missing(keys, silver, gold), run_ts,
+    )
+
+
 def _replay_inputs(spark: SparkSession, root: str):
     objs = audits.objects(spark, root)
     runs = quality.monthly_runs(objs.where(F.col("load_date").isNotNull()).select("load_date"))

@@ -10,6 +10,7 @@ The daily run writes the lake's tables below a lake folder:
     gold/rolling_metrics      partitioned by symbol (dynamic overwrite)
     gold/portfolio_analytics  partitioned by sector_key, the sector (full overwrite)
     gold/reconciliation_summary  (append)
+    gold/run_reports          one row per run, for its operator (append)
 
 Plain Parquet has no transactions: a partition overwrite is not atomic, so a
 failed run is repaired by running it again on the same input.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import RUN_TS
 from tidemark import schemas
 from tidemark.functions.columns import date_lit, ts_lit
-from tidemark.operators import clean, indicators, portfolio, quality, reconcile, scd2
+from tidemark.operators import clean, indicators, portfolio, quality, reconcile, run_report, scd2, versions
 from tidemark.plans import audits, bars, companies
 from tidemark.session import new_run_folder, run_clock, use_utc
 from tidemark.sources import bar_files as bf
@@ -42,6 +43,13 @@ def bars_as_of_load(spark: SparkSession, root: str, as_of: str = AS_OF_LOAD, run
     return clean.silver_bars(parsed, run_ts)
 
 
+def gold_version_diff(spark: SparkSession, root: str, from_ts: str = "2026-02-20 23:59:59",
+                      to_ts: str = "2026-02-27 23:59:59") -> DataFrame:
+    """Gold daily bars added or revised between two past times."""
+    raw = bars.raw_bars(spark, root).where(F.col("landed_at") <= ts_lit(to_ts))
+    return versions.gold_changes(clean.type_bars(bf.parse_bar_bodies(raw)), F.col("landed_at") <= ts_lit(from_ts))
+
+
 def _loaded_by(spark: SparkSession, root: str, load_date) -> DataFrame:
     """Parsed raw bars whose path load date is on or before ``load_date``."""
     raw = bf.with_path_keys(bars.raw_bars(spark, root)).where(F.col("load_date") <= date_lit(load_date))
@@ -133,7 +141,7 @@ def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = N
     publish_history(spark, history, dim_root)
     current = scd2.current_versions(read_history(spark, dim_root))
 
-    results = quality.suite(stored_silver, as_of, clock)
+    results = quality.suite(stored_silver, as_of, clock).cache()
     tables.append(results, f"{lake}/silver/dq_results", ["table_name"])
 
     if gate:
@@ -153,8 +161,10 @@ def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = N
     raw_keys = audits.objects(spark, root).select(
         F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date")
     ).distinct()
-    recon = reconcile.reconcile(raw_keys, stored_silver, stored_daily, clock)
+    recon = reconcile.reconcile(raw_keys, stored_silver, stored_daily, clock).cache()
     tables.append(recon, f"{lake}/gold/reconciliation_summary")
+    missing = reconcile.strict_missing(raw_keys, stored_silver, stored_daily)
+    tables.append(run_report.run_report(results, recon, bars.dq_quarantine(spark, root), missing, clock), f"{lake}/gold/run_reports")
     return spark.read.schema(schemas.GOLD_PORTFOLIO).parquet(f"{lake}/gold/portfolio_analytics").select(*portfolio.PORTFOLIO_COLUMNS)
 
 

@@ -100,10 +100,7 @@ def tick_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def publishable(ticks: DataFrame) -> DataFrame:
     """Ticks that can be encoded: no NULL column and a known trade condition."""
-    ok = F.lit(True)
-    for c in tk.TICK_COLUMNS:
-        ok = ok & F.col(c).isNotNull()
-    return ticks.where(ok & F.col("trade_condition").isin(*avro.TRADE_CONDITIONS))
+    return ticks.where(tk.can_publish())
 
 
 def publish_payloads(ticks: DataFrame) -> DataFrame:
@@ -116,15 +113,11 @@ def publish_payloads(ticks: DataFrame) -> DataFrame:
     )
 
 
-def rejected_count(ticks: DataFrame) -> DataFrame:
-    """How many ticks could not be published."""
-    ok = F.lit(True)
-    for c in tk.TICK_COLUMNS:
-        ok = ok & F.col(c).isNotNull()
-    ok = ok & F.col("trade_condition").isin(*avro.TRADE_CONDITIONS)
-    return ticks.agg(F.count_if(~F.coalesce(ok, F.lit(False))).alias("rejected"))
-
-
 def tick_publish(spark: SparkSession, root: str) -> DataFrame:
     """Landed ticks encoded as topic records keyed by symbol."""
     return publish_payloads(raw_ticks(spark, root))
+
+
+def tick_publish_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Landed ticks that cannot be published, per day and reason."""
+    return tk.publish_rejects(raw_ticks(spark, root))

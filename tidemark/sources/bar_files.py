@@ -89,9 +89,11 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_element_at(matches, F.lit(1))
 
 
-def parse_bar_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+def parse_bar_bodies(df: DataFrame, body: str = "body", more_numbers: tuple[str, ...] = ()) -> DataFrame:
     """Typed raw columns from bar bodies, plus ``is_corrupt``.
 
+    ``more_numbers`` names further fields to read the way prices are.
+
     symbol, date and ingested_at are JSON strings as written; prices are
     DOUBLE from a JSON number or a numeric string (NaN gives NULL); volume is
     BIGINT from a JSON number truncated toward zero.  A body that is not one
@@ -99,19 +101,20 @@ def parse_bar_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     body in brackets makes two concatenated objects, or trailing text after
     an object, fail to parse instead of being silently cut.
     """
+    fields = [*BAR_FIELDS, *more_numbers]
     staged = body_objects(spread(df), body)
-    raw = {name: _field(F.col("_obj"), name) for name in BAR_FIELDS}
+    raw = {name: _field(F.col("_obj"), name) for name in fields}
     staged = staged.withColumns({f"_v_{n}": c for n, c in raw.items()})
-    staged = staged.withColumns({f"_k_{n}": variant_kind(F.col(f"_v_{n}")) for n in BAR_FIELDS})
+    staged = staged.withColumns({f"_k_{n}": variant_kind(F.col(f"_v_{n}")) for n in fields})
     parsed = {}
     for n in STRING_FIELDS:
         parsed[n] = json_string(F.col(f"_v_{n}"), F.col(f"_k_{n}"))
-    for n in PRICE_FIELDS:
+    for n in [*PRICE_FIELDS, *more_numbers]:
         parsed[n] = json_number_as_double(F.col(f"_v_{n}"), F.col(f"_k_{n}"))
     parsed["volume"] = json_number_as_long(F.col("_v_volume"), F.col("_k_volume"))
     parsed["is_corrupt"] = F.col("_obj").isNull()
     out = staged.withColumns(parsed)
-    return out.drop("_obj", *[f"_v_{n}" for n in BAR_FIELDS], *[f"_k_{n}" for n in BAR_FIELDS])
+    return out.drop("_obj", *[f"_v_{n}" for n in fields], *[f"_k_{n}" for n in fields])
 
 
 def bar_file_scan(bar_files: DataFrame) -> DataFrame:
