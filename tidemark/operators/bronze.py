@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit
 from tidemark.operators.calendar import missing_from_schedule
+from tidemark.sources.tables import saved
 
 PARSED_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume", "ingested_at"]
 
@@ -64,14 +65,14 @@ def ingest_run_summary(objects: DataFrame, universe: DataFrame) -> DataFrame:
     """Per load: files landed, expected watch-list symbols missing, unlisted symbols landed.
 
     One symbol's missing file does not affect the others: each load is
-    summarised from the files it has.  Everything is derived from one
+    summarised from the files it has.  Everything is derived from one stored
     aggregate of files per (load, symbol), so the raw zone is scanned once;
     missing symbols are found by :func:`missing_from_schedule`, without
     pairing every symbol with every load.
     """
-    pairs = objects.where(F.col("load_date").isNotNull()).groupBy(
+    pairs = saved(objects.where(F.col("load_date").isNotNull()).groupBy(
         "load_date", F.col("path_symbol").alias("symbol")
-    ).agg(F.count(F.lit(1)).alias("_files"))
+    ).agg(F.count(F.lit(1)).alias("_files")), "landed-files")
     per_load = pairs.groupBy("load_date").agg(
         F.sum("_files").cast("bigint").alias("files"),
         F.count("symbol").alias("symbols_landed"),

@@ -6,9 +6,9 @@ sum xy.  With dates as rows and symbols as columns, a mask matrix M (1 where
 a return exists) and a value matrix X (0 where it does not), all six are
 matrix products: M'M, X'M, M'X, (X*X)'M, M'(X*X) and X'X.
 
-Symbols are hashed into blocks; every pair of blocks (i <= j) is one Spark
-group that receives the rows of both blocks and multiplies the two dense
-blocks with numpy.  No per-date pairs of symbols are formed, and the work
+Symbols are hashed into blocks; every pair of blocks (i <= j) and quarter of
+the year is one Spark group that receives the rows of both blocks and
+multiplies the two dense blocks with numpy.  Spark then adds up the quarters.  No per-date pairs of symbols are formed, and the work
 per task is bounded by the block size, whatever the number of symbols.
 Each row is routed to one group per block, so shuffle volume grows with the
 number of blocks; larger blocks trade task memory for less shuffle.
@@ -20,46 +20,29 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_package
 
-OUT_SCHEMA = "symbol_a string, symbol_b string, overlap long, corr double"
+SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+OUT_SCHEMA = "symbol_a string, symbol_b string, " + ", ".join(f"{c} double" for c in SUMS)
 
 
-def _pair_stats(pdf: pd.DataFrame, min_overlap: int) -> pd.DataFrame:
+def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The six sums of every symbol pair of two blocks over one date range."""
     bi, bj = int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
     wide = pdf.pivot_table(index="trade_date", columns="symbol", values="r", aggfunc="first")
     blocks = pdf.drop_duplicates("symbol").set_index("symbol")["block"]
-    wide = wide - wide.mean(axis=0)  # a shift per symbol leaves every correlation unchanged
     cols_a = [s for s in wide.columns if blocks[s] == bi]
     cols_b = [s for s in wide.columns if blocks[s] == bj]
     xa, xb = wide[cols_a].to_numpy(), wide[cols_b].to_numpy()
-    ma, mb = ~np.isnan(xa), ~np.isnan(xb)
-    xa, xb = np.where(ma, xa, 0.0), np.where(mb, xb, 0.0)
-    ma, mb = ma.astype(float), mb.astype(float)
-    n = ma.T @ mb
-    sx, sy = xa.T @ mb, ma.T @ xb
-    sxx, syy = (xa * xa).T @ mb, ma.T @ (xb * xb)
-    sxy = xa.T @ xb
-    vx, vy = n * sxx - sx * sx, n * syy - sy * sy
-    cov = n * sxy - sx * sy
-    with np.errstate(invalid="ignore", divide="ignore"):
-        corr = cov / np.sqrt(vx * vy)
-    const = (vx <= 1e-12 * np.maximum(n * sxx, 1e-300)) | (vy <= 1e-12 * np.maximum(n * syy, 1e-300))
-    corr = np.where(const, np.nan, np.clip(corr, -1.0, 1.0))
-    ia, ib = np.nonzero(n >= min_overlap)
-    a = np.asarray(cols_a, dtype=object)[ia]
-    b = np.asarray(cols_b, dtype=object)[ib]
-    keep = a < b if bi == bj else a != b
-    lo = np.where(a < b, a, b)[keep]
-    hi = np.where(a < b, b, a)[keep]
-    return pd.DataFrame({
-        "symbol_a": lo, "symbol_b": hi,
-        "overlap": n[ia, ib][keep].astype("int64"),
-        "corr": corr[ia, ib][keep],
-    })
+    ma, mb = (~np.isnan(xa)).astype(float), (~np.isnan(xb)).astype(float)
+    xa, xb = np.nan_to_num(xa), np.nan_to_num(xb)
+    sums = [ma.T @ mb, xa.T @ mb, ma.T @ xb, (xa * xa).T @ mb, ma.T @ (xb * xb), xa.T @ xb]
+    a, b = np.asarray(cols_a, dtype=object), np.asarray(cols_b, dtype=object)
+    ia, ib = np.nonzero((sums[0] > 0) & ((a[:, None] < b) if bi == bj else True))
+    return pd.DataFrame({"symbol_a": a[ia], "symbol_b": b[ib]} | {name: s[ia, ib] for name, s in zip(SUMS, sums)})
 
 
 def return_correlation(returns: DataFrame, min_overlap: int = 60, blocks: int | None = None,
@@ -69,20 +52,34 @@ def return_correlation(returns: DataFrame, min_overlap: int = 60, blocks: int |
     ``returns`` has ``symbol``, ``trade_date`` and ``daily_return``; NULL
     returns are ignored.  ``blocks`` defaults to the number of distinct
     symbols divided by ``block_size`` (one small aggregate is run to count
-    them).
+    them).  Each quarter of the history is multiplied by a task of its own.
     """
     ship_package(returns.sparkSession)
+    # A shift per symbol leaves every correlation unchanged and keeps the sums exact.
+    mean = F.avg("daily_return").over(Window.partitionBy("symbol"))
     r = returns.where(F.col("daily_return").isNotNull()).select(
-        "symbol", "trade_date", F.col("daily_return").alias("r")
+        "symbol", "trade_date", (F.col("daily_return") - mean).alias("r"), F.trunc("trade_date", "quarter").alias("quarter")
     )
     if blocks is None:
-        n_symbols = r.select(F.approx_count_distinct("symbol")).first()[0] or 0
+        n_symbols = returns.select(F.approx_count_distinct("symbol")).first()[0] or 0
         blocks = max(1, math.ceil(n_symbols / block_size))
     b = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
     routed = r.withColumn("block", b).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     routed = routed.withColumns({
         "bi": F.least("block", "other"), "bj": F.greatest("block", "other"),
     }).drop("other")
-    return routed.groupBy("bi", "bj").applyInPandas(
-        lambda pdf: _pair_stats(pdf, min_overlap), schema=OUT_SCHEMA
+    parts = routed.groupBy("bi", "bj", "quarter").applyInPandas(_pair_sums, schema=OUT_SCHEMA)
+    low, high = F.least("symbol_a", "symbol_b"), F.greatest("symbol_a", "symbol_b")
+    swapped = F.col("symbol_a") > F.col("symbol_b")
+    x, y, xx, yy = [F.when(swapped, F.col(o)).otherwise(F.col(c)) for c, o in (("sx", "sy"), ("sy", "sx"), ("sxx", "syy"), ("syy", "sxx"))]
+    totals = parts.select(
+        low.alias("symbol_a"), high.alias("symbol_b"), "n", x.alias("sx"), y.alias("sy"), xx.alias("sxx"), yy.alias("syy"), "sxy",
+    ).groupBy("symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in SUMS]).where(F.col("n") >= min_overlap)
+    n = F.col("n")
+    vx, vy = n * F.col("sxx") - F.col("sx") * F.col("sx"), n * F.col("syy") - F.col("sy") * F.col("sy")
+    varies = (vx > 1e-12 * n * F.col("sxx")) & (vy > 1e-12 * n * F.col("syy"))
+    corr = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / F.sqrt(vx * vy)
+    return totals.select(
+        "symbol_a", "symbol_b", n.cast("bigint").alias("overlap"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"),
     )

@@ -122,9 +122,10 @@ def winners_by_run(valid: DataFrame) -> DataFrame:
         F.col("ingested_at").isNotNull().alias("has_ts"), F.col("ingested_at").alias("ts"), F.col("path").alias("p"),
         F.struct("open", "high", "low", "close", "volume").alias("v"),
     )
-    w = Window.partitionBy("symbol", "trade_date").orderBy("run_month").rangeBetween(Window.unboundedPreceding, 0)
-    best = rows.withColumn("_best", F.max(order).over(w))
-    per_month = best.groupBy("symbol", "trade_date", "run_month").agg(F.first("_best").alias("_best"))
+    # One copy per bar and month leaves each task, so a bar landed many times gathers nowhere.
+    months = rows.groupBy("symbol", "trade_date", "run_month").agg(F.max(order).alias("_best"))
+    so_far = Window.partitionBy("symbol", "trade_date").orderBy("run_month").rowsBetween(Window.unboundedPreceding, 0)
+    per_month = months.withColumn("_best", F.max("_best").over(so_far))
     wn = Window.partitionBy("symbol", "trade_date").orderBy("run_month")
     seg = per_month.withColumns({
         "end_month": F.lead("run_month").over(wn),

@@ -25,7 +25,7 @@ def review_labels(companies: DataFrame, smoothing: float = 0.1) -> DataFrame:
     m / (1 + m) for the log-odds m of the best sector over the next, and 0
     where no other sector is known.
     """
-    known = companies.where((F.trim("sector") != "") & (F.trim("longBusinessSummary") != ""))
+    known = companies.where(F.col("sector").rlike(r"\S") & F.col("longBusinessSummary").rlike(r"\S"))
     words = F.array_distinct(F.filter(F.split(F.lower("longBusinessSummary"), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
     docs = known.select("symbol", "sector", label_key(F.col("sector")).alias("own"), words.alias("words"))
     pairs = docs.select("symbol", "own", F.explode("words").alias("word"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import RUN_TS
 from tidemark.operators import clean, indicators, quality, reconcile, run_report
 from tidemark.plans import audits, bars
-from tidemark.session import new_run_folder
+from tidemark.sources.tables import saved
 
 AS_OF = "2026-03-02"
 
@@ -47,14 +47,8 @@ def daily_run_report(spark: SparkSession, root: str, as_of: str = AS_OF, run_ts=
 
     Silver and Gold are written once to a run folder and counted from there.
     """
-    run = new_run_folder(spark, "run-report")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{run}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
-
-    silver = stored(bars.silver_ohlcv_build(spark, root, run_ts), "silver")
-    gold = stored(indicators.daily_bars(silver, run_ts), "gold")
+    silver = saved(bars.silver_ohlcv_build(spark, root, run_ts), "silver")
+    gold = saved(indicators.daily_bars(silver, run_ts), "gold")
     keys = _raw_keys(spark, root)
     return run_report.run_report(
         quality.suite(silver, as_of, run_ts), reconcile.reconcile(keys, silver, gold, run_ts),
@@ -66,7 +60,7 @@ def _replay_inputs(spark: SparkSession, root: str):
     objs = audits.objects(spark, root)
     runs = quality.monthly_runs(objs.where(F.col("load_date").isNotNull()).select("load_date"))
     valid = audits.typed_bars(spark, root).where(clean.valid_bar() & F.col("load_date").isNotNull())
-    segments = quality.winners_by_run(valid)
+    segments = saved(quality.winners_by_run(valid), "winners")
     return objs, runs, segments
 
 

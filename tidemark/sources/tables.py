@@ -59,6 +59,13 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
 
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared work folder and read back, for jobs that use it several times."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replaces only the partitions present in ``df``; others stay as they were.
 
