@@ -30,12 +30,18 @@ PATTERNS = {
                   r"|(?<=(?:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,200}+",
     "date": r"(?<![\d.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+#: Digits that may hold a card number, and the ways to write one, the most common first.
+_DIGIT_RUN = r"(?<!\d)\d(?:[ -]?\d){12,}+"
+CARDS = [
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}",
+    r"\d{13,19}|\d{6}[ -]\d{13}|\d{4}([ -])(?:\d{4}\2\d{4}\2(?:\d{4}\2)?\d{1,3}|\d{4}\2\d{5}|\d{6}\2\d{4,5}|\d{3}\2\d{3}\2\d{3})",
+]
+
 #: 1900-01-01 and the 73,050 days from it, which are 150 times 487.
 _FIRST_DAY, _DAY_FACTORS = "1900-01-01", (150, 487)
 
@@ -85,7 +91,7 @@ def _luhn(digits: Column, first_doubled: int) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ``PATTERNS``; a value that fails its kind's check comes back as it is."""
+    """The pseudonym of a card number or a match of ``PATTERNS``; a date that no calendar has comes back as it is."""
 
     def is_a(kind: str) -> Column:
         return value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -113,29 +119,46 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), outside("", "@.*", "email"))
             .when(is_a("date"), F.coalesce(date(), value))
             .when(is_a("ip"), ip())
-            .when(is_a("card"), F.when(_luhn(value, 1) == 0, card()).otherwise(value))
+            .when(value.rlike(r"^\d(?:[ -]?\d){12,18}$") & (_luhn(value, 1) == 0), card())
             .when(is_a("national_id"), outside("", "", "national_id"))
             .when(is_a("phone"), outside(r"(?:\+\d{1,3}[ .-]?)?", "", "phone"))
             .otherwise(outside("(?:AKIA)?", "", "credential")))
 
 
+def _card_numbers(text: Column) -> Column:
+    """The card numbers in a text with a right check digit.
+
+    Every digit group may start one, so that neither a number beside a card nor
+    one that only looks like a card hides what follows.
+    """
+    def valid(run: Column) -> Column:
+        written = [F.regexp_extract_all(run, F.lit(rf"(?<!\d)(?=({p})(?!\d))"), 1) for p in CARDS]
+        return F.filter(F.concat(*written), lambda c: _luhn(c, 1) == 0)
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_DIGIT_RUN), 0), valid))
+
+
 def pseudonymised(docs: DataFrame, key: str, text_column: str = "text", *, count: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text_column`` replaced.
 
     Everything around it stays as it is; null stays null.  ``count`` names an
     added column with the number of values replaced.
     """
-    found, text = free_name(docs, "personal"), F.col(text_column)
+    found, wanted, text = free_name(docs, "personal"), free_name(docs, "wanted"), F.col(text_column)
     # Every kind holds a digit, an @ or a credential's = or :, so most texts need no search.
-    suspect = F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(ANY), 0))
-    values = F.transform(F.coalesce(suspect, F.array().cast("array<string>")), lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
-    marked = docs.withColumn(found, values)
+    suspect = text.rlike("[0-9@=:]")
+    # A card number is known by its check digit, not its look: each text is searched for those it has.
+    cards = F.when(suspect, _card_numbers(text))
+    pattern = _let(cards, lambda c: F.when(F.size(c) > 0, F.concat(F.lit(rf"{ANY}|(?<!\d)(?:"), F.array_join(c, "|"), F.lit(r")(?!\d)"))).otherwise(ANY))
+    values = F.when(suspect, F.regexp_extract_all(text, F.col(wanted), 0))
+    values = F.transform(F.coalesce(values, F.array().cast("array<string>")), lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+    marked = docs.withColumn(wanted, pattern).withColumn(found, values)
     some = F.size(found) > 0
-    between = F.split(text, ANY, -1)
+    between = F.split(text, F.col(wanted), -1)
     pieces = F.zip_with(between, F.col(found), lambda b, v: F.concat(b, F.coalesce(v.new, F.lit(""))))
     out = marked.withColumn(text_column, F.when(some, F.array_join(pieces, "")).otherwise(text))
     if count is not None:
         if free_name(docs, count) != count:
             raise ValueError(f"the table already has a column {count}")
         out = out.withColumn(count, F.size(F.filter(found, lambda v: v.old != v.new)).cast("bigint"))
-    return out.drop(found)
+    return out.drop(found, wanted)
