@@ -22,16 +22,27 @@ from tidemark.llm.shared import free_name
 
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: A day or a month; the calendar tells which.
+_DAY = r"(?:0?[1-9]|[12]\d|3[01])"
+#: Phone numbers after + or 00: countries whose numbers have ten or nine digits, so that a number
+#: beside them stays apart, and others with an area code and one to four groups.
+_ABROAD = (r"(?:1|7|44|52|57|90|91)(?: ?\(0\))?(?:[ .()/-]{0,2}\d){10}|(?:31|33|34|41|48|51|56|351|420)(?: ?\(0\))?(?:[ .()/-]{0,2}\d){9}"
+           r"|(?=(?:[ .()/-]{0,3}\d){8})[1-9]\d{0,2}(?: ?\(0\))?[ .-]?\(?\d{1,5}\)?(?:[ ./-]?\d{4,9}|(?:[ .-]\d{2,4}){2,4})")
+#: Phone numbers within a country that dials 0 first: an area code and a number, or five pairs.
+_TRUNK = r"0[1-9](?:\d{0,3}[ /-]\d{5,8}|(?:[ .-]\d\d){4})"
 
 #: What each kind looks like, in the order in which they are tried at a place of the text.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}",
     "credential": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-                  r"|(?<=(?:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,200}+",
-    "date": r"(?<![\d.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
+                  r"|(?<=[=: \"'])(?<=(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,200}+",
+    "date": r"(?<![\d.-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+            rf"|(?<!\d)(?<!\d[./]){_DAY}(?:\.{_DAY}\.|/{_DAY}/)(?:19|20)\d\d(?!\d|[./]\d)"
+            rf"|(?<![\d-]){_DAY}-{_DAY}-(?:19|20)\d\d(?![\d-])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+             rf"|(?<![\w+.])(?:\+|00)(?:{_ABROAD})(?!\d)|(?<![\d.+/-]){_TRUNK}(?!\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -111,17 +122,31 @@ def pseudonym(value: Column, key: str) -> Column:
         return F.array_join(permuted(octets, F.array(*[F.lit(256)] * 4), key, "ip"), ".")
 
     def date() -> Column:
-        day = F.date_diff(value.try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
+        """Dates are moved within their format: year first, day first, or month first if the second number can't be a month."""
+        numbers = F.split(value, "[./-]")
+        year_first, month_first = F.length(numbers[0]) == 4, (F.length(numbers[0]) < 4) & (numbers[1].cast("int") > 12)
+        order = F.when(year_first, F.array(*map(F.lit, (0, 1, 2)))).when(month_first, F.array(*map(F.lit, (2, 0, 1)))).otherwise(F.array(*map(F.lit, (2, 1, 0))))
+        first = F.lit(_FIRST_DAY).cast("date")
+        day = F.date_diff(F.array_join(F.transform(order, lambda i: F.regexp_replace(F.get(numbers, i), r"^(\d)$", "0$1")), "-").try_cast("date"), first)
         high, low = _DAY_FACTORS
-        parts = permuted(F.array(F.floor(day / low).cast("int"), day % low), F.array(F.lit(high), F.lit(low)), key, "date")
-        return _let(parts, lambda p: F.date_add(F.lit(_FIRST_DAY).cast("date"), p[0] * low + p[1]).cast("string"))
+
+        def moved(number: Column, turn: Column) -> Column:
+            # A date with the month first moves on until its day can't be taken for a month, so that it never meets one with the day first.
+            parts = permuted(F.array(F.floor(number / low).cast("int"), (number % low).cast("int")), F.array(F.lit(high), F.lit(low)), key, "date")
+            return F.when((turn == 1) | (F.dayofmonth(F.date_add(first, number)) <= 12), _let(parts, lambda p: p[0] * low + p[1])).otherwise(number)
+
+        new = F.date_add(first, F.aggregate(F.sequence(F.lit(1), F.when(month_first, 60).otherwise(1)), day, moved))
+        short = value.rlike(r"\b\d\b")
+        d, m = F.when(short, "d").otherwise("dd"), F.when(short, "M").otherwise("MM")
+        form = F.when(year_first, F.array(F.lit("yyyy"), m, d)).when(month_first, F.array(m, d, F.lit("yyyy"))).otherwise(F.array(d, m, F.lit("yyyy")))
+        return F.call_function("date_format", new, F.call_function("array_join", form, F.regexp_extract(value, "[./-]", 0)))
 
     return (F.when(value.contains("@"), outside("", "@.*", "email"))
             .when(is_a("date"), F.coalesce(date(), value))
             .when(is_a("ip"), ip())
             .when(value.rlike(r"^\d(?:[ -]?\d){12,18}$") & (_luhn(value, 1) == 0), card())
             .when(is_a("national_id"), outside("", "", "national_id"))
-            .when(is_a("phone"), outside(r"(?:\+\d{1,3}[ .-]?)?", "", "phone"))
+            .when(is_a("phone"), outside(rf"(?:(?:\+|00)\d{{1,3}}[ .-]?|(?={_TRUNK}$)0[1-9])?", "", "phone"))
             .otherwise(outside("(?:AKIA)?", "", "credential")))
 
 
