@@ -5,9 +5,10 @@ Two base rules are fixed: a text needs ``MIN_WORDS`` words, and at most
 The other rules compare a text with its peers: for every (language, source),
 mergeable quantile sketches of each measure are built in one pass over all
 documents, and a text is rejected when a measure lies far outside its group's
-middle half.  A group with few documents borrows the thresholds of its
-language, and a small language those of the whole table, by merging the same
-sketches.
+middle half.  No source may go further than its language, so that one full of
+junk doesn't set its own norm.  A group with few documents borrows the
+thresholds of its language, and a small language those of the whole table, by
+merging the same sketches.
 """
 
 from __future__ import annotations
@@ -36,13 +37,13 @@ _NOT_COUNTED = _SPACE + bytes(range(0x80, 0xC0))
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stutters"]
 
-#: Shares compared with a text's peers: part, whole, and the least threshold, up to which a text always passes.
+#: Shares compared with a text's peers: part, whole, and the least distance between quartiles, for measures that are the same in most texts.
 MEASURES = {
-    "symbol_share": ("n_symbols", "word_chars", 0.05),
-    "capital_share": ("n_capitals", "word_chars", 0.3),
-    "duplicate_line_share": ("n_dup_lines", "n_lines", 0.5),
-    "repeated_share": ("n_repeat_words", "n_words", MAX_REPEATED / 100),
-    "stutter_share": ("n_stutters", "n_words", 0.2),
+    "symbol_share": ("n_symbols", "word_chars", 0.005),
+    "capital_share": ("n_capitals", "word_chars", 0.005),
+    "duplicate_line_share": ("n_dup_lines", "n_lines", 0.06),
+    "repeated_share": ("n_repeat_words", "n_words", 0.048),
+    "stutter_share": ("n_stutters", "n_words", 0.008),
 }
 
 
@@ -110,8 +111,8 @@ def thresholds(profiles: DataFrame, counts: str, lang: str, source: str, *, spre
     """The highest accepted value of every measure, per language and source.
 
     It is the upper quartile plus ``spread`` times the distance between the
-    quartiles, and at least the measure's floor.  Texts that fail a base rule
-    are no peers and don't count.
+    quartiles, of the source or of the language, whichever is lower.  Texts that
+    fail a base rule are no peers and don't count.
     """
     peers = profiles.where(~base_failed(counts))
     sketches = peers.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
@@ -124,10 +125,12 @@ def thresholds(profiles: DataFrame, counts: str, lang: str, source: str, *, spre
         return sketches.groupBy(*[F.col(k).alias(f"{k}_key") for k in keys]).agg(*aggregates)
 
     def limit(measure: str) -> Column:
-        chosen = (F.when(F.col("n") >= min_rows, F.col(measure))
-                  .when(F.col("n_by_lang") >= min_rows, F.col(f"{measure}_by_lang")).otherwise(F.col(f"{measure}_in_all")))
-        low, high = (F.kll_sketch_get_quantile_double(chosen, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + spread * (high - low), F.lit(MEASURES[measure][2]))
+        def far_out(sketch: Column) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return high + spread * F.greatest(high - low, F.lit(MEASURES[measure][2]))
+
+        of_language = far_out(F.when(F.col("n_by_lang") >= min_rows, F.col(f"{measure}_by_lang")).otherwise(F.col(f"{measure}_in_all")))
+        return F.when(F.col("n") >= min_rows, F.least(far_out(F.col(measure)), of_language)).otherwise(of_language)
 
     return (sketches.join(merged("lang"), F.col("lang").eqNullSafe(F.col("lang_key")))
             .join(merged(), F.lit(True))  # one row
