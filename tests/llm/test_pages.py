@@ -76,6 +76,12 @@ def test_constant_blocks_are_template_without_any_hint(spark):
     assert found[100] == "Welcome to our site Text number 1 And 1 All rights reserved"
 
 
+def test_names_around_the_article_dont_drop_it():
+    for around in ('<body class="single has-sidebar comments-open">%s', '<div class="layout no-sidebar">%s</div>', '<div class="widget"><main>%s</main></div>',
+                   '<article class="share">%s</article>', '<body id="search">%s<div class="site-footer">Contact</div>'):
+        assert pages.main_text(around % "<p>The text", None, None) == "The text"
+
+
 def test_alignment_matches_slots_in_order():
     ours = pages.fold(pages.parse("<div class=new></div><ul><li>a</ul><section><p>x</section>"))
     wrapper = pages.fold(pages.parse("<ul><li>a<li>b</ul><section class=s><h2></h2><p>x</section>"))

@@ -40,16 +40,20 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Start tags that end an open element of the first kind up to one of the second.
 CLOSED_BY = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr"), "th": ("td th", "tr"), "option": ("option", "select")}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
-#: Tags, and words in classes, ids and roles, of what is not the article.
+#: Tags, and names in classes, ids and roles, of what is not the article.
 SIDE_TAGS = frozenset("nav footer aside form button select menu dialog head header".split())
 MAIN_TAGS = frozenset("article main".split())
 #: Texts of a slot are told apart by a checksum modulo this.
 CLASSES = 64
+#: Blocks that no name marks as beside the article, nor any block around them.
+KEPT_TAGS = MAIN_TAGS | {"html", "body"}
 #: Blocks nested deeper than this count as one.
 DEEPEST = 200
 SIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie cookies
 disclaimer disqus footer gdpr header masthead menu nav navbar navigation newsletter notice notices pagination paywall popup promo promoted related replies reply respond
 search share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget""".split())
+#: Words that may stand beside those in a name, as in "site-footer"; others, as in "has-sidebar", change what it says.
+PLACE_WORDS = frozenset("area bar bottom box container left list main right section site top wrapper".split())
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -57,28 +61,39 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tr
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in RAW}
 
 
+def _names_side(name: str) -> bool:
+    words = set(re.split(r"[-_\d]+", name)) - {""}
+    return not SIDE_WORDS.isdisjoint(words) and words <= SIDE_WORDS | PLACE_WORDS
+
+
 @lru_cache(maxsize=100_000)
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """The label of a block, its tag and class words, and whether these name something beside the article."""
+def _label(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The label of a block, its tag and class words, whether it is beside the article, and whether only its names say so."""
     names = " ".join("".join(n) for n in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
     words = re.findall(r"[a-z]+", names)
-    side = tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(words) or bool(_HIDDEN.search(attributes))
-    return ".".join([tag, *sorted(set(words))]), side
+    sure = tag in SIDE_TAGS or bool(_HIDDEN.search(attributes))
+    named = not sure and tag not in KEPT_TAGS and any(map(_names_side, names.split()))
+    return ".".join([tag, *sorted(set(words))]), sure or named, named
 
 
 class Block:
     """A block element: its label, its child blocks, and its own text in the order of the page."""
 
-    __slots__ = ("tag", "label", "side", "children", "slot")
+    __slots__ = ("tag", "label", "side", "named", "children", "slot")
 
-    def __init__(self, tag: str, label: str, side: bool):
-        self.tag, self.label, self.side, self.children, self.slot = tag, label, side, [], -1
+    def __init__(self, tag: str, label: str, side: bool, named: bool = False):
+        self.tag, self.label, self.side, self.named, self.children, self.slot = tag, label, side, named, [], -1
 
 
 def parse(page: str) -> Block:
     """The tree of a page.  Children are blocks and strings; unclosed and stray tags are borne as browsers do."""
     root = Block("", "", False)
     stack, text, at = [root], [], 0
+    opened: Counter = Counter()  # tags on the stack, so that a deep one is searched only for what it has
+
+    def close(i: int) -> None:
+        opened.subtract(b.tag for b in stack[i:])
+        del stack[i:]
 
     def end_text() -> None:
         if text:
@@ -100,32 +115,35 @@ def parse(page: str) -> Block:
                 at = end.end() if end else len(page)
             continue
         if tag in INLINE:  # only one that is beside the article matters
-            if not (any(b.tag == tag for b in stack) if closing else _label(tag, attributes)[1]):
+            if not (opened[tag] if closing else _label(tag, attributes)[1]):
                 continue
         elif tag in VOID:
             text.append(" " if tag in ("br", "hr") else "")
             continue
         end_text()
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag in CLOSED_BY:
             ended, within = (names.split() for names in CLOSED_BY[tag])
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if any(opened[t] for t in ended) else ():
                 if stack[i].tag in within:
                     break
                 if stack[i].tag in ended:
-                    del stack[i:]
+                    close(i)
                     break
         elif tag in ENDS_PARAGRAPH and stack[-1].tag == "p":
-            stack.pop()
+            close(len(stack) - 1)
         block = Block(tag, *_label(tag, attributes))
         stack[-1].children.append(block)
+        if tag in KEPT_TAGS:
+            for b in stack:
+                if b.named:
+                    b.side = b.named = False
         if not attributes.endswith("/") and len(stack) < DEEPEST:
             stack.append(block)
+            opened[tag] += 1
     text.append(page[at:])
     end_text()
     return root
