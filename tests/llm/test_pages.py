@@ -82,6 +82,19 @@ def test_names_around_the_article_dont_drop_it():
         assert pages.main_text(around % "<p>The text", None, None) == "The text"
 
 
+def test_only_text_equal_to_the_constant_one_is_template(spark):
+    page = "<h1>%s</h1><p>%s</p><ul><li>%s</ul>"
+    copied = "A story that many pages of this host copy word for word, " * 5
+    rows = [(i, "https://d.example/", page % ("Copied", copied, f"Day {i}"), "own") for i in range(95)]
+    rows += [(100 + i, "https://d.example/", page % (f"Own {i}", f"Another story {i}", "Day 1"), "own") for i in range(5)]
+    rows += [(200 + i, "https://e.example/", page % ("Copied", copied, "Day 1"), "own") for i in range(95)]
+    rows += [(300 + i, "https://e.example/", page % ("Copied", f"Another story {i}", "Day 1"), "own") for i in range(4)]
+    found = {r.page_id: r.text for r in pages.with_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found[3] == f"Copied {copied.strip()} Day 3"
+    assert found[102] == "Own 2 Another story 2 Day 1"
+    assert found[203] == copied.strip() and found[302] == "Another story 2"
+
+
 def test_alignment_matches_slots_in_order():
     ours = pages.fold(pages.parse("<div class=new></div><ul><li>a</ul><section><p>x</section>"))
     wrapper = pages.fold(pages.parse("<ul><li>a<li>b</ul><section class=s><h2></h2><p>x</section>"))

@@ -5,11 +5,11 @@ in which neighbours with the same tag and class are folded into one repeated
 slot, so that pages with more or fewer paragraphs have the same outline.  A
 host's most common outline is its wrapper.  Every other outline is aligned
 with it by simple tree matching, and for every slot of the wrapper the texts of
-all pages are counted: a slot whose text hardly changes is template, and so is
-one that holds navigation, notices, forms or comments by its tag, class or
-role.  What varies is content.
+all pages are counted: a text that fills its slot on most pages is template, and
+so is a slot that holds navigation, notices, forms or comments by its tag, class
+or role.  What varies is content.
 
-Only counts, outlines and one wrapper per host are gathered; pages themselves
+Only outlines, checksums and one wrapper per host are gathered; pages themselves
 are never grouped.
 """
 
@@ -21,13 +21,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import md5
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from tidemark.llm.shared import free_name, saved
 from tidemark.session import ship_package
@@ -43,8 +44,6 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 #: Tags, and names in classes, ids and roles, of what is not the article.
 SIDE_TAGS = frozenset("nav footer aside form button select menu dialog head header".split())
 MAIN_TAGS = frozenset("article main".split())
-#: Texts of a slot are told apart by a checksum modulo this.
-CLASSES = 64
 #: Blocks that no name marks as beside the article, nor any block around them.
 KEPT_TAGS = MAIN_TAGS | {"html", "body"}
 #: Blocks nested deeper than this count as one.
@@ -230,25 +229,32 @@ def slot_texts(root: Block) -> dict[int, int]:
 def main_text(page: str | None, wrapper: str | None, fixed: list[int] | None) -> str:
     """The text of a page's article, its blocks joined by one space.
 
-    ``fixed`` holds the slots of ``wrapper`` whose text is the same on most
-    pages of the host.  If nothing else is left, they are the article.
+    ``fixed`` holds the template texts of the host, each as ``text_key`` of its
+    slot in ``wrapper``; only text equal to them is dropped.  If less than a
+    tenth is left then, the page is a copy and its constant text the article.
     """
     root = parse(page or "")
     mapping = align(fold(root), wrapper) if wrapper and fixed else ()
     template = set(fixed or ())
+    constant = {slot for slot, text in slot_texts(root).items() if text_key(mapping[slot], text) in template} if mapping else set()
     found: dict[bool, list[tuple[str, bool]]] = {True: [], False: []}
+    todo: list[tuple[Block | str, bool, bool]] = [(root, False, False)]
+    while todo:
+        part, within, same = todo.pop()
+        if isinstance(part, str):
+            found[within].append((part, same))
+            continue
+        within, same = within or part.tag in MAIN_TAGS, part.slot in constant
+        todo.extend((c, within, same) for c in reversed(part.children)
+                    if isinstance(c, str) or not c.side or within and c.tag == "header" and c.label == "header")
+    texts = found[True] or found[False]
+    own = [t for t, same in texts if not same]
+    return " ".join(own if 10 * sum(map(len, own)) >= sum(len(t) for t, _ in texts) else [t for t, _ in texts])
 
-    def walk(block: Block, within: bool) -> None:
-        constant = bool(mapping) and mapping[block.slot] in template
-        for c in block.children:
-            if isinstance(c, str):
-                found[within].append((c, constant))
-            elif not c.side or within and c.tag == "header" and c.label == "header":
-                walk(c, within or c.tag in MAIN_TAGS)
 
-    walk(root, False)
-    texts = found[True] or found[False]
-    return " ".join([t for t, constant in texts if not constant] or [t for t, _ in texts])
+def text_key(slot: int, text: int) -> int:
+    """A slot of a wrapper and the checksum of a text in it, as one number."""
+    return slot << 32 | text
 
 
 def host_of(url: str) -> Column:
@@ -256,41 +262,49 @@ def host_of(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages per host, outline, slot and class of its text; equal texts fall in one of CLASSES classes."""
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Host, digest and outline of every page, and the slots that hold text with its checksums."""
     for batch in batches:
-        counts: Counter = Counter()
+        rows = {}
         for host, page in zip(batch["host"].to_pylist(), batch["page"].to_pylist()):
-            root = parse(page or "")
-            outline = fold(root)
-            counts[host, outline, 0, -1] += 1
-            counts.update((host, outline, slot, text % CLASSES) for slot, text in slot_texts(root).items())
-        columns = zip(*[(*key, n) for key, n in counts.items()]) if counts else [[]] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int64()))],
-                                         ["host", "outline", "slot", "class", "pages"])
-
-
-@arrow_udf(IntegerType())
-def _aligned(outlines: pa.Array, wrappers: pa.Array, slots: pa.Array) -> pa.Array:
-    return pa.array([align(o, w)[s] for o, w, s in zip(outlines.to_pylist(), wrappers.to_pylist(), slots.to_pylist())], pa.int32())
+            key = host, md5((page or "").encode("utf-8", "replace")).digest()
+            if key not in rows:
+                root = parse(page or "")
+                outline, texts = fold(root), slot_texts(root)
+                rows[key] = outline, list(texts), list(texts.values())
+        columns = zip(*[(*key, *row) for key, row in rows.items()]) if rows else [[]] * 5
+        types = pa.string(), pa.binary(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "digest", "outline", "slots", "texts"])
+
+
+@arrow_udf(ArrayType(LongType()))
+def _aligned(outlines: pa.Array, wrappers: pa.Array, slots: pa.Array, texts: pa.Array) -> pa.Array:
+    """The ``text_key`` of each text whose slot the wrapper has."""
+    keys = []
+    for outline, wrapper, at, sums in zip(*(c.to_pylist() for c in (outlines, wrappers, slots, texts))):
+        mapping = align(outline, wrapper)
+        keys.append([text_key(mapping[s], t) for s, t in zip(at, sums) if mapping[s] >= 0])
+    return pa.array(keys, pa.list_(pa.int64()))
 
 
 def induce_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html", *, least_pages: int = 5, constant: float = 0.9) -> DataFrame:
-    """One wrapper per host: ``host``, ``wrapper`` (an outline) and ``fixed`` (slots of template text).
+    """One wrapper per host: ``host``, ``wrapper`` (an outline) and ``fixed`` (its template texts, see ``text_key``).
 
-    A slot is fixed if at least ``least_pages`` pages have it and one text fills
-    it on a share of at least ``constant`` of them.
+    A text is template if at least ``least_pages`` pages have its slot and it
+    fills it on a share of at least ``constant`` of them.  Copies of a page count
+    once.
     """
     ship_package(pages.sparkSession)
-    counts = pages.select(host_of(url_column).alias("host"), F.col(html_column).alias("page")).mapInArrow(
-        _count_slots, "host string, outline string, slot int, class int, pages bigint")
-    counts = saved(counts.groupBy("host", "outline", "slot", "class").agg(F.sum("pages").alias("pages")), "outlines")
-    wrappers = counts.where("class = -1").groupBy("host").agg(F.max_by("outline", F.struct("pages", "outline")).alias("wrapper"))
-    slots = counts.where("class >= 0").join(wrappers, "host").withColumn("slot", _aligned("outline", "wrapper", "slot")).where("slot >= 0")
-    classes = slots.groupBy("host", "slot", "class").agg(F.sum("pages").alias("pages"))
-    fixed = classes.groupBy("host", "slot").agg(F.sum("pages").alias("all"), F.max("pages").alias("most")).where(
+    outlines = pages.select(host_of(url_column).alias("host"), F.col(html_column).alias("page")).mapInArrow(
+        _outlines, "host string, digest binary, outline string, slots array<int>, texts array<bigint>")
+    outlines = saved(outlines.dropDuplicates(["host", "digest"]), "outlines")
+    wrappers = outlines.groupBy("host", "outline").count().groupBy("host").agg(F.max_by("outline", F.struct("count", "outline")).alias("wrapper"))
+    keys = outlines.join(wrappers, "host").select("host", F.explode(_aligned("outline", "wrapper", "slots", "texts")).alias("key"))
+    texts = keys.groupBy("host", "key").agg(F.count(F.lit(1)).alias("pages"))
+    fixed = texts.groupBy("host", F.shiftright("key", 32).alias("slot")).agg(
+        F.sum("pages").alias("all"), F.max("pages").alias("most"), F.max_by("key", "pages").alias("key")).where(
         (F.col("all") >= least_pages) & (F.col("most") >= constant * F.col("all")))
-    fixed = fixed.groupBy("host").agg(F.sort_array(F.collect_list("slot")).alias("fixed"))
+    fixed = fixed.groupBy("host").agg(F.sort_array(F.collect_list("key")).alias("fixed"))
     return wrappers.join(fixed, "host", "left")
 
 
