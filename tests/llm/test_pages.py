@@ -95,6 +95,11 @@ def test_only_text_equal_to_the_constant_one_is_template(spark):
     assert found[203] == copied.strip() and found[302] == "Another story 2"
 
 
+def test_deep_blocks_close_only_themselves():
+    page = "<article><div><p>Before</p>" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>after</p></div><p>end</p></article><p>beside</p>"
+    assert pages.main_text(page, None, None) == "Before deep after end"
+
+
 def test_alignment_matches_slots_in_order():
     ours = pages.fold(pages.parse("<div class=new></div><ul><li>a</ul><section><p>x</section>"))
     wrapper = pages.fold(pages.parse("<ul><li>a<li>b</ul><section class=s><h2></h2><p>x</section>"))

@@ -46,7 +46,7 @@ SIDE_TAGS = frozenset("nav footer aside form button select menu dialog head head
 MAIN_TAGS = frozenset("article main".split())
 #: Blocks that no name marks as beside the article, nor any block around them.
 KEPT_TAGS = MAIN_TAGS | {"html", "body"}
-#: Blocks nested deeper than this count as one.
+#: Blocks nested deeper than this share the slot of the one around them.
 DEEPEST = 200
 SIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo consent cookie cookies
 disclaimer disqus footer gdpr header masthead menu nav navbar navigation newsletter notice notices pagination paywall popup promo promoted related replies reply respond
@@ -140,7 +140,7 @@ def parse(page: str) -> Block:
             for b in stack:
                 if b.named:
                     b.side = b.named = False
-        if not attributes.endswith("/") and len(stack) < DEEPEST:
+        if not attributes.endswith("/"):
             stack.append(block)
             opened[tag] += 1
     text.append(page[at:])
@@ -156,17 +156,24 @@ def fold(root: Block) -> str:
     """
     number = iter(range(1 << 60))
 
-    def folded(blocks: list[Block]) -> list:
+    def folded(blocks: list[Block], depth: int) -> list:
         slot = next(number)
+        if depth == DEEPEST:
+            todo = list(blocks)
+            while todo:
+                b = todo.pop()
+                b.slot = slot
+                todo.extend(c for c in b.children if isinstance(c, Block))
+            return [blocks[0].label, []]
         groups: dict[str, list[Block]] = {}
         for b in blocks:
             b.slot = slot
             for c in b.children:
                 if isinstance(c, Block):
                     groups.setdefault(c.label, []).append(c)
-        return [blocks[0].label, [folded(g) for g in groups.values()]]
+        return [blocks[0].label, [folded(g, depth + 1) for g in groups.values()]]
 
-    return json.dumps(folded([root]), separators=(",", ":"))
+    return json.dumps(folded([root], 1), separators=(",", ":"))
 
 
 def _sizes(outline: list) -> int:
