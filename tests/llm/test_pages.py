@@ -100,6 +100,10 @@ def test_deep_blocks_close_only_themselves():
     assert pages.main_text(page, None, None) == "Before deep after end"
 
 
+def test_formulas_stay_in_their_sentence():
+    assert pages.main_text("<p>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>", None, None) == "As x=2 holds"
+
+
 def test_alignment_matches_slots_in_order():
     ours = pages.fold(pages.parse("<div class=new></div><ul><li>a</ul><section><p>x</section>"))
     wrapper = pages.fold(pages.parse("<ul><li>a<li>b</ul><section class=s><h2></h2><p>x</section>"))
