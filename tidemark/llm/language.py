@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -23,6 +23,8 @@ from tidemark.session import ship_package
 
 BUCKETS, SIZE = 1 << 15, 16
 UNDETERMINED = "und"
+#: Texts to learn a language from, however many languages there are.
+LEAST_TEXTS = 10
 PREDICTION = StructType([StructField("lang", StringType()), StructField("score", DoubleType()), StructField("confident", BooleanType())])
 
 _LETTERS = np.array([chr(i).isalpha() for i in range(0x110000)])
@@ -132,20 +134,25 @@ def _calibrated(model: LanguageModel, held: list, precision: float) -> LanguageM
 
 
 def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", *, sample: int = 2000, seed: int = 0, **options) -> LanguageModel:
-    """Fits a model on about ``sample`` texts of a table, as many of each language as it has.
+    """Fits a model on about ``sample`` different texts of a table, as many of each language as it has.
 
-    Rows without text or language are no examples.  The sample is the same for
-    the same rows; its size bounds what reaches the driver.
+    Every language is learned, from ``LEAST_TEXTS`` texts at least if it has them,
+    so the sample grows with the number of languages; that bounds what reaches the
+    driver.  Rows without text or language are no examples.  The sample is the
+    same for the same rows.
     """
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample // 10).collect()
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
     if not counts:
         raise ValueError("no labelled text to learn from")
-    each = sample / len(counts)
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, each / r["count"]))])
+    each = max(sample // len(counts), LEAST_TEXTS)
+    # Twice as many and some more pass at first, so that enough are left to take the first ones in hash order.
+    shares = labelled.sparkSession.createDataFrame([(r["lang"], (2 * each + 20) / max(r["texts"], 1)) for r in counts], "lang string, share double")
     chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / (1 << 30)
-    chosen = rows.where(chance < F.element_at(share, F.col("lang"))).limit(2 * sample).collect()
+    some = rows.withColumn("chance", chance).join(F.broadcast(shares), "lang").where("chance < share").dropDuplicates(["lang", "text"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "text"))
+    chosen = some.withColumn("place", place).where(F.col("place") <= each).select("text", "lang").collect()
     chosen = sorted((r["text"], r["lang"]) for r in chosen)  # in an order of their own, so that the model repeats
     return fit([t for t, _ in chosen], [language for _, language in chosen], seed=seed, **options)
 
