@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, language, mixing, pages, pii, quality, simhash, token_store, vectors, warc
+from tidemark.llm import bpe, language, mixing, pages, phrases, pii, quality, simhash, token_store, top_vectors, vectors, warc
 from tidemark.llm.shared import read
 from tidemark.session import new_run_folder
 
@@ -82,3 +82,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = pages.with_main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    return phrases.collocations(read(spark, folder, "documents"), max_words=3, min_count=10, cover_percent=50, top=2000)
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product with every fiftieth embedding, in steps of 1/256."""
+    component = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(x.cast("double") * 256)))
+    rows = read(spark, folder, "embeddings").select("vec_id", component.alias("vector"))
+    found = top_vectors.top_inner_products(rows, F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
