@@ -80,7 +80,8 @@ def test_moves_reach_the_key_of_every_near_word():
     for word, other in [("letters", "letter"), ("letters", "lettres"), ("keeper", "keepers"), ("rarer", "rerer"), ("eeeee", "reeee")]:
         if near(word, other):
             a, b = (variants.group_counts(variants.letter_matrix([w]))[0, :2].astype(int) for w in (word, other))
-            assert tuple(np.subtract(b, a)) in variants.MOVES[len(other) - len(word)]
+            move = (len(other) - len(word), *np.subtract(b, a).tolist())
+            assert move == (0, 0, 0) or move in variants.MOVES or tuple(-m for m in move) in variants.MOVES
 
 
 def test_no_words(spark, documents):

@@ -44,40 +44,44 @@ PARTS = "length int, bucket int, part binary"
 COUNTED = f"lang string, words array<string>, n bigint, {PARTS}"
 
 
-def _columns(length: int) -> list[str]:
-    return ["lang", *(f"w{i}" for i in range(length))]
-
-
-def _packed(table: pa.Table) -> bytes:
+def _packed(phrases: pa.Array, n: pa.Array) -> bytes:
+    """Phrases and their counts as one compressed row: a joined text takes about half the space of a column."""
+    whole = pa.array([0, len(n)], pa.int32())
+    row = pa.table([pc.binary_join(pa.ListArray.from_arrays(whole, phrases), END), pa.ListArray.from_arrays(whole, n)], names=["phrases", "n"])
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(row)
     return sink.getvalue().to_pybytes()
 
 
-def _hashes(column: pa.ChunkedArray) -> np.ndarray:
-    coded = column.combine_chunks().dictionary_encode()
-    return pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)[coded.indices.to_numpy()]
+def _unpacked(part: bytes) -> pa.Table:
+    row = pa.ipc.open_stream(part).read_all()
+    return pa.table([pa.array(row["phrases"][0].as_py().split(END), pa.binary()), row["n"].combine_chunks().flatten()], names=["phrase", "n"])
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns({"n_sum": "n"}).select(["phrase", "n"]).combine_chunks()
 
 
 def _dealt(table: pa.Table, length: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
     """``table``, whose rows are phrases of ``length`` words, cut by the hash of the phrase."""
-    key = np.zeros(len(table), np.uint64)
-    for name in _columns(length):
-        key = key * np.uint64(1_000_003) + _hashes(table[name])
-    bucket = ((key >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    hashed = pd.util.hash_array(table["phrase"].to_numpy(), categorize=False)
+    bucket = (hashed % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    table, bucket = table.take(order), bucket[order]
+    table, bucket = table.take(order).combine_chunks(), bucket[order]
+    phrases, n = (table[c].chunk(0) for c in ("phrase", "n"))
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     for at, end in zip(starts, [*starts[1:], len(bucket)]):
-        yield length, int(bucket[at]), _packed(table.slice(at, end - at))
+        yield length, int(bucket[at]), _packed(phrases.slice(at, end - at), n.slice(at, end - at))
 
 
 def phrase_table(text: bytes, lang: str, max_words: int) -> dict[int, pa.Table]:
     """The phrase that each word of a folded text starts, counted, by length in words.
 
     Phrases have ``max_words`` words; those cut off by the end of a piece are
-    shorter.
+    shorter.  A phrase is written as its language and its words, with tabs
+    between them.
     """
     words = pa.array([*text.split(), END], pa.binary()).dictionary_encode()
     names, ids = words.dictionary, words.indices.to_numpy().astype(np.int64)
@@ -99,9 +103,8 @@ def phrase_table(text: bytes, lang: str, max_words: int) -> dict[int, pa.Table]:
         of_length = length == k
         if of_length.any():
             at = starts[of_length]
-            tables[k] = pa.table(
-                [pa.repeat(pa.scalar(lang, pa.string()), len(at)), *(names.take(pa.array(ids[at + i])) for i in range(k)), pa.array(n[of_length])],
-                names=[*_columns(k), "n"])
+            phrase = pc.binary_join_element_wise(pa.scalar(lang.encode()), *(names.take(pa.array(ids[at + i])) for i in range(k)), b"\t")
+            tables[k] = pa.table([phrase, pa.array(n[of_length])], names=["phrase", "n"])
     return tables
 
 
@@ -148,23 +151,21 @@ def _added_up(length: int, min_count: int, buckets: int):
     schema = pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("n", pa.int64()),
                         ("length", pa.int32()), ("bucket", pa.int32()), ("part", pa.binary())])
 
-    def total(table: pa.Table, words: int) -> pa.Table:
-        summed = table.group_by(_columns(words), use_threads=False).aggregate([("n", "sum")])
-        return summed.rename_columns({"n_sum": "n"})
+    def rows_of(rows: list[tuple], first: int) -> pa.Table:
+        """``rows`` as columns of the schema from number ``first`` on; the others are null."""
+        given = dict(enumerate(zip(*rows), first)) if rows else {}
+        return pa.table([pa.array(given[i], t) if i in given else pa.nulls(len(rows), t) for i, t in enumerate(schema.types)], schema=schema)
 
     def added_up(parts: pa.Table) -> pa.Table:
-        tables = [pa.ipc.open_stream(p).read_all() for p in parts["part"].to_pylist()]
-        table = total(pa.concat_tables(tables), length)
+        table = _added([_unpacked(p) for p in parts["part"].to_pylist()])
         frequent = table.filter(pc.greater_equal(table["n"], min_count if length else 0))
-        words = [frequent[c].combine_chunks().cast(pa.string()) for c in _columns(length)[1:]]
-        flat = pa.concat_arrays(words).take(pa.array(np.arange(len(frequent) * length).reshape(length, -1).T.ravel())) if words else pa.array([], pa.string())
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(frequent) + 1) * length, pa.int32()), flat)
-        out = [pa.table([frequent["lang"], lists, frequent["n"], *(pa.nulls(len(frequent), t) for t in schema.types[3:])], schema=schema)]
-        if length:
-            carried = list(_dealt(total(table, length - 1), length - 1, buckets))
-            out.append(pa.table([*(pa.nulls(len(carried), t) for t in schema.types[:3]),
-                                 *(pa.array(c, t) for c, t in zip(zip(*carried), schema.types[3:]))], schema=schema))
-        return pa.concat_tables(out)
+        named = [p.decode().rsplit("\t", length) for p in frequent["phrase"].to_pylist()]
+        out = rows_of([(lang, words, n) for (lang, *words), n in zip(named, frequent["n"].to_pylist())], 0)
+        if not length:
+            return out
+        begins = pc.list_element(pc.split_pattern(table["phrase"], "\t", max_splits=1, reverse=True), 0)
+        begins = _added([pa.table([begins, table["n"]], names=["phrase", "n"])])
+        return pa.concat_tables([out, rows_of([*_dealt(begins, length - 1, buckets)], 3)])
 
     return added_up
 

@@ -8,8 +8,9 @@ and may spend a surplus of one and a deficit of one on its way.  The words of
 the leaves that it reaches are compared letter by letter.
 
 The first levels (length and two groups) are the keys by which Spark deals the
-words: each word lives under its own key, and visits every key that lies within
-the budget.  Keys with many words or visitors are dealt over several tasks.
+words: each word lives under its own key, and visits every greater key that
+lies within the budget, where a pair counts for both words.  Keys with many
+words or visitors are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -31,10 +32,10 @@ GROUPS = 12
 #: Moves the frequent letter e to the first group.
 SHIFT = 7
 #: Ranges of trie rows this short are compared at once.
-LEAF = 16
+LEAF = 32
 #: Words, and visitors, that one task takes at most.
-TILE = 50_000
-VISITORS = 400_000
+TILE = 10_000
+VISITORS = 40_000
 
 FOUND = "word string, n_near bigint, form string, form_n bigint"
 
@@ -76,20 +77,18 @@ def letter_matrix(words: list[str]) -> np.ndarray:
 def group_counts(letters: np.ndarray) -> np.ndarray:
     """For each row of code points, how many lie in each letter group."""
     row = np.arange(len(letters))[:, None] * GROUPS
-    return np.bincount(((letters + SHIFT) % GROUPS + row).ravel(), minlength=len(letters) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
+    return np.bincount(((letters + SHIFT) % GROUPS + row).ravel(), minlength=len(letters) * GROUPS).reshape(-1, GROUPS)
 
 
-#: For each difference in length, what one changed letter can do to the counts of the first two groups.
-MOVES = {
-    -1: [(0, 0), (-1, 0), (0, -1)],
-    0: [(0, 0), (1, 0), (-1, 0), (0, 1), (0, -1), (1, -1), (-1, 1)],
-    1: [(0, 0), (1, 0), (0, 1)],
-}
+#: What one changed letter can do to the length and to the counts of the first two groups, half of it: the rest is the reverse.
+MOVES = [(1, 0, 0), (1, 1, 0), (1, 0, 1), (0, 1, 0), (0, 0, 1), (0, 1, -1)]
+#: Roles of a word in a group.
+HOME, OWN_VISIT, VISIT = 0, 1, 2
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word under its own key, and as a visitor under every key where near words may be."""
-    names = ["key", "word", "n", "visits"]
+    """Each word under its own key, at home and as a visitor, and as a visitor under every greater key where near words may be."""
+    names = ["key", "word", "n", "role"]
     for batch in batches:
         words = np.array(batch["word"].to_pylist(), object)
         n = batch["n"].to_numpy()
@@ -97,16 +96,10 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length in np.unique(lengths):
             at = np.flatnonzero(lengths == length)
             first, second = group_counts(letter_matrix(words[at].tolist()))[:, :2].astype(np.int64).T
-
-            def rows(longer: int, up: int, over: int, visits: bool) -> pa.RecordBatch:
+            some, some_n = pa.array(words[at], pa.string()), pa.array(n[at])
+            for role, (longer, up, over) in [(HOME, (0, 0, 0)), (OWN_VISIT, (0, 0, 0)), *((VISIT, m) for m in MOVES)]:
                 key = (int(length + longer) << 42) + ((first + up) << 21) + second + over
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(words[at], pa.string()), pa.array(n[at]), pa.array(np.full(len(at), visits))], names=names)
-
-            yield rows(0, 0, 0, False)
-            for longer, moves in MOVES.items():
-                for up, over in moves:
-                    yield rows(longer, up, over, True)
+                yield pa.RecordBatch.from_arrays([pa.array(key), some, some_n, pa.array(np.full(len(at), role, np.int32))], names=names)
 
 
 def one_apart(words: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -123,6 +116,12 @@ def one_apart(words: np.ndarray, others: np.ndarray) -> np.ndarray:
     return begins + ends >= width
 
 
+def count_marks(counts: np.ndarray) -> np.ndarray:
+    """Each row of counts as 64 bits, with a bit per letter (five at most per group), so that counts which differ by m differ in at most m bits."""
+    bits = (np.uint64(1) << np.minimum(counts, 5).astype(np.uint64)) - np.uint64(1)
+    return (bits << (np.arange(GROUPS, dtype=np.uint64) * np.uint64(5))).sum(axis=1, dtype=np.uint64)
+
+
 class CountTrie:
     """Words of one length, in the order of their group counts."""
 
@@ -130,6 +129,7 @@ class CountTrie:
         counts = group_counts(letters)
         self.order = np.lexsort(counts.T[::-1])
         self.counts, self.letters = counts[self.order], letters[self.order]
+        self.marks = count_marks(self.counts)
 
     def near(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers of visitors, rows of code points of one length, with those of the words one letter away."""
@@ -137,12 +137,13 @@ class CountTrie:
         everyone = np.arange(len(letters))
         budget = np.full(len(letters), 1, np.int8)
         counts = group_counts(letters)
+        marks = count_marks(counts)
         # Each entry: level, range of words, visitors with the surplus and the deficit that they may still spend.
         stack = [(0, 0, len(self.counts), everyone, budget * (longer >= 0), budget * (longer <= 0))]
         while stack:
             level, low, high, who, surplus, deficit = stack.pop()
             if level == GROUPS or high - low <= LEAF:
-                yield from self._verified(low, high, who, letters, counts, level, surplus, deficit)
+                yield from self._verified(low, high, who, letters, marks, 1 + (longer == 0))
                 continue
             steps = self.counts[low:high, level]
             cuts = low + np.flatnonzero(np.diff(steps, prepend=steps[0] - 1))
@@ -153,38 +154,56 @@ class CountTrie:
                     more = more[goes]
                     stack.append((level + 1, at, end, who[goes], surplus[goes] - (more == 1), deficit[goes] - (more == -1)))
 
-    def _verified(self, low, high, who, letters, counts, level, surplus, deficit):
-        at_once = max(1, (1 << 20) // max(1, (high - low) * letters.shape[1]))
+    def _verified(self, low, high, who, letters, marks, budget):
+        """Pairs of the visitors with the words of a range that are one letter apart."""
+        at_once = max(1, (1 << 20) // (high - low))
         for start in range(0, len(who), at_once):
-            some = slice(start, start + at_once)
-            more = self.counts[None, low:high, level:] - counts[who[some], None, level:]
-            affordable = (np.maximum(more, 0).sum(axis=2) <= surplus[some, None]) & (np.maximum(-more, 0).sum(axis=2) <= deficit[some, None])
-            visitor, word = np.nonzero(affordable)
-            visitor, word = who[some][visitor], word + low
+            some = who[start:start + at_once]
+            visitor, word = np.nonzero(np.bitwise_count(marks[some, None] ^ self.marks[None, low:high]) <= budget)
+            visitor, word = some[visitor], word + low
             near = one_apart(letters[visitor], self.letters[word])
             if near.any():
                 yield visitor[near], self.order[word[near]]
 
 
+class _Best:
+    """Words with the number of their near words, and the most frequent of these."""
+
+    def __init__(self, words: np.ndarray, n: np.ndarray):
+        order = np.array(sorted(range(len(words)), key=lambda i: (-n[i], words[i])), np.int64)
+        self.words, self.n = words[order], n[order]
+        self.near = np.zeros(len(words), np.int64)
+        self.best = np.full(len(words), np.iinfo(np.int64).max)
+
+    def meet(self, which: np.ndarray, others: np.ndarray) -> None:
+        np.add.at(self.near, which, 1)
+        np.minimum.at(self.best, which, others)
+
+    def rows(self, others: _Best) -> list[np.ndarray]:
+        met = np.flatnonzero(self.near)
+        best = self.best[met]
+        return [self.words[met], self.near[met], others.words[best], others.n[best]]
+
+
 def _near_words(group: pa.Table) -> pa.Table:
-    """For each visitor with near words in the group: their number, and the most frequent of them."""
-    visits = group["visits"].to_numpy()
+    """For each word with near words in the group: their number, and the most frequent of them."""
+    role = group["role"].to_numpy()
     words, n = np.array(group["word"].to_pylist(), object), group["n"].to_numpy()
-    home, home_n = words[~visits], n[~visits]
-    best_first = np.array(sorted(range(len(home)), key=lambda i: (-home_n[i], home[i])), np.int64)
-    home, home_n = home[best_first], home_n[best_first]
-    trie = CountTrie(letter_matrix(home.tolist()))
-    guests = words[visits]
-    lengths = np.array([len(w) for w in guests])
+    home = _Best(words[role == HOME], n[role == HOME])
+    trie = CountTrie(letter_matrix(home.words.tolist()))
+    lengths = np.array([len(w) for w in words])
     out = []
-    for length in np.unique(lengths):
-        some = guests[lengths == length]
-        count, best = np.zeros(len(some), np.int64), np.full(len(some), len(home), np.int64)
-        for visitor, word in trie.near(letter_matrix(some.tolist())):
-            np.add.at(count, visitor, 1)
-            np.minimum.at(best, visitor, word)
-        met = np.flatnonzero(count)
-        out.append((some[met], count[met], home[best[met]], home_n[best[met]]))
+    for kind, length in {*zip(role.tolist(), lengths.tolist())}:
+        if kind == HOME:
+            continue
+        some = (role == kind) & (lengths == length)
+        guests = _Best(words[some], n[some])
+        home.near[:], home.best[:] = 0, np.iinfo(np.int64).max
+        for visitor, word in trie.near(letter_matrix(guests.words.tolist())):
+            guests.meet(visitor, word)
+            if kind == VISIT:
+                home.meet(word, visitor)
+        out += [guests.rows(home), home.rows(guests)]
     types = [pa.string(), pa.int64(), pa.string(), pa.int64()]
     columns = [np.concatenate(c) for c in zip(*out)] if out else [[]] * 4
     return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["word", "n_near", "form", "form_n"])
@@ -197,15 +216,16 @@ def near_words(counts: DataFrame, tile: int = TILE, visitors: int = VISITORS) ->
     frequent near words, ``form`` is the first in code-point order.
     """
     ship_package(counts.sparkSession)
-    placed = counts.select("word", "n").mapInArrow(_placed, "key bigint, word string, n bigint, visits boolean")
-    sizes = placed.groupBy("key").agg(F.ceil(F.count_if(~F.col("visits")) / tile).cast("int").alias("tiles"),
-                                      F.ceil(F.count_if("visits") / visitors).cast("int").alias("blocks")).where("tiles > 0")
+    placed = counts.select("word", "n").mapInArrow(_placed, "key bigint, word string, n bigint, role int")
+    visits = F.col("role") != HOME
+    sizes = placed.groupBy("key").agg(F.ceil(F.count_if(~visits) / tile).cast("int").alias("tiles"),
+                                      F.ceil(F.count_if(visits) / visitors).cast("int").alias("blocks")).where("tiles > 0")
     dealt = placed.join(sizes, "key")
-    own = F.pmod(F.xxhash64("word"), F.when(F.col("visits"), F.col("blocks")).otherwise(F.col("tiles"))).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.when(F.col("visits"), F.col("tiles")).otherwise(F.col("blocks")) - 1))
-    dealt = dealt.select("key", "word", "n", "visits", own.alias("own"), every.alias("other"))
-    tile_of = F.when(F.col("visits"), F.col("other")).otherwise(F.col("own"))
-    block_of = F.when(F.col("visits"), F.col("own")).otherwise(F.col("other"))
+    own = F.pmod(F.xxhash64("word"), F.when(visits, F.col("blocks")).otherwise(F.col("tiles"))).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.when(visits, F.col("tiles")).otherwise(F.col("blocks")) - 1))
+    dealt = dealt.select("key", "word", "n", "role", own.alias("own"), every.alias("other"))
+    tile_of = F.when(visits, F.col("other")).otherwise(F.col("own"))
+    block_of = F.when(visits, F.col("own")).otherwise(F.col("other"))
     found = dealt.groupBy("key", tile_of.alias("tile"), block_of.alias("block")).applyInArrow(_near_words, FOUND)
     best = F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
