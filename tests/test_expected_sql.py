@@ -71,6 +71,8 @@ CASES = {
     "bar_corporate_actions": (bars.bar_corporate_actions, ref.BAR_CORPORATE_ACTIONS_SQL, ["symbol", "trade_date"]),
     "adjusted_bar_history": (bars.adjusted_bar_history, ref.ADJUSTED_BAR_HISTORY_SQL, ["symbol", "trade_date"]),
     "rsi_signal_backtest": (bars.rsi_signal_backtest, ref.RSI_SIGNAL_BACKTEST_SQL, ["symbol", "entry_date"]),
+    "bar_version_history": (refresh.bar_version_history, ref.BAR_VERSION_HISTORY_SQL, ["symbol", "trade_date", "known_from"]),
+    "company_history_late_snapshot": (companies.company_history_late_snapshot, ref.COMPANY_HISTORY_LATE_SNAPSHOT_SQL, ["symbol", "effective_from"]),
     "gold_version_diff": (refresh.gold_version_diff, ref.GOLD_VERSION_DIFF_SQL, ["symbol", "trade_date"]),
     "tick_publish_rejects": (ticks.tick_publish_rejects, ref.TICK_PUBLISH_REJECTS_SQL, ["date", "reason"]),
     "daily_run_report": (quality.daily_run_report, ref.DAILY_RUN_REPORT_SQL, ["run_timestamp"]),

@@ -249,11 +249,11 @@ def test_upsert_batches_equal_one_build(spark, bars_in, cuts, replay):
                      f"2024-02-09T00:00:{i:02d}"))
     table = tempfile.mkdtemp(prefix="upsert-") + "/silver"
     bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
-    for a, b in zip(bounds, bounds[1:]):
+    for batch_id, (a, b) in enumerate(zip(bounds, bounds[1:])):
         batch = bar_objects(spark, rows[a:b])
-        upsert_batch(batch, table)
+        upsert_batch(batch, table, batch_id)
         if replay:
-            upsert_batch(batch, table)
+            upsert_batch(batch, table, batch_id)
     expected = clean.silver_bars(bf.parse_bar_bodies(bar_objects(spark, rows))).drop("processed_at")
     from tidemark.sources.tables import table_exists
 

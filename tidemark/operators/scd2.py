@@ -143,6 +143,44 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, run_date: _dt.date |
     return kept.unionByName(opened)
 
 
+def insert_snapshot(history: DataFrame, snapshot: DataFrame, following: DataFrame,
+                    run_ts: _dt.datetime | str | None = None) -> DataFrame:
+    """The history with one deduplicated snapshot put in at its own date, however late it arrives.
+
+    ``following`` holds each symbol's next snapshot after it, where there is one.
+    Between two versions all snapshots have the same fingerprint, so the
+    versions, the snapshot and the one after it tell where versions begin and end:
+    an interval may be split, or two joined.  Symbols absent from the
+    snapshot keep their rows, and versions that stay the same keep their
+    processing time.
+    """
+    columns = ["symbol", *ATTRIBUTES, "record_hash", "snapshot_date"]
+    given = snapshot.select(*columns).unionByName(following.select(*columns))
+    touched = history.join(snapshot.select("symbol"), "symbol", "left_semi")
+    others = touched.select(*columns).join(given, ["symbol", "snapshot_date"], "left_anti")
+    same = ["symbol", "effective_from", "effective_to", "record_hash", "market_cap"]
+    before = touched.select(*[F.col(c).alias(f"_{c}") for c in [*same, "processed_at"]])
+    after = full_history(others.unionByName(given), run_ts)
+    is_same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
+    spliced = after.join(before, is_same, "left").withColumn("processed_at", F.coalesce("_processed_at", "processed_at"))
+    return history.join(snapshot.select("symbol"), "symbol", "left_anti").select(*DIM_COLUMNS).unionByName(spliced.select(*DIM_COLUMNS))
+
+
+def history_effects(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The versions of two histories, each marked as added, removed, changed or kept (processing times aside)."""
+    key = ["symbol", "effective_from"]
+    compared = [c for c in DIM_COLUMNS if c not in [*key, "processed_at"]]
+
+    def side(history: DataFrame, name: str) -> DataFrame:
+        return history.select(*key, F.struct(*DIM_COLUMNS).alias(name))
+
+    both = side(before, "before").join(side(after, "after"), key, "full")
+    differs = ~F.struct(*[f"before.{c}" for c in compared]).eqNullSafe(F.struct(*[f"after.{c}" for c in compared]))
+    effect = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+              .when(differs, "changed").otherwise("kept"))
+    return both.select(effect.alias("effect"), F.coalesce("after", "before").alias("row")).select("row.*", "effect")
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current"))
 

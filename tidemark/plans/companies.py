@@ -9,10 +9,12 @@ from tidemark.plans import RUN_TS
 from tidemark.operators import profiles as prof
 from tidemark.operators import scd2
 from tidemark.plans import bars
-from tidemark.session import as_date, use_utc
+from tidemark.session import as_date, new_run_folder, use_utc
+from tidemark.sources import scd2_store
 from tidemark.sources.tables import read_table
 
 LATEST_SNAPSHOT = "2026-02-02"
+LATE_SNAPSHOT = "2025-09-02"
 
 
 def raw_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +57,18 @@ def company_history_incremental(spark: SparkSession, root: str, snapshot_date: s
     return scd2.merge_snapshot(before, snap, d, run_ts)
 
 
+def company_history_late_snapshot(spark: SparkSession, root: str, snapshot_date: str = LATE_SNAPSHOT, run_ts=RUN_TS) -> DataFrame:
+    """The history after a snapshot that arrived last was put in at its own date, and what that did to each version."""
+    dim = new_run_folder(spark, "company-dim")
+    conformed = scd2.conform_profiles(raw_profiles(spark, root)).where(F.col("snapshot_date").isNotNull())
+    others = conformed.where(F.col("snapshot_date") != F.lit(as_date(snapshot_date)))
+    scd2_store.keep_snapshots(others, dim)
+    scd2_store.publish_history(spark, scd2.full_history(scd2.latest_per_snapshot(others), run_ts), dim)
+    before = scd2_store.read_history(spark, dim)
+    scd2_store.apply_snapshot(spark, conformed, snapshot_date, dim, run_ts)
+    return scd2.history_effects(before, scd2_store.read_history(spark, dim))
+
+
 def scd2_classify(spark: SparkSession, root: str, snapshot_date: str = LATEST_SNAPSHOT) -> DataFrame:
     """new / changed / unchanged per symbol of one snapshot against the earlier history."""
     d = as_date(snapshot_date)

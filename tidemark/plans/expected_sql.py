@@ -827,3 +827,26 @@ SELECT u.symbol,
   TRY_CAST(p.ingested_at AS TIMESTAMP) AS profile_ingested_at
 FROM universe u LEFT JOIN bars b ON b.symbol = u.symbol LEFT JOIN profiles p ON p.symbol = u.symbol
 WHERE u.added_on <= DATE '2026-03-02' AND (u.removed_on IS NULL OR u.removed_on > DATE '2026-03-02')"""
+
+BAR_VERSION_HISTORY_SQL = "WITH " + TYPED_BARS + """,
+ranked AS (
+  SELECT *, struct_pack(i := coalesce(ingested_at, TIMESTAMP '0001-01-01'), p := path) AS place
+  FROM typed_bars WHERE symbol IS NOT NULL AND trade_date IS NOT NULL AND close > 0
+),
+winners AS (
+  SELECT * FROM (
+    SELECT *, max(place) OVER (PARTITION BY symbol, trade_date ORDER BY landed_at) AS so_far FROM ranked
+  ) WHERE place = so_far
+)
+SELECT symbol, trade_date, landed_at AS known_from,
+  lead(landed_at) OVER (PARTITION BY symbol, trade_date ORDER BY landed_at) AS known_to,
+  open, high, low, close, volume, ingested_at, path
+FROM winners"""
+
+_WITHOUT_LATE = _history_from("WHERE snapshot_date <> DATE '2025-09-02'").replace("starts", "starts_before").replace("history AS", "history_before AS")
+
+COMPANY_HISTORY_LATE_SNAPSHOT_SQL = "WITH " + COMPANY_SNAPSHOTS + "," + _history_from() + "," + _WITHOUT_LATE + """
+SELECT a.*, CASE WHEN b.symbol IS NULL THEN 'added' WHEN b IS DISTINCT FROM a THEN 'changed' ELSE 'kept' END AS effect
+FROM history a LEFT JOIN history_before b ON a.symbol = b.symbol AND a.effective_from = b.effective_from
+UNION ALL
+SELECT b.*, 'removed' FROM history_before b ANTI JOIN history a ON a.symbol = b.symbol AND a.effective_from = b.effective_from"""

@@ -28,7 +28,7 @@ from tidemark.operators import clean, indicators, portfolio, quality, reconcile,
 from tidemark.plans import audits, bars, companies
 from tidemark.session import new_run_folder, run_clock, use_utc
 from tidemark.sources import bar_files as bf
-from tidemark.sources import tables
+from tidemark.sources import bar_version_store, tables
 from tidemark.sources.scd2_store import publish_history, read_history
 
 AS_OF_LOAD = "2025-06-30 23:59:59"
@@ -43,6 +43,20 @@ def bars_as_of_load(spark: SparkSession, root: str, as_of: str = AS_OF_LOAD, run
     return clean.silver_bars(parsed, run_ts)
 
 
+def bar_version_history(spark: SparkSession, root: str, load_date: str = INCREMENTAL_LOAD) -> DataFrame:
+    """Every version of each Silver bar with the times between which it was known, kept in a table.
+
+    The table first takes in all loads but that of ``load_date``, then this one
+    on top.
+    """
+    table = new_run_folder(spark, "bar-versions")
+    raw = bars.raw_bars(spark, root)
+    is_last = F.coalesce(bf.path_load_date(F.col("path")) == date_lit(load_date), F.lit(False))
+    for load in (raw.where(~is_last), raw.where(is_last)):
+        bar_version_store.apply_load(load, table)
+    return bar_version_store.read_versions(spark, table)
+
+
 def gold_version_diff(spark: SparkSession, root: str, from_ts: str = "2026-02-20 23:59:59",
                       to_ts: str = "2026-02-27 23:59:59") -> DataFrame:
     """Gold daily bars added or revised between two past times."""
