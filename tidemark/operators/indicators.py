@@ -20,6 +20,10 @@ from tidemark.functions.columns import ts_lit
 from tidemark.operators.clean import calendar_columns
 
 TRADING_DAYS = 252
+#: Bars in the longest window; the first one's return needs the bar before it, which makes as many earlier bars.
+LONGEST_WINDOW = 30
+CONTINUED_SCHEMA = ("symbol string, trade_date date, close double, volume bigint, daily_return double, vol_7d double, vol_30d double, "
+                    "avg_vol_7d bigint, avg_vol_30d bigint, rsi_14 double")
 
 DAILY_COLUMNS = [
     "symbol", "trade_date", "open", "high", "low", "close", "volume",
@@ -90,18 +94,36 @@ def rsi(ret: Column, rows: int = 14) -> Column:
     return F.when(lo == 0, F.lit(100.0)).otherwise(F.round(100 - 100 / (1 + g / lo), 2))
 
 
-def rolling_metrics(daily: DataFrame, run_ts: _dt.datetime | str | None = None) -> DataFrame:
-    """7/30-bar volatility and average volume and 14-bar RSI per symbol and day."""
+def rolling_metrics(daily: DataFrame, run_ts: _dt.datetime | str | None = None, carried: tuple[str, ...] = ()) -> DataFrame:
+    """7/30-bar volatility and average volume and 14-bar RSI per symbol and day; ``carried`` names columns to keep besides."""
     r = F.col("daily_return")
     out = daily.select(
-        "symbol", "trade_date", "close", "daily_return",
+        "symbol", "trade_date", "close", "daily_return", *carried,
         annualised_volatility(r, 7).alias("vol_7d"),
         annualised_volatility(r, 30).alias("vol_30d"),
         average_volume(F.col("volume"), 7).alias("avg_vol_7d"),
         average_volume(F.col("volume"), 30).alias("avg_vol_30d"),
         rsi(r, 14).alias("rsi_14"),
     )
-    return out.withColumn("processed_at", ts_lit(run_ts)).select(*ROLLING_COLUMNS)
+    return out.withColumn("processed_at", ts_lit(run_ts)).select(*ROLLING_COLUMNS, *carried)
+
+
+def last_bars(bars: DataFrame, rows: int = LONGEST_WINDOW) -> DataFrame:
+    """The last ``rows`` bars of each symbol: all that the metrics of later bars depend on."""
+    newest = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    return bars.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= rows).drop("_n")
+
+
+def continued_metrics(stored: DataFrame, new_bars: DataFrame) -> DataFrame:
+    """Metrics of new bars that follow stored ones, as if the whole history were there.
+
+    ``stored`` needs the last bars of each symbol only (see :func:`last_bars`).
+    """
+    columns = ["symbol", "trade_date", "close", "volume"]
+    bars = stored.select(*columns, F.lit(False).alias("is_new")).unionByName(new_bars.select(*columns, F.lit(True).alias("is_new")))
+    daily = bars.withColumn("daily_return", simple_return(F.col("close"), F.lag("close").over(by_symbol())))
+    names = [field.split()[0] for field in CONTINUED_SCHEMA.split(", ")]
+    return rolling_metrics(daily, carried=("volume", "is_new")).where("is_new").select(*names)
 
 
 def rsi_label(rsi_col: Column, high: float = 70, low: float = 30) -> Column:

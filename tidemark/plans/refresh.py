@@ -184,17 +184,26 @@ def medallion_daily_refresh(spark: SparkSession, root: str, lake: str | None = N
 
 def refresh_gold_incremental(spark: SparkSession, root: str, lake: str, load_date: str = INCREMENTAL_LOAD,
                              run_ts=RUN_TS) -> DataFrame:
-    """Replaces only the touched rows of gold.daily_ohlcv and gold.rolling_metrics."""
-    parsed = _loaded_by(spark, root, load_date)
-    starts = parsed.where(F.col("load_date") == date_lit(load_date)).groupBy(
-        F.col("path_symbol").alias("symbol")
-    ).agg(F.min("file_date").alias("_d0"))
-    scoped = parsed.join(starts.select("symbol"), "symbol", "left_semi")
-    silver = clean.silver_bars(scoped, run_ts)
-    daily = indicators.daily_bars(silver, run_ts)
+    """Replaces only the touched rows of gold.daily_ohlcv and gold.rolling_metrics.
+
+    The bars come from the lake's table of bar versions, which takes in the new
+    load.  Of each touched symbol only the bars from its first touched date on and the
+    last ones before it are read; raw files of earlier loads are parsed once, when the table
+    is made.
+    """
+    raw = bf.with_path_keys(bars.raw_bars(spark, root))
+    load = raw.where(F.col("load_date") == date_lit(load_date))
+    versions = f"{lake}/silver/bar_versions"
+    is_new = not tables.table_exists(spark, versions)
+    bar_version_store.apply_load(raw.where(F.col("load_date") <= date_lit(load_date)) if is_new else load, versions)
+    starts = load.groupBy(F.col("path_symbol").alias("symbol")).agg(F.min("file_date").alias("_d0"))
+    current = bar_version_store.read_versions(spark, versions).where("known_to IS NULL").join(starts, "symbol")
+    is_touched = F.col("trade_date") >= F.col("_d0")
+    # The first stored bar's own return is not needed, so it may lack its predecessor.
+    followed = indicators.last_bars(current.where(~is_touched), indicators.LONGEST_WINDOW).unionByName(current.where(is_touched))
+    daily = tables.saved(indicators.daily_bars(followed, run_ts), "touched_daily")
     rolling = indicators.rolling_metrics(daily, run_ts)
-    fresh_daily = daily.join(starts, "symbol").where(F.col("trade_date") >= F.col("_d0")).drop("_d0")
-    fresh_rolling = rolling.join(starts, "symbol").where(F.col("trade_date") >= F.col("_d0")).drop("_d0")
+    fresh_daily, fresh_rolling = (df.join(starts, "symbol").where(is_touched).drop("_d0") for df in (daily, rolling))
     replace_rows(spark, fresh_daily, f"{lake}/gold/daily_ohlcv", ["symbol", "year"], starts)
     replace_rows(spark, fresh_rolling, f"{lake}/gold/rolling_metrics", ["symbol"], starts)
     return fresh_rolling

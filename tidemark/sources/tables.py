@@ -83,7 +83,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def _note(spark: SparkSession, path: str, text: str = "") -> None:
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if it does not exist."""
+    if not table_exists(spark, folder):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return [f.getPath().getName() for f in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
+
+
+def note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Creates a small new file, in one step."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False)
     out.write(bytearray(text.encode()))
@@ -100,10 +109,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     spark = df.sparkSession
     stage = new_run_folder(spark, "stage")
     df.write.parquet(stage)
-    note = f"{path}/{REPLACEMENTS}/{stage.rsplit('/', 1)[-1]}"
-    _note(spark, f"{note}.staged", stage)
+    noted = f"{path}/{REPLACEMENTS}/{stage.rsplit('/', 1)[-1]}"
+    note(spark, f"{noted}.staged", stage)
     overwrite_partitions(spark.read.schema(df.schema).parquet(stage), path, partition_by)
-    _note(spark, f"{note}.done")
+    note(spark, f"{noted}.done")
 
 
 def finish_replacements(spark: SparkSession, path: str, partition_by: list[str]) -> None:
@@ -116,11 +125,11 @@ def finish_replacements(spark: SparkSession, path: str, partition_by: list[str])
     names = sorted((f.getModificationTime(), f.getPath().getName()) for f in files)
     done = {name.removesuffix(".done") for _, name in names if name.endswith(".done")}
     for _, name in names:
-        note = name.removesuffix(".staged")
-        if name.endswith(".staged") and note not in done:
+        noted = name.removesuffix(".staged")
+        if name.endswith(".staged") and noted not in done:
             stage = spark.read.text(f"{folder}/{name}").first()[0]
             overwrite_partitions(spark.read.parquet(stage), path, partition_by)
-            _note(spark, f"{folder}/{note}.done")
+            note(spark, f"{folder}/{noted}.done")
 
 
 def overwrite_all(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -16,7 +16,8 @@ from tidemark import schemas
 from tidemark.operators import ticks as tk
 from tidemark.session import ship_package, use_utc
 from tidemark.streaming.common import file_stream, run_to_end, write_batch
-from tidemark.streaming.ticks import LANDED_SCHEMA, _nullable, land_records
+from tidemark.streaming.compaction import LANDED_SCHEMA
+from tidemark.streaming.ticks import _nullable, land_records
 
 
 def day_quotes(ticks: DataFrame) -> DataFrame:
