@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidemark.llm.chunks import ChunkEncoder
+from tidemark.llm.shared import release_memory
 from tidemark.session import ship_package
 
 #: How texts are cut into words before BPE.
@@ -95,6 +96,10 @@ class BytePairs:
                                            "characters": [t.decode("latin-1") for t in ranks]}))
         self._texts = ChunkEncoder(self._encode_chunks)
 
+    def close(self) -> None:
+        self._texts.clear()
+        self._db.close()
+
     def _load(self, name: str, table: pa.Table) -> None:
         self._db.register("given", table)
         self._db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -160,7 +165,17 @@ class BytePairs:
         return out
 
 
-@lru_cache(maxsize=2)
+@contextmanager
+def task_coder(rank_file: bytes) -> Iterator[BytePairs]:
+    """The coder for one task; its database and the chunks it keeps go with the task, since workers live on."""
+    coder = byte_pairs(rank_file)
+    try:
+        yield coder
+    finally:
+        coder.close()
+        release_memory()
+
+
 def byte_pairs(rank_file: bytes) -> BytePairs:
     """The coder of a rank file: a line for each token, its bytes in base 64 and its rank."""
     return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())})
@@ -187,8 +202,10 @@ def encoded(docs: DataFrame, rank_file: str, text_column: str = "text") -> Colum
     shared = _shared_file(docs.sparkSession, rank_file)
 
     @arrow_udf(ArrayType(IntegerType()))
-    def token_ids(texts: pa.Array) -> pa.Array:
-        return _as_lists(_encoded(texts, byte_pairs(shared.value)))
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_coder(shared.value) as coder:
+            for texts in batches:
+                yield _as_lists(_encoded(texts, coder))
 
     return token_ids(text_column)
 
@@ -198,9 +215,10 @@ def decoded(docs: DataFrame, rank_file: str, ids_column: str = "token_ids") -> C
     shared = _shared_file(docs.sparkSession, rank_file)
 
     @arrow_udf(BinaryType())
-    def text_bytes(ids: pa.Array) -> pa.Array:
-        rows = [np.array(i or [], "<i4").tobytes() for i in ids.to_pylist()]
-        return pa.array(byte_pairs(shared.value).decode(rows), pa.binary())
+    def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_coder(shared.value) as coder:
+            for ids in batches:
+                yield pa.array(coder.decode([np.array(i or [], "<i4").tobytes() for i in ids.to_pylist()]), pa.binary())
 
     return text_bytes(ids_column)
 
@@ -219,9 +237,10 @@ def round_trip(docs: DataFrame, rank_file: str, text_column: str = "text", *, ke
     fields = [*DIGESTS.fields, *[StructField("token_ids", ArrayType(IntegerType()))] * keep_ids]
 
     @arrow_udf(StructType(fields))
-    def digests(texts: pa.Array) -> pa.Array:
-        coder = byte_pairs(shared.value)
-        return pa.concat_arrays([some(texts.slice(at, TEXTS_AT_ONCE), coder) for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_coder(shared.value) as coder:
+            for texts in batches:
+                yield pa.concat_arrays([some(texts.slice(at, TEXTS_AT_ONCE), coder) for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
 
     def some(texts: pa.Array, coder: BytePairs) -> pa.Array:
         ids = _encoded(texts, coder)

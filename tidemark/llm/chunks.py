@@ -54,10 +54,13 @@ class ChunkEncoder:
             size += len(text)
         return out + self._some(texts[at:])
 
+    def clear(self) -> None:
+        self._first.clear()
+        self._later.clear()
+
     def _some(self, texts: list[str]) -> list[bytes]:
         if len(self._first) + len(self._later) > self._kept:
-            self._first.clear()
-            self._later.clear()
+            self.clear()
         split = [split_chunks(t) for t in texts]
         starts = [s.pop(0) for s in split]
         first = list(set(starts) - self._first.keys())

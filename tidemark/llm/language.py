@@ -65,7 +65,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The language, its probability, and whether that is above the calibrated cut-off."""
         logits = self.logits(text)
-        if logits is None:
+        if logits is None or not self.languages:
             return UNDETERMINED, 0.0, False
         chances = _softmax(logits[None] / self.temperature)[0]
         best = int(chances.argmax())
@@ -81,7 +81,7 @@ def fit(texts: list[str], languages: list[str], *, epochs: int = 6, rate: float
     """Learns from labelled texts; every fifth one calibrates.  Classes weigh alike, however many texts they have."""
     names = sorted(set(languages))
     if not names:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     rng = np.random.default_rng(seed)
     bags = []
     for text, language in zip(texts, languages):
@@ -138,14 +138,15 @@ def train(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
 
     Every language is learned, from ``LEAST_TEXTS`` texts at least if it has them,
     so the sample grows with the number of languages; that bounds what reaches the
-    driver.  Rows without text or language are no examples.  The sample is the
+    driver.  Rows without text or language are no examples; without any, the
+    model finds no language.  The sample is the
     same for the same rows.
     """
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return fit([], [], seed=seed, **options)
     each = max(sample // len(counts), LEAST_TEXTS)
     # Twice as many and some more pass at first, so that enough are left to take the first ones in hash order.
     shares = labelled.sparkSession.createDataFrame([(r["lang"], (2 * each + 20) / max(r["texts"], 1)) for r in counts], "lang string, share double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def utf8(texts: pa.Array) -> list[bytes | None]:
     """The values of an Arrow string column as bytes, without decoding them."""
     return texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()).to_pylist()
+
+
+def release_memory() -> None:
+    """Gives memory that a finished task no longer uses back to the system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
