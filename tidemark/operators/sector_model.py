@@ -67,10 +67,12 @@ def predict(trained: tuple[PipelineModel, list[str]], rows: DataFrame) -> DataFr
 
 
 def holdout_accuracy(profiles: DataFrame, test_share: float = 0.2, seed: int = 7, **params) -> DataFrame:
-    """Accuracy on companies held out by a hash of their symbol (stable across runs)."""
+    """Accuracy on companies held out by a hash of their symbol (stable across runs); NULL with none to learn from."""
     rows = training_rows(profiles)
     bucket = F.pmod(F.xxhash64(F.col("symbol"), F.lit(seed)), F.lit(1000))
     held = bucket < int(test_share * 1000)
+    if rows.where(~held).isEmpty():
+        return rows.where(held).agg(F.count(F.lit(1)).alias("held_out"), F.avg(F.lit(None).cast("double")).alias("accuracy"))
     model = train(rows.where(~held), **params)
     scored = predict(model, rows.where(held))
     return scored.agg(
@@ -80,14 +82,16 @@ def holdout_accuracy(profiles: DataFrame, test_share: float = 0.2, seed: int = 7
 
 
 def predict_missing(profiles: DataFrame, **params) -> DataFrame:
-    """Sector predictions for companies whose latest profile has a summary but no sector."""
+    """Sector predictions for companies whose latest profile has a summary but no sector; NULL with none to learn from."""
     w = Window.partitionBy("symbol").orderBy(F.col("snapshot_date").desc(), F.col("ingested_at").desc())
     latest = profiles.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     todo = latest.where(F.col("sector").isNull() & F.col("longBusinessSummary").isNotNull()).select(
         "symbol", "snapshot_date", F.col("longBusinessSummary").alias("text")
     )
-    model = train(training_rows(profiles), **params)
-    scored = predict(model, todo)
+    known = training_rows(profiles)
+    if known.isEmpty():
+        return todo.select("symbol", "snapshot_date", F.lit(None).cast("string").alias("predicted_sector"), F.lit(None).cast("double").alias("confidence"))
+    scored = predict(train(known, **params), todo)
     named = scored.join(spellings(profiles), scored["predicted_key"] == F.col(LABEL_KEY), "left")
     return named.select(
         "symbol", "snapshot_date", F.col("spelling").alias("predicted_sector"), "confidence",

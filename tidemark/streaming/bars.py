@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark import schemas
 from tidemark.functions.columns import ts_lit
@@ -15,6 +16,7 @@ from tidemark.sources import bar_files as bf
 from tidemark.streaming.common import file_stream, run_to_end, write_batch
 
 UPSERT_COLUMNS = [*clean.SILVER_COLUMNS, "source_path"]
+UPSERT_SCHEMA = StructType([*schemas.SILVER_OHLCV.fields, StructField("source_path", StringType())])
 
 
 def _winners(df: DataFrame) -> DataFrame:
@@ -55,5 +57,5 @@ def run_silver_upsert(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
-    """The current Silver bars: the winning row of every bar."""
-    return _winners(spark.read.parquet(table).select(*UPSERT_COLUMNS)).select(*clean.SILVER_COLUMNS)
+    """The current Silver bars: the winning row of every bar; none if the stream has had no valid bar."""
+    return _winners(spark.read.schema(UPSERT_SCHEMA).parquet(table).select(*UPSERT_COLUMNS)).select(*clean.SILVER_COLUMNS)
