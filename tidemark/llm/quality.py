@@ -29,6 +29,8 @@ from tidemark.session import ship_package
 MIN_WORDS = 20
 MAX_REPEATED = 30
 WINDOW = 8
+#: Texts that are Python objects at once.
+TEXTS_AT_ONCE = 500
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 _SPACE = b" \t\n\v\f\r"
@@ -93,7 +95,8 @@ def text_counts(text: bytes | None, window: int = WINDOW) -> tuple[int, ...]:
 
 @arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
 def counts_of(texts: pa.Array) -> pa.Array:
-    rows = np.array([text_counts(t) for t in utf8(texts)], np.int64).reshape(-1, len(COUNTS))
+    some = (texts.slice(at, TEXTS_AT_ONCE) for at in range(0, len(texts), TEXTS_AT_ONCE))
+    rows = np.array([text_counts(t) for part in some for t in utf8(part)], np.int64).reshape(-1, len(COUNTS))
     return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], COUNTS)
 
 
