@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit
 
 
-
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """Trading days missing from each symbol between its first and last bar.
 
@@ -79,3 +78,23 @@ def missing_from_schedule(landed: DataFrame, listings: DataFrame, slots: DataFra
     missing = j.select(F.explode(F.array_except("_expected", "_landed")).alias(slot), "symbol")
     expected_landed = j.select(F.explode(F.array_intersect("_expected", "_landed")).alias(slot), "symbol")
     return missing, expected_landed
+
+
+def repair_ranges(bars: DataFrame, listed: DataFrame, landed: DataFrame, as_of: _dt.date | str, days: int = 365) -> DataFrame:
+    """Unbroken runs of trading days in the lookback window on which a listed symbol has no bar.
+
+    ``landed`` has the (symbol, trade_date) of every raw file; missing days with
+    one count as rejected.  ``end_date`` is exclusive, as downloads take it.
+    Each symbol gets the calendar of the window, at most ``days`` entries.
+    """
+    d = date_lit(as_of)
+    window = bars.select("symbol", "trade_date").where((F.col("trade_date") >= F.date_sub(d, days)) & (F.col("trade_date") < d))
+    cal = window.agg(F.sort_array(F.collect_set("trade_date"))).scalar()
+    needed = listed.select("symbol", F.posexplode(cal).alias("place", "trade_date"))
+    missing = needed.join(window, ["symbol", "trade_date"], "left_anti")
+    rejected = landed.select("symbol", "trade_date", F.lit(True).alias("rejected")).distinct()
+    # Places in the calendar grow with the row number as long as no day lies between.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("symbol").orderBy("place"))
+    return missing.withColumn("run", run).join(rejected, ["symbol", "trade_date"], "left").groupBy("symbol", "run").agg(
+        F.min("trade_date").alias("start_date"), F.date_add(F.max("trade_date"), 1).alias("end_date"),
+        F.count(F.lit(1)).alias("missing_days"), F.count_if("rejected").alias("rejected_days")).drop("run")

@@ -253,3 +253,24 @@ def daily_close_vs_bars(regular: DataFrame, silver: DataFrame) -> DataFrame:
         "symbol", "trade_date", "tick_close", "bar_close", diff.alias("diff"),
         F.try_divide(diff, F.col("bar_close")).alias("rel_diff"), "tick_volume", "bar_volume",
     )
+
+
+def path_reconciliation(messages: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per topic partition, how many records were read, missing, read again, undecodable, landed, invalid, repeated and clean.
+
+    ``decoded`` has each record of ``messages`` once.  Of equal ticks the one with
+    the smallest partition and offset is clean, the others are repeats.
+    """
+    key = "topic_partition"
+    read = messages.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    valid = F.col("decode_ok") & keep_tick()
+    records = decoded.groupBy(key).agg(
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"), F.count(F.lit(1)).alias("records"),
+        F.count_if("decode_ok").alias("landed"), F.count_if(valid).alias("valid"))
+    firsts = decoded.where(valid).groupBy(*TICK_COLUMNS).agg(F.min(F.struct(key, "msg_offset")).alias("first"))
+    clean = firsts.groupBy(F.col(f"first.{key}").alias(key)).agg(F.count(F.lit(1)).alias("clean"))
+    found = records.join(read, key).join(clean, key, "left").withColumn("clean", F.coalesce("clean", F.lit(0)))
+    return found.select(
+        key, "first_offset", "last_offset", "records", (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing_offsets"),
+        (F.col("rows") - F.col("records")).alias("rereads"), (F.col("records") - F.col("landed")).alias("undecodable"), "landed",
+        (F.col("landed") - F.col("valid")).alias("invalid"), (F.col("valid") - F.col("clean")).alias("repeated"), "clean")

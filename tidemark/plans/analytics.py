@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import RUN_TS
 from tidemark.operators import calendar, correlation, portfolio
-from tidemark.plans import bars, companies
+from tidemark.plans import audits, bars, companies
+from tidemark.sources.tables import saved
 
 AS_OF = "2026-03-02"
 
@@ -79,3 +81,10 @@ def rolling_beta(spark: SparkSession, root: str, benchmark: str = "XQIDX", rows:
 def sector_rotation_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month change of each sector's mean share of market cap."""
     return portfolio.sector_rotation(sector_exposure(spark, root))
+
+
+def ingest_repair_plan(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
+    """The date ranges to download again so that each listed symbol's last year of bars is complete."""
+    landed = audits.objects(spark, root).select(F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date"))
+    silver = saved(bars.silver_ohlcv_build(spark, root).select("symbol", "trade_date"), "silver-keys")
+    return calendar.repair_ranges(silver, portfolio.listed_on(bars.universe(spark, root), as_of), landed, as_of, days)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import bronze, clean
+from tidemark.operators import bronze, clean, layer_audit
 from tidemark.plans import bars, companies
 from tidemark.sources import bar_files as bf
+from tidemark.sources.tables import saved
 
 
 def objects(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +67,14 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
 def company_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per profile snapshot: companies not fetched, sparse and duplicated profiles."""
     return bronze.profile_ingest_summary(companies.raw_profiles(spark, root), bars.universe(spark, root))
+
+
+def bar_layer_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose Silver values are not those of the raw file landed last: lost, extra or changed."""
+    values = ["open", "high", "low", "close", "volume"]
+    latest = saved(bronze.latest_objects(objects(spark, root)).select("path", "body"), "latest-objects")
+    raw = bf.with_path_keys(bf.parse_bar_bodies(latest)).select(F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date"), *values)
+    silver = bars.silver_ohlcv_build(spark, root).select("symbol", "trade_date", *values)
+    differing = layer_audit.differing_rows(saved(raw, "latest-bars"), saved(silver, "silver-bars"), ["symbol", "trade_date"], values)
+    return differing.select("symbol", "trade_date", "difference", "changed_columns",
+                            F.col("left.close").alias("raw_close"), F.col("right.close").alias("silver_close"))

@@ -850,3 +850,38 @@ SELECT a.*, CASE WHEN b.symbol IS NULL THEN 'added' WHEN b IS DISTINCT FROM a TH
 FROM history a LEFT JOIN history_before b ON a.symbol = b.symbol AND a.effective_from = b.effective_from
 UNION ALL
 SELECT b.*, 'removed' FROM history_before b ANTI JOIN history a ON a.symbol = b.symbol AND a.effective_from = b.effective_from"""
+
+BAR_LAYER_AUDIT_SQL = "WITH " + SILVER + """,
+latest AS (
+  SELECT path_symbol AS symbol, file_date AS trade_date, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY path_symbol, file_date ORDER BY load_date DESC NULLS LAST, path DESC) AS rn
+    FROM typed_bars WHERE path_symbol IS NOT NULL AND file_date IS NOT NULL
+  ) WHERE rn = 1
+),
+compared AS (
+  SELECT coalesce(r.symbol, s.symbol) AS symbol, coalesce(r.trade_date, s.trade_date) AS trade_date,
+    CASE WHEN s.symbol IS NULL THEN 'lost' WHEN r.symbol IS NULL THEN 'extra' ELSE 'changed' END AS difference,
+    CASE WHEN s.symbol IS NULL OR r.symbol IS NULL THEN []::VARCHAR[] ELSE list_filter([
+      CASE WHEN r.open IS DISTINCT FROM s.open THEN 'open' END, CASE WHEN r.high IS DISTINCT FROM s.high THEN 'high' END,
+      CASE WHEN r.low IS DISTINCT FROM s.low THEN 'low' END, CASE WHEN r.close IS DISTINCT FROM s.close THEN 'close' END,
+      CASE WHEN r.volume IS DISTINCT FROM s.volume THEN 'volume' END], lambda c: c IS NOT NULL) END AS changed_columns,
+    r.close AS raw_close, s.close AS silver_close
+  FROM latest r FULL JOIN silver s ON r.symbol = s.symbol AND r.trade_date = s.trade_date
+)
+SELECT * FROM compared WHERE difference <> 'changed' OR len(changed_columns) > 0"""
+
+INGEST_REPAIR_PLAN_SQL = "WITH " + SILVER + "," + BRONZE_OBJECTS + """,
+cal AS (
+  SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS place FROM (SELECT DISTINCT trade_date FROM silver)
+  WHERE trade_date >= DATE '2026-03-02' - INTERVAL 365 DAY AND trade_date < DATE '2026-03-02'
+),
+missing AS (
+  SELECT u.symbol, c.trade_date, c.place - row_number() OVER (PARTITION BY u.symbol ORDER BY c.place) AS run,
+    EXISTS (SELECT 1 FROM objects o WHERE o.path_symbol = u.symbol AND o.file_date = c.trade_date) AS rejected
+  FROM universe u CROSS JOIN cal c
+  WHERE u.added_on <= DATE '2026-03-02' AND (u.removed_on IS NULL OR u.removed_on > DATE '2026-03-02')
+    AND NOT EXISTS (SELECT 1 FROM silver s WHERE s.symbol = u.symbol AND s.trade_date = c.trade_date)
+)
+SELECT symbol, min(trade_date) AS start_date, CAST(max(trade_date) + INTERVAL 1 DAY AS DATE) AS end_date,
+  count(*) AS missing_days, count(*) FILTER (WHERE rejected) AS rejected_days
+FROM missing GROUP BY symbol, run"""

@@ -11,7 +11,7 @@ from tidemark.plans import bars
 from tidemark.session import ship_package, use_utc
 from tidemark.sources import avro
 from tidemark.sources.bar_files import spread
-from tidemark.sources.tables import table_path
+from tidemark.sources.tables import saved, table_path
 
 
 def raw_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -121,3 +121,10 @@ def tick_publish(spark: SparkSession, root: str) -> DataFrame:
 def tick_publish_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Landed ticks that cannot be published, per day and reason."""
     return tk.publish_rejects(raw_ticks(spark, root))
+
+
+def tick_path_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record accounted for, per partition: undecodable, invalid, repeated or clean."""
+    use_utc(spark)
+    messages = spark.read.parquet(table_path(root, "tick_messages")).select("topic_partition", "msg_offset", "payload", "published_at")
+    return tk.path_reconciliation(messages, saved(decoded_messages(messages.dropDuplicates(["topic_partition", "msg_offset"])), "decoded"))
