@@ -82,6 +82,21 @@ def test_names_around_the_article_dont_drop_it():
         assert pages.main_text(around % "<p>The text", None, None) == "The text"
 
 
+def test_comments_stay_out_whatever_their_element():
+    story = "<article><header class='entry-header'><h1>Title</h1></header><p>The story</p></article>"
+    for comments in ('<div id="comments"><article class="comment-body"><p>I disagree</p></article></div>', '<article class="comment"><p>No</p></article>',
+                     '<section class="comments-area"><ol class="comment-list"><li><article>Yes</article></ol></section>'):
+        assert pages.main_text(f"<body>{story}{comments}", None, None) == "Title The story"
+        assert pages.main_text(f"<main>{story}{comments}</main>", None, None) == "Title The story"
+    assert pages.main_text("<main><header class='site-header'>Site</header><p>Text</p></main>", None, None) == "Text"
+
+
+def test_a_teaser_is_not_the_article():
+    story = "A story that lies in plain blocks. " * 20
+    page = f"<div class='story'><h1>Title</h1><p>{story}</p></div><article class='card'>Read more</article>"
+    assert pages.main_text(page, None, None) == f"Title {story.strip()} Read more"
+
+
 def test_only_text_equal_to_the_constant_one_is_template(spark):
     page = "<h1>%s</h1><p>%s</p><ul><li>%s</ul>"
     copied = "A story that many pages of this host copy word for word, " * 5

@@ -55,6 +55,13 @@ disclaimer disqus footer gdpr header masthead menu nav navbar navigation newslet
 search share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget""".split())
 #: Words that may stand beside those in a name, as in "site-footer"; others, as in "has-sidebar", change what it says.
 PLACE_WORDS = frozenset("area bar bottom box container left list main right section site top wrapper".split())
+#: Names that make any block a reader's comment, an article too, with the words that may follow them.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+COMMENT_PARTS = PLACE_WORDS | frozenset("body content item text thread".split())
+#: Words in the names of a header that is the site's, even inside the article.
+SITE_WORDS = frozenset("banner masthead nav navbar site".split())
+#: The article is where its tag says, unless this many times as much text lies beside it.
+MOST_BESIDE = 3
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -67,12 +74,18 @@ def _names_side(name: str) -> bool:
     return not SIDE_WORDS.isdisjoint(words) and words <= SIDE_WORDS | PLACE_WORDS
 
 
+def _names_comment(name: str) -> bool:
+    first, *others = re.split(r"[-_\d]+", name)
+    return first in COMMENT_WORDS and set(others) - {""} <= COMMENT_PARTS
+
+
 @lru_cache(maxsize=100_000)
 def _label(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """The label of a block, its tag and class words, whether it is beside the article, and whether only its names say so."""
     names = " ".join("".join(n) for n in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
     words = re.findall(r"[a-z]+", names)
-    sure = tag in SIDE_TAGS or bool(_HIDDEN.search(attributes))
+    is_comment = tag not in ("html", "body", "main") and any(map(_names_comment, names.split()))
+    sure = tag in SIDE_TAGS or is_comment or bool(_HIDDEN.search(attributes))
     named = not sure and tag not in KEPT_TAGS and any(map(_names_side, names.split()))
     return ".".join([tag, *sorted(set(words))]), sure or named, named
 
@@ -238,6 +251,9 @@ def slot_texts(root: Block) -> dict[int, int]:
 def main_text(page: str | None, wrapper: str | None, fixed: list[int] | None) -> str:
     """The text of a page's article, its blocks joined by one space.
 
+    That is what its article or main elements hold, unless most of the page's text
+    lies beside them: then they are teasers, and all text counts.
+
     ``fixed`` holds the template texts of the host, each as ``text_key`` of its
     slot in ``wrapper``; only text equal to them is dropped.  If less than a
     tenth is left then, the page is a copy and its constant text the article.
@@ -246,17 +262,20 @@ def main_text(page: str | None, wrapper: str | None, fixed: list[int] | None) ->
     mapping = align(fold(root), wrapper) if wrapper and fixed else ()
     template = set(fixed or ())
     constant = {slot for slot, text in slot_texts(root).items() if text_key(mapping[slot], text) in template} if mapping else set()
-    found: dict[bool, list[tuple[str, bool]]] = {True: [], False: []}
+    found: list[tuple[str, bool, bool]] = []
     todo: list[tuple[Block | str, bool, bool]] = [(root, False, False)]
     while todo:
         part, within, same = todo.pop()
         if isinstance(part, str):
-            found[within].append((part, same))
+            found.append((part, within, same))
             continue
         within, same = within or part.tag in MAIN_TAGS, part.slot in constant
         todo.extend((c, within, same) for c in reversed(part.children)
-                    if isinstance(c, str) or not c.side or within and c.tag == "header" and c.label == "header")
-    texts = found[True] or found[False]
+                    if isinstance(c, str) or not c.side or within and c.tag == "header" and SITE_WORDS.isdisjoint(c.label.split(".")))
+    inside = sum(len(t) for t, is_within, _ in found if is_within)
+    beside = sum(len(t) for t, is_within, same in found if not is_within and not same)
+    has_main = any(is_within for _, is_within, _ in found) and beside <= MOST_BESIDE * inside
+    texts = [(t, same) for t, is_within, same in found if is_within or not has_main]
     own = [t for t, same in texts if not same]
     return " ".join(own if 10 * sum(map(len, own)) >= sum(len(t) for t, _ in texts) else [t for t, _ in texts])
 
