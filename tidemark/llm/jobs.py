@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, language, mixing, pages, phrases, pii, quality, simhash, token_store, top_vectors, vectors, warc
-from tidemark.llm.shared import read
+from tidemark.llm.shared import pseudonym_key, read
 from tidemark.session import new_run_folder
 
 
@@ -67,9 +67,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.with_verdicts(read(spark, folder, "documents")).select("doc_id", "quality.*")
 
 
-def private_documents(spark: SparkSession, folder: str, key: str = "replace this key") -> DataFrame:
-    """Documents with personal data replaced by pseudonyms; ``key`` is the secret that links them."""
-    return pii.pseudonymised(read(spark, folder, "documents"), key, count="n_replaced").select("doc_id", "text", "n_replaced")
+def private_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Documents with personal data replaced by pseudonyms; ``key`` is the secret that links them (see ``shared.pseudonym_key``)."""
+    return pii.pseudonymised(read(spark, folder, "documents"), key or pseudonym_key(spark), count="n_replaced").select("doc_id", "text", "n_replaced")
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,15 @@ def utf8(texts: pa.Array) -> list[bytes | None]:
     return texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()).to_pylist()
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's setting ``spark.tidemark.pseudonymKey``, or a new random key where it is unset.
+
+    Pseudonyms link across runs only if the runs share a key; those made with
+    a random key can't be undone by anyone later.
+    """
+    return spark.conf.get("spark.tidemark.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def release_memory() -> None:
     """Gives memory that a finished task no longer uses back to the system."""
     gc.collect()
