@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import bpe, mixing, pii, quality, simhash
 from tidemark.llm.jobs import vocabulary
-from tidemark.llm.shared import read, saved
+from tidemark.llm.shared import pseudonym_key, read, saved
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def private_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """With personal data replaced by pseudonyms."""
-    return pii.pseudonymised(docs, key="replace this key")
+    return pii.pseudonymised(docs, pseudonym_key(spark))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
