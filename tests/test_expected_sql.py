@@ -75,6 +75,7 @@ CASES = {
     "company_history_late_snapshot": (companies.company_history_late_snapshot, ref.COMPANY_HISTORY_LATE_SNAPSHOT_SQL, ["symbol", "effective_from"]),
     "bar_layer_audit": (audits.bar_layer_audit, ref.BAR_LAYER_AUDIT_SQL, ["symbol", "trade_date"]),
     "ingest_repair_plan": (analytics.ingest_repair_plan, ref.INGEST_REPAIR_PLAN_SQL, ["symbol", "start_date"]),
+    "portfolio_risk_contributions": (analytics.portfolio_risk_contributions, ref.PORTFOLIO_RISK_CONTRIBUTIONS_SQL, ["symbol"]),
     "gold_version_diff": (refresh.gold_version_diff, ref.GOLD_VERSION_DIFF_SQL, ["symbol", "trade_date"]),
     "tick_publish_rejects": (ticks.tick_publish_rejects, ref.TICK_PUBLISH_REJECTS_SQL, ["date", "reason"]),
     "daily_run_report": (quality.daily_run_report, ref.DAILY_RUN_REPORT_SQL, ["run_timestamp"]),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import RUN_TS
-from tidemark.operators import calendar, correlation, portfolio
+from tidemark.operators import calendar, correlation, portfolio, risk
 from tidemark.plans import audits, bars, companies
 from tidemark.sources.tables import saved
 
@@ -88,3 +88,18 @@ def ingest_repair_plan(spark: SparkSession, root: str, as_of: str = AS_OF, days:
     landed = audits.objects(spark, root).select(F.col("path_symbol").alias("symbol"), F.col("file_date").alias("trade_date"))
     silver = saved(bars.silver_ohlcv_build(spark, root).select("symbol", "trade_date"), "silver-keys")
     return calendar.repair_ranges(silver, portfolio.listed_on(bars.universe(spark, root), as_of), landed, as_of, days)
+
+
+def portfolio_risk_contributions(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 252) -> DataFrame:
+    """Volatility of the watch list held by market cap, and each symbol's share of that risk."""
+    daily = saved(bars.gold_daily_ohlcv(spark, root).select("symbol", "trade_date", "daily_return"), "daily-returns")
+    dates, returns = risk.latest_returns(daily, as_of, days)
+    listed = portfolio.listed_on(bars.universe(spark, root), as_of)
+    caps = companies.company_dim_current(spark, root).select("symbol", "market_cap").join(listed, "symbol", "left_semi")
+    return risk.risk_contributions(saved(dates, "risk-dates"), returns, saved(caps, "market-caps"))
+
+
+def volatility_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's volatility over the next trading month, forecast at every month end, beside what came."""
+    months = risk.month_end_volatility(bars.gold_daily_ohlcv(spark, root))
+    return risk.volatility_forecasts(saved(months, "month-end-volatility"))

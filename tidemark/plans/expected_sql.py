@@ -885,3 +885,20 @@ missing AS (
 SELECT symbol, min(trade_date) AS start_date, CAST(max(trade_date) + INTERVAL 1 DAY AS DATE) AS end_date,
   count(*) AS missing_days, count(*) FILTER (WHERE rejected) AS rejected_days
 FROM missing GROUP BY symbol, run"""
+
+PORTFOLIO_RISK_CONTRIBUTIONS_SQL = "WITH " + DAILY + "," + COMPANY_SNAPSHOTS + "," + _history_from() + """,
+dates AS (SELECT DISTINCT trade_date FROM daily WHERE trade_date < DATE '2026-03-02' ORDER BY trade_date DESC LIMIT 252),
+members AS (
+  SELECT symbol, market_cap, market_cap / sum(market_cap) OVER () AS weight FROM history
+  WHERE is_current AND market_cap > 0
+    AND symbol IN (SELECT symbol FROM universe WHERE added_on <= DATE '2026-03-02' AND (removed_on IS NULL OR removed_on > DATE '2026-03-02'))
+    AND symbol IN (SELECT symbol FROM daily WHERE daily_return IS NOT NULL AND trade_date IN (FROM dates))
+),
+filled AS (
+  SELECT m.*, trade_date, coalesce(d.daily_return, 0) AS r FROM members m CROSS JOIN dates LEFT JOIN daily d USING (symbol, trade_date)
+),
+whole AS (SELECT trade_date, sum(weight * r) AS p FROM filled GROUP BY trade_date)
+SELECT symbol, market_cap, weight, stddev_samp(r) * sqrt(252) AS volatility,
+  CASE WHEN var_samp(p) > 0 THEN weight * covar_samp(r, p) / var_samp(p) END AS risk_share,
+  stddev_samp(p) * sqrt(252) AS portfolio_volatility
+FROM filled JOIN whole USING (trade_date) GROUP BY symbol, market_cap, weight"""
