@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import DOCS, ODD
-from tidemark.llm import simhash
+from tidemark.llm import components, simhash
 from tidemark.llm.components import connected_components
 
 
@@ -94,3 +94,12 @@ def test_components_of_a_path_and_a_star(spark):
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert found == {**{i: 0 for i in range(201)}, **{1000 + i: 1000 for i in range(300)}}
     assert connected_components(spark.createDataFrame([], "x long, y long")).agg(F.count("*")).first()[0] == 0
+
+
+def test_joins_send_no_table_of_fingerprints_through_the_driver(spark):
+    """Even one whose files are small: pairs are found among 35 copies of every fingerprint."""
+    prints = spark.range(100).selectExpr("xxhash64(id) AS p")
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    for joined in (simhash.close_pairs(prints, "p", 4), components._large_star(links), components._small_star(links)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -1,8 +1,8 @@
 """Connected components of a link table, by alternating star contraction.
 
 Every step is a minimum per node and a join, so no task holds a node's
-neighbours or a component.  Links to a node with very many neighbours meet in
-a sort-merge join, which adaptive execution splits.
+neighbours or a component, and the driver no table.  Links to a node with very
+many neighbours meet in a merge join, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Ties each node's larger neighbours to its smallest neighbour (or itself)."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Ties each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = links.join(least, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(least.select("a", F.col("low").alias("b"))).distinct()
 
 

@@ -11,6 +11,10 @@ agree in at least ``blocks - max_bits`` of them.  Every choice of that many
 blocks is a join key, so a join on (choice, bits of those blocks) meets every
 close pair, and the join condition verifies the distance.  A pair that agrees
 in more blocks than needed is made only for the first choice it meets.
+
+Joins of tables with a row per fingerprint ask for a merge join.  The planner
+would send such a table whole through the driver when its files are small,
+although it holds a copy of each fingerprint for every choice.
 """
 
 from __future__ import annotations
@@ -102,7 +106,7 @@ def close_pairs(prints: DataFrame, column: str, max_bits: int, blocks: int = 7)
     lowest = sum((F.when(e & (seen[i] < blocks - max_bits), 1 << i).otherwise(0) for i, e in enumerate(equal)), F.lit(0))
     chosen = F.element_at(F.array(*[F.lit(sum(1 << b for b in c)) for c in choices]), F.col("l.choice") + 1)
     return left.join(
-        right,
+        right.hint("merge"),
         (F.col("l.choice") == F.col("r.choice")) & (F.col("l.part") == F.col("r.part")) & (F.col("l.p") < F.col("r.p"))
         & (F.bit_count(differ) <= max_bits) & (lowest == chosen),
     ).select(F.col("l.p").alias("a"), F.col("r.p").alias("b"))
@@ -125,11 +129,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         "fingerprints")
     smallest = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     linked = connected_components(close_pairs(prints, "fingerprint", max_bits, blocks))
-    by_print = smallest.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+    by_print = smallest.join(linked.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce(linked["component"], "fingerprint").alias("root"))
     firsts = by_print.groupBy("root").agg(F.min("first_id").alias("component"))
-    named = saved(by_print.join(firsts, "root").select("fingerprint", "root", "component"), "groups")
-    return prints.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "root", "component")
+    named = saved(by_print.join(firsts.hint("merge"), "root").select("fingerprint", "root", "component"), "groups")
+    return prints.join(named.hint("merge"), "fingerprint").select("id", "text_hash", "fingerprint", "root", "component")
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
@@ -145,7 +149,7 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
         F.col("first.id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
     texts = groups.groupBy("id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
     is_kept = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    texts = texts.join(kept, is_kept, "left").withColumn("stays", F.col("kept_hash").isNotNull())
+    texts = texts.join(kept.hint("merge"), is_kept, "left").withColumn("stays", F.col("kept_hash").isNotNull())
 
     # Most rows stay and are unique, so only the others are joined with the texts.
     others = saved(texts.where("NOT stays OR copies > 1").select("id", "text_hash", "stays"), "others")
