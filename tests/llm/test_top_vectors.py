@@ -50,3 +50,17 @@ def test_possible_rows_hold_every_result_wherever_the_search_stops():
 
 def test_no_vectors(spark):
     assert top_vectors.top_inner_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_dense_vectors_are_scored_in_tasks_of_their_own(spark):
+    """Where impacts rule out nothing, the search gives up early and all scores are computed at once."""
+    rows = np.random.default_rng(5).normal(0, 30, (3000, 64)).astype(int)
+    index = top_vectors.ImpactIndex(rows)
+    assert len(index.possible(rows[0], 5, 256, most_impacts=3000)) == 3000
+    for query, (at, scores) in zip(rows[:70], index.best(rows[:70], 5)):
+        assert len(at) < 300 and sorted(scores)[-5:] == sorted(rows @ query)[-5:]
+    table = spark.createDataFrame([(i, v.tolist(), 0, 0) for i, v in enumerate(rows[:400])], SCHEMA)
+    found = top_vectors.top_inner_products(table, F.col("vec_id") % 5 == 0, shard=100, block=40)
+    assert sorted(tuple(r) for r in found.collect()) == plain_top(dict(enumerate(rows[:400].tolist())), 5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan.split("FlatMapGroupsInArrow")[1]

@@ -11,10 +11,15 @@ gain is then known: at most the current level for each dimension in which it
 has not been met.  Vectors whose bound lies below the k-th best sum can't be
 results.  Once few others are left, these are scored exactly; so the result
 never depends on where the search stopped.
+
+Dense vectors have many small impacts, which rule out little.  So the search
+also stops where going on would cost more than exact scores of all that is left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +29,11 @@ from tidemark.llm.shared import saved
 from tidemark.session import ship_package
 
 SHARD = 16384
-BLOCK = 512
+BLOCK = 4096
 LEVELS = 12
+#: Adding up one impact takes about as long as this many products in an exact score.
+PRODUCTS_PER_IMPACT = 64
+MOST_TASKS = 10_000
 #: Components beyond this size could push a score out of 64 bits.
 LARGEST = 1 << 26
 
@@ -35,13 +43,17 @@ class ImpactIndex:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors.astype(np.int64)
+        self.largest = int(np.abs(self.vectors).max(initial=0))
+        self.floats = self.vectors.astype(np.float64)
         self.members = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32)
         self.values = np.take_along_axis(self.vectors, self.members.T, axis=0).T.copy()
 
-    def possible(self, query: np.ndarray, k: int, few: int) -> np.ndarray:
+    def possible(self, query: np.ndarray, k: int, few: int, most_impacts: int | None = None) -> np.ndarray:
         """Row numbers that hold every vector among the ``k`` best for ``query``, ties included.
 
         Impacts are counted from each dimension's lowest one, so sums only grow.
+        The search stops once ``few`` rows are left, or before it takes more
+        than ``most_impacts``.
         """
         n, width = self.vectors.shape
         everything = np.arange(n)
@@ -53,8 +65,10 @@ class ImpactIndex:
         top = int((most - least).max(initial=0))
         sums, met = np.zeros(n, np.int64), np.zeros(n, np.int32)
         taken = np.zeros(len(dims), np.int64)
+        left = everything
         for step in range(1, LEVELS):
             level = top * (LEVELS - step) // LEVELS
+            runs = []
             for j, d in enumerate(dims):
                 # Impacts above the level: q x > level + least, a run at the end of the list where q > 0, else at its start.
                 q, values = int(query[d]), self.values[d]
@@ -65,20 +79,49 @@ class ImpactIndex:
                     count = int(np.searchsorted(values, -((level + int(least[j])) // -q), "left"))
                     run = slice(int(taken[j]), count)
                 if count > taken[j]:
-                    rows = self.members[d, run]
-                    sums[rows] += values[run] * q - least[j]
-                    met[rows] += 1
+                    runs.append((j, d, q, run))
                     taken[j] = count
+            if most_impacts is not None and taken.sum() > most_impacts:
+                return left
+            for j, d, q, run in runs:
+                rows = self.members[d, run]
+                sums[rows] += self.values[d][run] * q - least[j]
+                met[rows] += 1
             kth = np.partition(sums, n - k)[n - k]
             left = np.flatnonzero(sums + (len(dims) - met) * level >= kth)
             if len(left) <= few:
                 return left
         return everything
 
-    def best(self, query: np.ndarray, k: int, few: int = 256) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and exact scores of the vectors that may be among the ``k`` best."""
-        rows = self.possible(query, k, few)
-        return rows, self.vectors[rows] @ query
+    def best(self, queries: np.ndarray, k: int, few: int = 256, together: int = 64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, row numbers and exact scores of vectors that hold its ``k`` best, ties included.
+
+        Queries for which the search rules out less than half are scored ``together``.
+        """
+        n, width = self.vectors.shape
+        # Sums below 2^53 are exact in double precision, whose products are much faster.
+        exact = self.largest * int(np.abs(queries).max(initial=0)) * width < 1 << 53
+        vectors, queries = (self.floats, queries.astype(np.float64)) if exact else (self.vectors, queries)
+        for start in range(0, len(queries), together):
+            part = queries[start:start + together]
+            left = [self.possible(q.astype(np.int64), k, few, n * width // PRODUCTS_PER_IMPACT) for q in part]
+            whole = [2 * len(rows) > n for rows in left]
+            scored = iter(part[whole] @ vectors.T)
+            for query, rows, is_whole in zip(part, left, whole):
+                scores = next(scored) if is_whole else vectors[rows] @ query
+                if is_whole:
+                    rows = _at_least_kth(scores, k)
+                    scores = scores[rows]
+                yield rows, scores.astype(np.int64)
+
+
+def _at_least_kth(scores: np.ndarray, k: int, group: int = 64) -> np.ndarray:
+    """Places of few scores, among them the ``k`` highest with ties: the k-th highest of group maxima is no more than the k-th score."""
+    groups = len(scores) // group
+    if groups <= k:
+        return np.arange(len(scores))
+    highest = scores[:groups * group].reshape(groups, group).max(axis=1)
+    return np.flatnonzero(scores >= np.partition(highest, groups - k)[groups - k])
 
 
 def _best_of(k: int):
@@ -89,9 +132,8 @@ def _best_of(k: int):
         ids, asks = group["id"].to_numpy(), group["asks"].to_numpy()
         index, members = ImpactIndex(rows[~asks]), ids[~asks]
         found = []
-        for query_id, query in zip(ids[asks], rows[asks]):
-            # One more than k, since the query may be in the shard itself.
-            at, scores = index.best(query, k + 1)
+        # One more than k, since the query may be in the shard itself.
+        for query_id, (at, scores) in zip(ids[asks], index.best(rows[asks], k + 1)):
             others = members[at] != query_id
             near, scores = members[at][others], scores[others]
             order = np.lexsort((near, -scores))[:k]
@@ -131,6 +173,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_column: str = "v
 
     members = dealt.select("width", own("shards").alias("shard"), every("blocks").alias("block"), "id", "vector", F.lit(False).alias("asks"))
     queries = dealt.where("asks").select("width", every("shards").alias("shard"), own("blocks").alias("block"), "id", "vector", "asks")
-    found = members.union(queries).groupBy("width", "shard", "block").applyInArrow(_best_of(k), "query_id bigint, id bigint, score bigint")
+    groups = parts.agg(F.sum(F.col("shards") * F.col("blocks"))).first()[0] or 1
+    # The work of a group grows with the square of its bytes, so tasks aren't merged by size.
+    dealt = members.union(queries).repartition(min(2 * groups, MOST_TASKS), "width", "shard", "block")
+    found = dealt.groupBy("width", "shard", "block").applyInArrow(_best_of(k), "query_id bigint, id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
