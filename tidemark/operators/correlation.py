@@ -6,11 +6,12 @@ sum xy.  With dates as rows and symbols as columns, a mask matrix M (1 where
 a return exists) and a value matrix X (0 where it does not), all six are
 matrix products: M'M, X'M, M'X, (X*X)'M, M'(X*X) and X'X.
 
-Symbols are hashed into blocks; every pair of blocks (i <= j) and quarter of
-the year is one Spark group that receives the rows of both blocks and
-multiplies the two dense blocks with numpy.  Spark then adds up the quarters.  No per-date pairs of symbols are formed, and the work
-per task is bounded by the block size, whatever the number of symbols.
-Each row is routed to one group per block, so shuffle volume grows with the
+The returns of a symbol travel as one row.  Symbols are hashed into blocks, and
+every pair of blocks (i <= j) is one Spark group that receives the rows of both
+and multiplies the two dense blocks with numpy, a slice of dates after the
+other.  A pair of symbols thus leaves its group with its final sums: nothing
+per pair is shuffled or added up afterwards, however long the history.
+Each symbol is routed to one group per block, so shuffle volume grows with the
 number of blocks; larger blocks trade task memory for less shuffle.
 """
 
@@ -19,8 +20,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_package
@@ -29,20 +30,35 @@ SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
 OUT_SCHEMA = "symbol_a string, symbol_b string, " + ", ".join(f"{c} double" for c in SUMS)
 
 
-def _pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The six sums of every symbol pair of two blocks over one date range."""
-    bi, bj = int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
-    wide = pdf.pivot_table(index="trade_date", columns="symbol", values="r", aggfunc="first")
-    blocks = pdf.drop_duplicates("symbol").set_index("symbol")["block"]
-    cols_a = [s for s in wide.columns if blocks[s] == bi]
-    cols_b = [s for s in wide.columns if blocks[s] == bj]
-    xa, xb = wide[cols_a].to_numpy(), wide[cols_b].to_numpy()
-    ma, mb = (~np.isnan(xa)).astype(float), (~np.isnan(xb)).astype(float)
-    xa, xb = np.nan_to_num(xa), np.nan_to_num(xb)
-    sums = [ma.T @ mb, xa.T @ mb, ma.T @ xb, (xa * xa).T @ mb, ma.T @ (xb * xb), xa.T @ xb]
-    a, b = np.asarray(cols_a, dtype=object), np.asarray(cols_b, dtype=object)
-    ia, ib = np.nonzero((sums[0] > 0) & ((a[:, None] < b) if bi == bj else True))
-    return pd.DataFrame({"symbol_a": a[ia], "symbol_b": b[ib]} | {name: s[ia, ib] for name, s in zip(SUMS, sums)})
+def _pair_sums(min_overlap: int, dates_at_once: int = 1024):
+    """A function giving the six sums of every symbol pair of two blocks that shares enough dates."""
+
+    def sums_of(group: pa.Table) -> pa.Table:
+        returns = group["returns"].combine_chunks()
+        day, r = (returns.flatten().field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        lengths = returns.value_lengths().to_numpy()
+        symbol = np.repeat(np.arange(len(group)), lengths)
+        # A shift per symbol leaves every correlation unchanged and keeps the sums exact.
+        r = r - (np.bincount(symbol, r, len(group)) / lengths)[symbol]
+        dates, date = np.unique(day, return_inverse=True)
+        block, bi, bj = (group[c].to_numpy() for c in ("block", "bi", "bj"))
+        in_a, in_b = block == bi, block == bj
+        sums = np.zeros((len(SUMS), in_a.sum(), in_b.sum()))
+        for start in range(0, len(dates), dates_at_once):
+            now = (date >= start) & (date < start + dates_at_once)
+            wide = np.full((min(dates_at_once, len(dates) - start), len(group)), np.nan)
+            wide[date[now] - start, symbol[now]] = r[now]
+            known, wide = (~np.isnan(wide)).astype(float), np.nan_to_num(wide)
+            ma, mb, xa, xb = known[:, in_a], known[:, in_b], wide[:, in_a], wide[:, in_b]
+            for total, part in zip(sums, ((ma, mb), (xa, mb), (ma, xb), (xa * xa, mb), (ma, xb * xb), (xa, xb))):
+                total += part[0].T @ part[1]
+        names = np.asarray(group["symbol"].to_pylist(), dtype=object)
+        a, b = names[in_a], names[in_b]
+        ia, ib = np.nonzero((sums[0] >= max(min_overlap, 1)) & ((a[:, None] < b) if bi[0] == bj[0] else True))
+        return pa.table({"symbol_a": pa.array(a[ia], pa.string()), "symbol_b": pa.array(b[ib], pa.string())}
+                        | {name: total[ia, ib] for name, total in zip(SUMS, sums)})
+
+    return sums_of
 
 
 def return_correlation(returns: DataFrame, min_overlap: int = 60, blocks: int | None = None,
@@ -52,14 +68,11 @@ def return_correlation(returns: DataFrame, min_overlap: int = 60, blocks: int |
     ``returns`` has ``symbol``, ``trade_date`` and ``daily_return``; NULL
     returns are ignored.  ``blocks`` defaults to the number of distinct
     symbols divided by ``block_size`` (one small aggregate is run to count
-    them).  Each quarter of the history is multiplied by a task of its own.
+    them).
     """
     ship_package(returns.sparkSession)
-    # A shift per symbol leaves every correlation unchanged and keeps the sums exact.
-    mean = F.avg("daily_return").over(Window.partitionBy("symbol"))
-    r = returns.where(F.col("daily_return").isNotNull()).select(
-        "symbol", "trade_date", (F.col("daily_return") - mean).alias("r"), F.trunc("trade_date", "quarter").alias("quarter")
-    )
+    known = returns.where(F.col("daily_return").isNotNull() & F.col("trade_date").isNotNull() & F.col("symbol").isNotNull())
+    r = known.groupBy("symbol").agg(F.collect_list(F.struct(F.unix_date("trade_date").alias("day"), F.col("daily_return").alias("r"))).alias("returns"))
     if blocks is None:
         n_symbols = returns.select(F.approx_count_distinct("symbol")).first()[0] or 0
         blocks = max(1, math.ceil(n_symbols / block_size))
@@ -68,13 +81,13 @@ def return_correlation(returns: DataFrame, min_overlap: int = 60, blocks: int |
     routed = routed.withColumns({
         "bi": F.least("block", "other"), "bj": F.greatest("block", "other"),
     }).drop("other")
-    parts = routed.groupBy("bi", "bj", "quarter").applyInPandas(_pair_sums, schema=OUT_SCHEMA)
+    parts = routed.groupBy("bi", "bj").applyInArrow(_pair_sums(min_overlap), OUT_SCHEMA)
     low, high = F.least("symbol_a", "symbol_b"), F.greatest("symbol_a", "symbol_b")
     swapped = F.col("symbol_a") > F.col("symbol_b")
     x, y, xx, yy = [F.when(swapped, F.col(o)).otherwise(F.col(c)) for c, o in (("sx", "sy"), ("sy", "sx"), ("sxx", "syy"), ("syy", "sxx"))]
     totals = parts.select(
         low.alias("symbol_a"), high.alias("symbol_b"), "n", x.alias("sx"), y.alias("sy"), xx.alias("sxx"), yy.alias("syy"), "sxy",
-    ).groupBy("symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in SUMS]).where(F.col("n") >= min_overlap)
+    )
     n = F.col("n")
     vx, vy = n * F.col("sxx") - F.col("sx") * F.col("sx"), n * F.col("syy") - F.col("sy") * F.col("sy")
     varies = (vx > 1e-12 * n * F.col("sxx")) & (vy > 1e-12 * n * F.col("syy"))
