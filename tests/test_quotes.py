@@ -43,3 +43,10 @@ def test_quotes_across_restarts_equal_plain_python(spark, sf0001, scratch):
     expected = _plain_quotes(spark, sf0001)
     assert len(expected) > 10
     assert_frames_match(got.toPandas(), expected, ["symbol", "date"])
+
+
+def test_quotes_land_few_files(spark, sf0001, scratch):
+    """Ticks behind the quotes lie by date; a file per symbol and hour would cost more than the quotes."""
+    quotes.run_quotes(spark, sf0001, scratch, glob="tick_messages.parquet")
+    folders = [f for f, _, files in os.walk(f"{scratch}/ticks") if any(n.endswith(".parquet") for n in files)]
+    assert folders and all(os.path.basename(f).startswith("date=") for f in folders)

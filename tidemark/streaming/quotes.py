@@ -31,7 +31,7 @@ def day_quotes(ticks: DataFrame) -> DataFrame:
 
 def quote_records(batch: DataFrame, folder: str, batch_id) -> None:
     """Lands one micro-batch of topic records below ``folder`` and quotes what it touched."""
-    land_records(batch, f"{folder}/ticks", f"{folder}/rejects", f"{folder}/ledger", batch_id)
+    land_records(batch, f"{folder}/ticks", f"{folder}/rejects", f"{folder}/ledger", batch_id, by_hour=False)
     landed = batch.sparkSession.read.schema(LANDED_SCHEMA).parquet(f"{folder}/ticks")
     touched = landed.where(F.col("batch_id") == batch_id).select("symbol", "date").distinct()
     write_batch(day_quotes(landed.join(touched, ["symbol", "date"], "left_semi")), f"{folder}/quotes", batch_id)
