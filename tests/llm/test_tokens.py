@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import DOCS, ODD
 from tidemark.llm import bpe, token_store
-from tidemark.llm.chunks import split_chunks
+from tidemark.llm.chunks import ChunkEncoder, split_chunks
 
 TRICKY = ["", " ", "  ", "a  b", " \n a", "a \n\nb", "it's 12 o'clock's", "tab\t x  y　z ", "été 世界\U0001f600!!", "a" * 5_000,
           "abcdefghij" * 300, "x \x1c y", "\r\n \r\n", " lead", "trail ", "1234567890" * 30, "<|endoftext|> as text"]
@@ -86,3 +87,17 @@ def test_token_store_on_odd_and_empty_tables(documents, vocabulary, scratch, spa
     assert [r.start for r in index] == np.cumsum([0, *(r.n_tokens for r in index[:-1])]).tolist()
     token_store.write_tokens(spark.createDataFrame([], DOCS), f"{scratch}/none", path)
     assert token_store.token_index(token_store.read_tokens(spark, f"{scratch}/none")).count() == 0
+
+
+def test_chunks_of_a_text_are_no_objects_each():
+    """With an object for each of the 500,000 words it takes 70 MB."""
+    encoder = ChunkEncoder(lambda chunks, joinable: [c.encode() for c in chunks])
+    words = [f"w{i % 1000}" for i in range(500_000)]
+    text = " ".join(words)
+    del words
+    tracemalloc.start()
+    encoded = encoder([text, "", " a  b ", "\n c"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert encoded == [text.encode(), b"", b" a  b ", b"\n c"]
+    assert peak < 45 << 20

@@ -3,15 +3,19 @@
 Byte-level tokenizers first split a text by a pattern in which a space belongs
 to the word after it.  So every space before a visible character starts a new
 match, and what lies between two such spaces can be encoded alone.  Texts
-repeat most of their words, so the ids of each chunk are kept.
+repeat most of their words, so the ids of each chunk are kept.  Arrow splits
+the texts, finds the different chunks and joins their ids, so Python handles
+each different chunk of a lot once instead of every word.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -30,6 +34,15 @@ def split_chunks(text: str) -> list[str]:
     return chunks
 
 
+def _chunk_lists(texts: list[str]) -> tuple[list[int], pa.ListArray]:
+    """The chunks of each text, and the numbers of the texts in the order of these lists."""
+    runs = [_SPACE_RUN.search(t) is not None for t in texts]
+    order = sorted(range(len(texts)), key=runs.__getitem__)
+    plain = len(texts) - sum(runs)
+    split = pc.split_pattern(pa.array([texts[i] for i in order[:plain]], pa.string()), " ")
+    return order, pa.concat_arrays([split, pa.array([split_chunks(texts[i]) for i in order[plain:]], split.type)])
+
+
 class ChunkEncoder:
     """Turns texts into the joined encodings of their chunks.
 
@@ -61,10 +74,28 @@ class ChunkEncoder:
     def _some(self, texts: list[str]) -> list[bytes]:
         if len(self._first) + len(self._later) > self._kept:
             self.clear()
-        split = [split_chunks(t) for t in texts]
-        starts = [s.pop(0) for s in split]
-        first = list(set(starts) - self._first.keys())
-        later = list(set().union(*split) - self._later.keys())
+        if not texts:
+            return []
+        order, lists = _chunk_lists(texts)
+        edges = lists.offsets.to_numpy()
+        chunks = lists.values.dictionary_encode()
+        codes, starts = chunks.indices.to_numpy().astype(np.int64), edges[:-1]
+        is_later = np.ones(len(codes), bool)
+        is_later[starts] = False
+        used = np.zeros(len(chunks.dictionary), bool)
+        used[codes[is_later]] = True
+        begins, names = lists.values.take(pa.array(starts)).to_pylist(), chunks.dictionary.filter(pa.array(used)).to_pylist()
+        first = list(set(begins) - self._first.keys())
+        later = [c for c in names if c not in self._later]
         self._first.update(zip(first, self._encode(first, False)))
         self._later.update(zip(later, self._encode([" " + c for c in later], True)))
-        return [b"".join(chain((self._first[start],), map(self._later.__getitem__, s))) for start, s in zip(starts, split)]
+
+        ids = pa.array([*map(self._later.__getitem__, names), *map(self._first.__getitem__, begins)], pa.large_binary())
+        codes = (np.cumsum(used) - 1)[codes]
+        codes[starts] = len(names) + np.arange(len(texts))
+        _, ends, joined = ids.take(pa.array(codes)).buffers()
+        at = np.frombuffer(ends, np.int64)[edges].tolist()
+        joined, out = memoryview(joined or b""), [b""] * len(texts)
+        for i, start, end in zip(order, at, at[1:]):
+            out[i] = bytes(joined[start:end])
+        return out

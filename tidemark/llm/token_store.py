@@ -29,6 +29,9 @@ from tidemark.session import ship_package
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(64 << 20), "orc.row.index.stride": "1000",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 
+#: Texts whose ids a task holds as Python objects at once.
+TEXTS_AT_ONCE = 1000
+
 
 @lru_cache(maxsize=2)
 def _encoder(definition: bytes) -> ChunkEncoder:
@@ -51,7 +54,7 @@ def _encoder(definition: bytes) -> ChunkEncoder:
         joined = ids.tobytes()
         return [joined[start:end] for start, end in zip([0, *ends], ends)]
 
-    return ChunkEncoder(encode, kept=900_000)
+    return ChunkEncoder(encode, kept=900_000, at_once=4_000_000)
 
 
 def token_ids(spark: SparkSession, text_column: str, tokenizer_file: str, end_id: int | None) -> Column:
@@ -67,6 +70,9 @@ def token_ids(spark: SparkSession, text_column: str, tokenizer_file: str, end_id
 
     @arrow_udf(ArrayType(IntegerType()))
     def ids_of(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([some(texts.slice(at, TEXTS_AT_ONCE)) for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
+
+    def some(texts: pa.Array) -> pa.Array:
         ids = [i + end for i in _encoder(shared.value)([t or "" for t in texts.to_pylist()])]
         edges = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(edges), pa.array(np.frombuffer(b"".join(ids), "<i4")))
