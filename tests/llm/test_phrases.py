@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -64,6 +65,18 @@ def test_lots_and_slices_change_nothing(monkeypatch):
     assert len(whole) == 1 and len(cut) > 20 and b"".join(cut) == whole[0]
 
 
+def test_dealing_phrases_makes_few_objects_at_once():
+    """Objects for all 400,000 phrases would take over 25 MB."""
+    words = b" ".join(b"w%d" % (i * 7919 % 400_009) for i in range(400_000))
+    table = phrases.phrase_table(words, "en", 3)[3]
+    tracemalloc.start()
+    parts = sum(1 for _ in phrases._dealt(table, 3, 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (len(table), parts) == (399_998, 20)
+    assert peak < 20 << 20
+
+
 def test_repeated_passage_is_joined_whole(spark, documents):
     passage = " ".join(f"w{i}" for i in range(70))
     rows = [(i, f"start{i} {passage} end{i}", "en", "s") for i in range(12)] + [(99, "w3 w4", "en", "s")]

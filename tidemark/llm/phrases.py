@@ -28,15 +28,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import saved, utf8
+from tidemark.llm.shared import release_memory, saved, utf8
 from tidemark.session import ship_package
 
 UNKNOWN = "und"
 #: A byte that UTF-8 never uses marks where a piece of text ends.
 END = b"\xff"
 _FOLD = bytes(range(256)).lower().translate(bytes(0xFF if c in b".,;:!?\n\v\f\r" else c for c in range(256)))
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: Bytes of text that are counted at once.
 LOT = 8 << 20
+#: Texts, and phrases, that are Python objects at once.
+ROWS, FEW = 500, 1 << 16
 #: Bytes of text for each group in which counts are added up.
 SHARE = 8 << 20
 
@@ -66,8 +69,10 @@ def _added(tables: list[pa.Table]) -> pa.Table:
 
 def _dealt(table: pa.Table, length: int, buckets: int) -> Iterator[tuple[int, int, bytes]]:
     """``table``, whose rows are phrases of ``length`` words, cut by the hash of the phrase."""
-    hashed = pd.util.hash_array(table["phrase"].to_numpy(), categorize=False)
-    bucket = (hashed % np.uint64(buckets)).astype(np.int32)
+    bucket = np.empty(len(table), np.int32)
+    for at in range(0, len(table), FEW):
+        hashed = pd.util.hash_array(table["phrase"].slice(at, FEW).to_numpy(), categorize=False)
+        bucket[at:at + FEW] = hashed % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     table, bucket = table.take(order).combine_chunks(), bucket[order]
     phrases, n = (table[c].chunk(0) for c in ("phrase", "n"))
@@ -76,6 +81,15 @@ def _dealt(table: pa.Table, length: int, buckets: int) -> Iterator[tuple[int, in
         yield length, int(bucket[at]), _packed(phrases.slice(at, end - at), n.slice(at, end - at))
 
 
+def _words(text: bytes) -> pa.Array:
+    """The words of a text as an Arrow column, made without an object for each."""
+    raw = np.frombuffer(text, np.uint8)
+    inside = ~_IS_SPACE[raw]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    offsets = np.concatenate([[0], np.cumsum(edges[1::2] - edges[::2])]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(raw[inside])])
+
+
 def phrase_table(text: bytes, lang: str, max_words: int) -> dict[int, pa.Table]:
     """The phrase that each word of a folded text starts, counted, by length in words.
 
@@ -83,12 +97,13 @@ def phrase_table(text: bytes, lang: str, max_words: int) -> dict[int, pa.Table]:
     shorter.  A phrase is written as its language and its words, with tabs
     between them.
     """
-    words = pa.array([*text.split(), END], pa.binary()).dictionary_encode()
-    names, ids = words.dictionary, words.indices.to_numpy().astype(np.int64)
+    words = _words(text + b" " + END).dictionary_encode()
+    names, ids = words.dictionary, words.indices.to_numpy()
+    del text, words
     end, size = ids[-1], len(names)
-    ids = np.concatenate([ids, np.full(max_words, end)])
+    ids = np.concatenate([ids, np.full(max_words, end, np.int32)])
     starts = np.flatnonzero(ids[:-max_words] != end)
-    code, length, kinds = ids[starts], np.ones(len(starts), np.int64), size
+    code, length, kinds = ids[starts].astype(np.int64), np.ones(len(starts), np.int32), size
     for i in range(1, max_words):
         if kinds * size >= 1 << 63:
             known, code = np.unique(code, return_inverse=True)
@@ -96,15 +111,18 @@ def phrase_table(text: bytes, lang: str, max_words: int) -> dict[int, pa.Table]:
         following = np.where(length == i, ids[starts + i], end)
         length += following != end
         code, kinds = code * size + following, kinds * size
+    del following
     _, first, n = np.unique(code, return_index=True, return_counts=True)
+    del code
     starts, length = starts[first], length[first]
     tables = {}
     for k in range(1, max_words + 1):
         of_length = length == k
         if of_length.any():
             at = starts[of_length]
-            phrase = pc.binary_join_element_wise(pa.scalar(lang.encode()), *(names.take(pa.array(ids[at + i])) for i in range(k)), b"\t")
-            tables[k] = pa.table([phrase, pa.array(n[of_length])], names=["phrase", "n"])
+            joined = [pc.binary_join_element_wise(pa.scalar(lang.encode()), *(names.take(pa.array(ids[some + i])) for i in range(k)), b"\t")
+                      for some in np.split(at, range(FEW, len(at), FEW))]
+            tables[k] = pa.table([pa.chunked_array(joined), pa.array(n[of_length])], names=["phrase", "n"])
     return tables
 
 
@@ -123,15 +141,23 @@ def _phrases_of(max_words: int, buckets: int):
 
     def counted(lot: dict[str, list[bytes]]) -> pa.RecordBatch:
         found: dict[int, list[pa.Table]] = {}
-        for lang, texts in lot.items():
-            for k, table in phrase_table(END.join(texts).replace(END, b" " + END + b" "), lang, max_words).items():
+        while lot:
+            lang, texts = lot.popitem()
+            text = END.join(texts)
+            del texts
+            for k, table in phrase_table(text.replace(END, b" " + END + b" "), lang, max_words).items():
                 found.setdefault(k, []).append(table)
-        rows = [row for k, tables in found.items() for row in _dealt(pa.concat_tables(tables), k, buckets)]
+            del text
+        rows = []
+        while found:
+            k, tables = found.popitem()
+            rows += _dealt(pa.concat_tables(tables), k, buckets)
+            del tables
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema) if rows else None
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lot, size = {}, 0
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             for lang, text in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
                 for piece in _slices(text.translate(_FOLD)):
                     lot.setdefault(lang, []).append(piece)
@@ -140,6 +166,7 @@ def _phrases_of(max_words: int, buckets: int):
                         if done := counted(lot):
                             yield done
                         lot, size = {}, 0
+                        release_memory()
         if lot and (done := counted(lot)):
             yield done
 
@@ -157,6 +184,7 @@ def _added_up(length: int, min_count: int, buckets: int):
         return pa.table([pa.array(given[i], t) if i in given else pa.nulls(len(rows), t) for i, t in enumerate(schema.types)], schema=schema)
 
     def added_up(parts: pa.Table) -> pa.Table:
+        release_memory()  # of the group before
         table = _added([_unpacked(p) for p in parts["part"].to_pylist()])
         frequent = table.filter(pc.greater_equal(table["n"], min_count if length else 0))
         named = [p.decode().rsplit("\t", length) for p in frequent["phrase"].to_pylist()]
