@@ -1,9 +1,11 @@
 import base64
 import hashlib
+import time
 import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -101,3 +103,21 @@ def test_chunks_of_a_text_are_no_objects_each():
     tracemalloc.stop()
     assert encoded == [text.encode(), b"", b" a  b ", b"\n c"]
     assert peak < 45 << 20
+
+
+def test_known_chunks_are_read_faster_than_scalars():
+    """Making an Arrow scalar of each different chunk alone takes longer than the whole lot should."""
+    encoder = ChunkEncoder(lambda chunks, joinable: [c.encode() for c in chunks])
+    words = [f"w{i}" for i in range(200_000)]
+    text, column = " ".join(words), pa.array(words)
+    assert encoder([text]) == [text.encode()]
+
+    def seconds(run):
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            run()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    assert seconds(lambda: encoder([text])) < seconds(column.to_pylist)

@@ -43,6 +43,11 @@ def _chunk_lists(texts: list[str]) -> tuple[list[int], pa.ListArray]:
     return order, pa.concat_arrays([split, pa.array([split_chunks(texts[i]) for i in order[plain:]], split.type)])
 
 
+def _strings(column: pa.Array) -> list[str]:
+    """The values of a column without nulls; ``to_pylist`` makes an Arrow scalar for each first, which takes ten times as long."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class ChunkEncoder:
     """Turns texts into the joined encodings of their chunks.
 
@@ -84,13 +89,15 @@ class ChunkEncoder:
         is_later[starts] = False
         used = np.zeros(len(chunks.dictionary), bool)
         used[codes[is_later]] = True
-        begins, names = lists.values.take(pa.array(starts)).to_pylist(), chunks.dictionary.filter(pa.array(used)).to_pylist()
+        begins, names = _strings(lists.values.take(pa.array(starts))), _strings(chunks.dictionary.filter(pa.array(used)))
         first = list(set(begins) - self._first.keys())
-        later = [c for c in names if c not in self._later]
         self._first.update(zip(first, self._encode(first, False)))
-        self._later.update(zip(later, self._encode([" " + c for c in later], True)))
+        known = [*map(self._later.get, names)]
+        new = [i for i, ids in enumerate(known) if ids is None]
+        for i, ids in zip(new, self._encode([" " + names[i] for i in new], True)):
+            self._later[names[i]] = known[i] = ids
 
-        ids = pa.array([*map(self._later.__getitem__, names), *map(self._first.__getitem__, begins)], pa.large_binary())
+        ids = pa.array(known + [*map(self._first.__getitem__, begins)], pa.large_binary())
         codes = (np.cumsum(used) - 1)[codes]
         codes[starts] = len(names) + np.arange(len(texts))
         _, ends, joined = ids.take(pa.array(codes)).buffers()

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -49,7 +50,7 @@ def _encoder(definition: bytes) -> ChunkEncoder:
         if not joinable:
             return [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         ids = np.array(tokenizer.encode_batch_fast(["".join(chunks)], add_special_tokens=False)[0].ids, "<i4")
-        chunk_ends = np.cumsum([len(c.encode()) for c in chunks])
+        chunk_ends = np.cumsum(pc.binary_length(pa.array(chunks, pa.string())).to_numpy())
         ends = (4 * np.searchsorted(np.cumsum(lengths[ids]), chunk_ends, "right")).tolist()
         joined = ids.tobytes()
         return [joined[start:end] for start, end in zip([0, *ends], ends)]
