@@ -5,10 +5,12 @@ import re
 import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import ODD
 from tidemark.llm import phrases
+from tidemark.llm.shared import small_batches
 
 
 def plain_counts(rows, max_words):
@@ -77,6 +79,35 @@ def test_dealing_phrases_makes_few_objects_at_once():
     assert peak < 20 << 20
 
 
+def test_counting_a_lot_takes_little_memory():
+    """Arrays for a lot of 8 MB take over 70 MB, next to those of Arrow."""
+    words = [b"w%d" % (i * 7919 % 400_009) for i in range(400_000)]
+    texts = pa.array([b" ".join(words[i:i + 500]).decode() for i in range(0, len(words), 500)] * 5)
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), texts], names=["lang", "text"])
+    del words
+    tracemalloc.start()
+    rows = sum(len(b) for b in phrases._phrases_of(3, 20)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows >= 20
+    assert peak < 58 << 20
+
+
+def test_small_parts_carry_no_schema():
+    table = pa.table([pa.array([b"en\ta\tb\tc", b"en\td"]), pa.array([3, 1 << 40])], names=["phrase", "n"])
+    part = phrases._packed(*(table[c].chunk(0) for c in table.column_names))
+    assert len(part) < 100 and phrases._unpacked(part).equals(table)
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    with small_batches(spark, 10):
+        sizes = spark.range(0, 95, 1, 1).mapInArrow(lambda batches: (pa.record_batch([[len(b)]], ["n"]) for b in batches), "n long").collect()
+    assert sum(r.n for r in sizes) == 95 and max(r.n for r in sizes) <= 10
+    assert spark.conf.get(key) == before
+
+
 def test_repeated_passage_is_joined_whole(spark, documents):
     passage = " ".join(f"w{i}" for i in range(70))
     rows = [(i, f"start{i} {passage} end{i}", "en", "s") for i in range(12)] + [(99, "w3 w4", "en", "s")]

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import release_memory, saved, utf8
+from tidemark.llm.shared import release_memory, saved, small_batches, utf8
 from tidemark.session import ship_package
 
 UNKNOWN = "und"
@@ -37,7 +37,7 @@ END = b"\xff"
 _FOLD = bytes(range(256)).lower().translate(bytes(0xFF if c in b".,;:!?\n\v\f\r" else c for c in range(256)))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: Bytes of text that are counted at once.
-LOT = 8 << 20
+LOT = 4 << 20
 #: Texts, and phrases, that are Python objects at once.
 ROWS, FEW = 500, 1 << 16
 #: Bytes of text for each group in which counts are added up.
@@ -48,22 +48,27 @@ COUNTED = f"lang string, words array<string>, n bigint, {PARTS}"
 
 
 def _packed(phrases: pa.Array, n: pa.Array) -> bytes:
-    """Phrases and their counts as one compressed row: a joined text takes about half the space of a column."""
-    whole = pa.array([0, len(n)], pa.int32())
-    row = pa.table([pc.binary_join(pa.ListArray.from_arrays(whole, phrases), END), pa.ListArray.from_arrays(whole, n)], names=["phrases", "n"])
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(row)
-    return sink.getvalue().to_pybytes()
+    """Counts and joined phrases, compressed, after the number of phrases and the size.
+
+    The more text there is, the fewer phrases a part has, so it carries no schema.
+    """
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), phrases), END)[0].as_py()
+    raw = n.to_numpy().astype("<i8").tobytes() + joined
+    return np.array([len(n), len(raw)], "<i8").tobytes() + pa.compress(raw, "zstd", asbytes=True)
 
 
 def _unpacked(part: bytes) -> pa.Table:
-    row = pa.ipc.open_stream(part).read_all()
-    return pa.table([pa.array(row["phrases"][0].as_py().split(END), pa.binary()), row["n"].combine_chunks().flatten()], names=["phrase", "n"])
+    count, size = np.frombuffer(part, "<i8", 2).tolist()
+    raw = pa.decompress(part[16:], size, "zstd", asbytes=True)
+    return pa.table([pa.array(raw[8 * count:].split(END), pa.binary()), np.frombuffer(raw, "<i8", count)], names=["phrase", "n"])
 
 
 def _added(tables: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+    """The sums of all ``tables``, a list that is emptied so that their memory is free again."""
+    grouped = pa.concat_tables(tables).group_by("phrase", use_threads=False)
+    tables.clear()
+    summed = grouped.aggregate([("n", "sum")])
+    del grouped
     return summed.rename_columns({"n_sum": "n"}).select(["phrase", "n"]).combine_chunks()
 
 
@@ -191,8 +196,10 @@ def _added_up(length: int, min_count: int, buckets: int):
         out = rows_of([(lang, words, n) for (lang, *words), n in zip(named, frequent["n"].to_pylist())], 0)
         if not length:
             return out
-        begins = pc.list_element(pc.split_pattern(table["phrase"], "\t", max_splits=1, reverse=True), 0)
-        begins = _added([pa.table([begins, table["n"]], names=["phrase", "n"])])
+        begins = [pa.table([pc.list_element(pc.split_pattern(some["phrase"], "\t", max_splits=1, reverse=True), 0), some["n"]], names=["phrase", "n"])
+                  for some in (table.slice(at, FEW) for at in range(0, len(table), FEW))]
+        del table, frequent, named
+        begins = _added(begins)
         return pa.concat_tables([out, rows_of([*_dealt(begins, length - 1, buckets)], 3)])
 
     return added_up
@@ -212,7 +219,8 @@ def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(size // SHARE) + 1
     carried = texts.mapInArrow(_phrases_of(max_words, buckets), PARTS)
-    shorter = saved(carried, "phrases")
+    with small_batches(docs.sparkSession):
+        shorter = saved(carried, "phrases")
     carried, levels = shorter.where(F.col("length") == max_words), []
     for length in range(max_words, -1, -1):
         done = saved(carried.groupBy("bucket").applyInArrow(_added_up(length, min_count, buckets), COUNTED), "phrase_counts")
