@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import ODD
@@ -84,5 +86,32 @@ def test_moves_reach_the_key_of_every_near_word():
             assert move == (0, 0, 0) or move in variants.MOVES or tuple(-m for m in move) in variants.MOVES
 
 
+def test_counting_words_takes_little_memory():
+    """Keeping all 200,000 different words until the end takes over 25 MB."""
+    words = ["Long" + "".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(200_000)]
+    batch = pa.record_batch([pa.array([" ".join(words[i:i + 500]) for i in range(0, len(words), 500)] * 2)], names=["text"])
+    del words
+    tracemalloc.start()
+    found = sum(sum(b["n"].to_pylist()) for b in variants._counts_of(7)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 400_000
+    assert peak < 15 << 20
+
+
+def test_texts_are_counted_in_small_batches(spark, documents, monkeypatch):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows, saved = spark.conf.get(key), {}, variants.saved
+
+    def noted(df, name):
+        rows.setdefault(name, int(spark.conf.get(key)))
+        return saved(df, name)
+
+    monkeypatch.setattr(variants, "saved", noted)
+    assert variants.spelling_variants(documents([(1, "letters letters", "en", "s")])).count() == 1
+    assert 0 < rows["words"] <= 1000
+    assert spark.conf.get(key) == before
+
+
 def test_no_words(spark, documents):
     assert variants.spelling_variants(documents([])).count() == 0

@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import saved
+from tidemark.llm.shared import release_memory, saved, small_batches
 from tidemark.session import ship_package
 
 LETTERS = "A-Za-zÀ-ÿ"
@@ -33,6 +34,8 @@ GROUPS = 12
 SHIFT = 7
 #: Ranges of trie rows this short are compared at once.
 LEAF = 32
+#: Different words that a task counts before it hands them on.
+KEPT = 50_000
 #: Words, and visitors, that one task takes at most.
 TILE = 10_000
 VISITORS = 40_000
@@ -40,24 +43,25 @@ VISITORS = 40_000
 FOUND = "word string, n_near bigint, form string, form_n bigint"
 
 
-def _counts_of(letters: int, kept: int = 300_000):
+def _counts_of(letters: int):
     pattern = re.compile(f"[{LETTERS}]{{{letters},}}")
-    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def batch_of(found: Counter) -> pa.RecordBatch:
-        folded = [w.encode().lower() for w in found]  # bytes.lower changes A-Z only
-        return pa.RecordBatch.from_arrays([pa.array(folded, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())], schema=schema)
+        words = pc.ascii_lower(pa.array(found.keys(), pa.string()))  # changes A-Z only
+        return pa.RecordBatch.from_arrays([words, pa.array(found.values(), pa.int64())], names=["word", "n"])
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
                 found.update(pattern.findall(text.as_py() or ""))
-                if len(found) >= kept:
+                if len(found) >= KEPT:
                     yield batch_of(found)
-                    found.clear()
+                    found = Counter()
         if found:
             yield batch_of(found)
+        del found
+        release_memory()  # the worker lives on
 
     return counts
 
@@ -255,7 +259,8 @@ def spelling_variants(docs: DataFrame, text_column: str = "text", *, min_letters
     ``root``, the end of the chain of forms (the word itself if it has none).
     Null and empty texts have no words.
     """
-    counts = saved(word_counts(docs, text_column, min_letters=min_letters, min_count=min_count), "words")
+    with small_batches(docs.sparkSession):
+        counts = saved(word_counts(docs, text_column, min_letters=min_letters, min_count=min_count), "words")
     found = counts.join(near_words(counts), "word", "left")
     is_form = F.col("form_n") >= F.col("n") * ratio
     found = saved(found.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
